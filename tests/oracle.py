@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import glob
 import math
 import os
@@ -33,6 +34,14 @@ def _norm(v):
         return tuple(_norm(x) for x in v)
     if isinstance(v, pd.Timestamp):
         return v.tz_localize(None) if v.tzinfo else v
+    if isinstance(v, datetime.datetime):
+        return pd.Timestamp(v).tz_localize(None) if v.tzinfo else pd.Timestamp(v)
+    if isinstance(v, datetime.date):
+        return pd.Timestamp(v)
+    if isinstance(v, dict):
+        if set(v) == {"key", "value"}:
+            v = dict(zip(v["key"], v["value"]))
+        return tuple(sorted((str(k), _norm(x)) for k, x in v.items()))
     return v
 
 
