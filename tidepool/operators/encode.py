@@ -39,3 +39,18 @@ def learned_levels(df: DataFrame, c: str | Column, name_expr: Column | None = No
     if len(rows) > max_levels:
         raise ValueError(f"more than {max_levels} levels in {c}; not a categorical column")
     return sorted(str(r["_lv"]) for r in rows)
+
+
+def learned_levels_many(df: DataFrame, names: dict[str, Column], max_levels: int = MAX_LEVELS) -> dict[str, list[str]]:
+    """Levels of several columns in one pass: (column, level) pairs, distinct, bounded."""
+    pairs = F.array(*[F.struct(F.lit(k).alias("c"), v.cast("string").alias("lv")) for k, v in names.items()])
+    rows = (df.select(F.inline(pairs)).where(F.col("lv").isNotNull()).distinct()
+              .limit(max_levels * len(names) + 1).collect())
+    out: dict[str, list[str]] = {k: [] for k in names}
+    for r in rows:
+        out[r["c"]].append(r["lv"])
+    for k, v in out.items():
+        if len(v) > max_levels:
+            raise ValueError(f"more than {max_levels} levels in {k}; not a categorical column")
+        v.sort()
+    return out

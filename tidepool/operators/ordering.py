@@ -30,9 +30,11 @@ def running_sums(
     descending: Sequence[bool] | bool = False,
     n_ranges: int = 64,
     prefix: str = "cum_",
+    func: str = "sum",
 ) -> DataFrame:
-    """Add ``{prefix}{c}``: the sum of ``c`` over rows of the same ``by`` group
-    at or before the row in the order given by ``order_cols``.
+    """Add ``{prefix}{c}``: the sum (or ``func="max"``: maximum) of ``c`` over
+    rows of the same ``by`` group at or before the row in the order given by
+    ``order_cols``.
 
     The order must be total within a group (end it with a unique column).
     The leading order column must be numeric; rows equal in it share a range.
@@ -56,19 +58,26 @@ def running_sums(
         rng = F.size(F.filter(F.col("_edges"), lambda e: e < key))
     ranged = work.join(edges, by, "left").withColumn("_rng", rng.cast("int")).drop("_edges")
 
-    totals = ranged.groupBy(*by, "_rng").agg(*[F.sum(c).alias(f"_t_{c}") for c in sum_cols])
+    agg = F.sum if func == "sum" else F.max
+    totals = ranged.groupBy(*by, "_rng").agg(*[agg(c).alias(f"_t_{c}") for c in sum_cols])
     before = Window.partitionBy(*by).orderBy("_rng").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
-        *by, "_rng",
-        *[F.coalesce(F.sum(f"_t_{c}").over(before), F.lit(0)).alias(f"_o_{c}") for c in sum_cols],
+        *by, "_rng", *[agg(f"_t_{c}").over(before).alias(f"_o_{c}") for c in sum_cols],
     )
     within = (Window.partitionBy(*by, "_rng")
               .orderBy(*_order_exprs(order_cols, descending))
               .rowsBetween(Window.unboundedPreceding, 0))
     out = ranged.join(offsets, by + ["_rng"], "left")
+
+    def combine(c):
+        inner = agg(c).over(within)
+        if func == "sum":
+            return F.coalesce(F.col(f"_o_{c}"), F.lit(0)) + inner
+        return F.greatest(F.col(f"_o_{c}"), inner)
+
     out = out.select(
         *[F.col(c) for c in ranged.columns if c != "_rng"],
-        *[(F.col(f"_o_{c}") + F.sum(c).over(within)).alias(f"{prefix}{c}") for c in sum_cols],
+        *[combine(c).alias(f"{prefix}{c}") for c in sum_cols],
     )
     if _GROUP in out.columns:
         out = out.drop(_GROUP)

@@ -45,9 +45,10 @@ def write_text_records(df: DataFrame, key: str, text: str, path: str) -> str:
     Uses Hive-style partition folders (``key=value/part-*.txt``), so each
     record lands in its own folder without any driver-side loop.
     """
-    (df.select(F.col(key), F.col(text).alias("value"))
+    # The text sink ends every record with a newline; drop one trailing
+    # newline first so each file holds exactly the record's text.
+    (df.select(F.col(key), F.regexp_replace(F.col(text), "\n$", "").alias("value"))
        .repartition(F.col(key))
        .write.mode("overwrite").partitionBy(key)
-       .option("lineSep", "")
        .text(path))
     return path
