@@ -96,6 +96,12 @@ def churn_features(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def dedupe_calls(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct call rows (nulls equal nulls, NaN equals NaN) with how often each occurred."""
+    calls = read_table(spark, root, "calls")
+    return calls.groupBy("user_id", "call_type", "duration", "started_at").agg(F.count(F.lit(1)).alias("n"))
+
+
 def call_usage_pivot(spark: SparkSession, root: str) -> DataFrame:
     """Minutes and call counts per caller and declared call type (no zero fill)."""
     return call_usage(read_table(spark, root, "calls"))
@@ -231,6 +237,11 @@ SELECT user_id, feature, CAST(value AS DOUBLE) AS value FROM (
   UNPIVOT ({CHURN_FEATURE_WIDE_SQL}) ON {", ".join(FEATURES_WITH_LABEL)} INTO NAME feature VALUE value)
 """
 
+DEDUPE_CALLS_SQL = """
+SELECT user_id, call_type, duration, started_at, count(*) AS n FROM calls
+GROUP BY user_id, call_type, duration, started_at
+"""
+
 CHURN_BY_STATE_SQL = """
 SELECT upper(trim(state)) AS state, count(*) AS total,
   sum(CASE WHEN lower(trim(churn)) = 'yes' THEN 1 ELSE 0 END)::BIGINT AS churned,
