@@ -36,8 +36,11 @@ SHELL_COLUMNS = ["shell_id", "type"] + SHELL_MEASURES + ["rings"]
 
 # --- bundles and run history ---
 
-def model_path(spark: SparkSession, name: str) -> str:
-    return f"{shared_dir(spark).rstrip('/')}/tidepool-models/{name}"
+def model_path(spark: SparkSession, name: str, root: str) -> str:
+    """Where the bundle of model ``name`` trained on the tables of ``root`` lives."""
+    import hashlib
+    tag = hashlib.md5(root.rstrip("/").encode()).hexdigest()[:10]
+    return f"{shared_dir(spark).rstrip('/')}/tidepool-models/{name}-{tag}"
 
 
 def save_bundle(model: PipelineModel, features: list[str], path: str, labels: list[str] | None = None,
@@ -121,7 +124,7 @@ def churn_model_training(spark: SparkSession, root: str) -> DataFrame:
     scored = scored.persist()
     report = binary_report(scored)
     n_train, n_test = train.count(), test.count()
-    path = save_bundle(model, MODEL_FEATURES, model_path(spark, "churn"), ["no", "yes"], CHURN_PARAMS)
+    path = save_bundle(model, MODEL_FEATURES, model_path(spark, "churn", root), ["no", "yes"], CHURN_PARAMS)
     record_run(spark, "churn_model_training", {**CHURN_PARAMS, "bundle": path}, report)
     # training-time distributions of features and of the score
     values = train.select(*[F.col(c).cast("double").alias(c) for c in ("day_mins", "eve_mins", "night_mins",
@@ -137,7 +140,7 @@ def churn_model_training(spark: SparkSession, root: str) -> DataFrame:
 
 def churn_model(spark: SparkSession, root: str) -> PipelineModel:
     """The saved churn model; trained from the tables first when no bundle exists."""
-    path = model_path(spark, "churn")
+    path = model_path(spark, "churn", root)
     if not bundle_exists(spark, path):
         churn_model_training(spark, root)
     return load_bundle(spark, path)[0]
@@ -258,7 +261,7 @@ def shell_type_model(spark: SparkSession, root: str, c: float = 1.0) -> DataFram
             ("macro_recall", sum(rec) / k), ("macro_f1", sum(f1) / k),
             ("macro_roc_auc", sum(aucs) / len(aucs) if aucs else None)]
     report = spark.createDataFrame(rows, "metric string, value double")
-    save_bundle(model, zcols, model_path(spark, "shell_type"), labels, {"C": c})
+    save_bundle(model, zcols, model_path(spark, "shell_type", root), labels, {"C": c})
     record_run(spark, "shell_type_model", {"C": c}, report)
     train_pred = model.transform(train).select(F.col("prediction").alias("value"), F.lit("predicted_class").alias("feature"))
     values = train.select(*[F.col(z).alias(z) for z in zcols]).unpivot([], zcols, "feature", "value")
@@ -311,7 +314,7 @@ def shell_weight_model(spark: SparkSession, root: str) -> DataFrame:
     pred = model.transform(test).select("shell_id", "prediction", F.col("shell_weight").alias("y"), "rings").persist()
     m = M.regression_metrics(pred.withColumn("_g", F.lit(1)), ["_g"]).first()
     report = spark.createDataFrame([("mae", m["mae"]), ("mse", m["mse"]), ("r2", m["r2"])], "metric string, value double")
-    save_bundle(model, feats, model_path(spark, "shell_weight"), None, SHELL_WEIGHT_PARAMS)
+    save_bundle(model, feats, model_path(spark, "shell_weight", root), None, SHELL_WEIGHT_PARAMS)
     record_run(spark, "shell_weight_model", SHELL_WEIGHT_PARAMS, report)
     err = F.col("prediction") - F.col("y")
     fair = pred.groupBy(F.when(F.col("rings") > 10, "Large").otherwise("Small").alias("grp")).agg(

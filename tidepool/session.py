@@ -43,3 +43,35 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Reliable checkpoint into the shared folder (survives executor loss)."""
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (once per SparkContext).
+
+    Python tasks that unpickle objects defined in this package need it on
+    the executors.  A zip of the package is written to the shared folder and
+    added with ``addPyFile``; deployments that already install the package
+    on every executor pay one small upload.
+    """
+    import os
+    import zipfile
+
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    target = f"{shared_dir(spark).rstrip('/')}/tidepool-code-{uuid.uuid4().hex[:8]}.zip"
+    local = target if "://" not in target else os.path.join(tempfile.mkdtemp(prefix="tidepool-zip-"), "tidepool.zip")
+    os.makedirs(os.path.dirname(local), exist_ok=True)
+    with zipfile.ZipFile(local, "w") as zf:
+        for base, _, files in os.walk(pkg_dir):
+            for f in files:
+                if f.endswith(".py") or f.endswith(".sql"):
+                    full = os.path.join(base, f)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    sc.addPyFile(local)
+    _SHIPPED.add(app)
