@@ -315,3 +315,35 @@ def merge_overlaps(spark: SparkSession, root: str) -> DataFrame:
     others = kept.where(~((F.col("n_cand") >= 2) & (F.col("n_cand") < 3000))) \
                  .select("det_id", "x1", "y1", "x2", "y2", "conf")
     return merged.unionByName(others)
+
+
+def _crop_features(boxes: DataFrame) -> DataFrame:
+    """Shape features of a box relative to its image: centre, size and aspect."""
+    bw, bh = F.col("x2") - F.col("x1"), F.col("y2") - F.col("y1")
+    return boxes.select("*", ((F.col("x1") + F.col("x2")) / 2 / F.col("width")).alias("f_cx"),
+                        ((F.col("y1") + F.col("y2")) / 2 / F.col("height")).alias("f_cy"),
+                        (bw / F.col("width")).alias("f_w"), (bh / F.col("height")).alias("f_h"),
+                        F.log((bw + 1) / (bh + 1)).alias("f_aspect"))
+
+
+def confirm_detections(spark: SparkSession, root: str) -> DataFrame:
+    """Detections whose class a second-stage classifier of the crop region agrees with.
+
+    The second opinion is an MLlib random forest trained on the shapes of the
+    training split's truth boxes and applied to each detection's square crop.
+    """
+    from pyspark.ml import Pipeline
+    from pyspark.ml.classification import RandomForestClassifier
+    from pyspark.ml.feature import VectorAssembler
+
+    imgs = _readable_images(spark, root)
+    feats = ["f_cx", "f_cy", "f_w", "f_h", "f_aspect"]
+    truth = truth_boxes_px(imgs.where(F.col("split") == "train"), keep=("width", "height"))
+    train = _crop_features(truth).withColumn("label", F.col("cls").cast("double"))
+    model = Pipeline(stages=[VectorAssembler(inputCols=feats, outputCol="features"),
+                             RandomForestClassifier(numTrees=20, maxDepth=6, seed=42)]).fit(train)
+    crops = crop_regions(spark, root).join(imgs.select("image_id", "width", "height").join(
+        _dets(spark, root).select("det_id", "image_id"), "image_id"), "det_id")
+    opinion = model.transform(_crop_features(crops)).select("det_id", F.col("prediction").cast("int").alias("cls"))
+    dets = _dets(spark, root)
+    return dets.join(opinion, ["det_id", "cls"], "left_semi").select("det_id", "image_id", "model", "cls", "conf")
