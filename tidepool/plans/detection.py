@@ -347,3 +347,34 @@ def confirm_detections(spark: SparkSession, root: str) -> DataFrame:
     opinion = model.transform(_crop_features(crops)).select("det_id", F.col("prediction").cast("int").alias("cls"))
     dets = _dets(spark, root)
     return dets.join(opinion, ["det_id", "cls"], "left_semi").select("det_id", "image_id", "model", "cls", "conf")
+
+
+# --- SQL statements of the same results, for DuckDB over the same tables ---
+
+TOP_DETECTIONS_PER_IMAGE_SQL = """
+SELECT det_id, image_id, model, conf, rank::INTEGER AS rank FROM (
+  SELECT *, row_number() OVER (PARTITION BY model, image_id ORDER BY conf DESC, det_id) AS rank FROM detections)
+WHERE rank <= 300
+"""
+
+NORMALISE_DETECTIONS_SQL = """
+SELECT d.det_id, d.cls, (d.x1 + d.x2) / 2 / i.width AS cx, (d.y1 + d.y2) / 2 / i.height AS cy,
+  (d.x2 - d.x1) / i.width AS w, (d.y2 - d.y1) / i.height AS h
+FROM detections d JOIN images i USING (image_id) WHERE i.width >= 1 AND i.height >= 1
+"""
+
+CLIP_DETECTIONS_SQL = """
+SELECT d.det_id, least(greatest(d.x1, 0), i.width) AS x1, least(greatest(d.y1, 0), i.height) AS y1,
+  least(greatest(d.x2, 0), i.width) AS x2, least(greatest(d.y2, 0), i.height) AS y2
+FROM detections d JOIN images i USING (image_id) WHERE i.width >= 1 AND i.height >= 1
+"""
+
+CROP_REGIONS_SQL = """
+WITH c AS (SELECT d.det_id, i.width, i.height, (d.x1 + d.x2) / 2 AS cx, (d.y1 + d.y2) / 2 AS cy,
+             greatest(d.x2 - d.x1, d.y2 - d.y1) * 1.3 + 30 AS side
+           FROM detections d JOIN images i USING (image_id) WHERE i.width >= 1 AND i.height >= 1)
+SELECT det_id, least(greatest(trunc(cx - side / 2), 0), width)::INTEGER AS x1,
+  least(greatest(trunc(cy - side / 2), 0), height)::INTEGER AS y1,
+  least(greatest(trunc(cx + side / 2), 0), width)::INTEGER AS x2,
+  least(greatest(trunc(cy + side / 2), 0), height)::INTEGER AS y2 FROM c
+"""
