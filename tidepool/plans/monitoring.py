@@ -37,9 +37,8 @@ BASELINE_FEATURES = CONTINUOUS_USAGE + DISCRETE
 N_BINS = 10
 
 
-def json_field(body: Column, name: str, typ: str) -> Column:
-    """A top-level JSON field as ``typ``; numbers may be quoted, true/false read as 1/0."""
-    raw = F.get_json_object(body, f"$.{name}")
+def typed_text(raw: Column, typ: str) -> Column:
+    """A JSON field's text as ``typ``; numbers may be quoted, true/false read as 1/0."""
     if typ == "string":
         return raw
     num = (F.when(F.lower(raw) == "true", F.lit(1.0)).when(F.lower(raw) == "false", F.lit(0.0))
@@ -51,11 +50,17 @@ def json_field(body: Column, name: str, typ: str) -> Column:
 
 
 def parse_bodies(df: DataFrame, fields, body: str = "body", keep: tuple[str, ...] = ("request_id",)) -> DataFrame:
-    """Typed columns from JSON bodies; bodies that are not a JSON object get an error and null fields."""
+    """Typed columns from JSON bodies; bodies that are not a JSON object get an error and null fields.
+
+    Each body is parsed once (``json_tuple`` pulls every field's text in one
+    pass); the typed columns are then plain casts of those texts.
+    """
     b = F.col(body)
-    ok = F.json_object_keys(b).isNotNull()
-    cols = [F.when(ok, json_field(b, src, typ)).alias(dst) for src, dst, typ in fields]
-    return df.select(*keep, *cols, F.when(~ok, F.lit("body is not a readable JSON object")).alias("error"))
+    raw_names = [f"_raw{i}" for i in range(len(fields))]
+    texts = df.select(*keep, F.json_object_keys(b).isNotNull().alias("_ok"),
+                      F.json_tuple(b, *[src for src, _, _ in fields]).alias(*raw_names))
+    cols = [F.when(F.col("_ok"), typed_text(F.col(r), typ)).alias(dst) for r, (_, dst, typ) in zip(raw_names, fields)]
+    return texts.select(*keep, *cols, F.when(~F.col("_ok"), F.lit("body is not a readable JSON object")).alias("error"))
 
 
 def _requests(spark: SparkSession, root: str, endpoints) -> DataFrame:
@@ -182,3 +187,75 @@ def distribution_drift(spark: SparkSession, root: str) -> DataFrame:
     out = drift_measures(base, live)
     return feats.join(out, "feature", "left").select(
         "feature", F.coalesce("live_n", F.lit(0)).cast("bigint").alias("live_n"), "psi", "max_cdf_gap", "missing_share")
+
+
+# --- SQL statements of the same results, for DuckDB over the same tables ---
+
+def _json_sql(field: str, typ: str) -> str:
+    raw = f"json_extract_string(body, '$.{field}')"
+    if typ == "string":
+        return f"CASE WHEN ok THEN {raw} END"
+    num = (f"(CASE WHEN lower({raw}) = 'true' THEN 1.0 WHEN lower({raw}) = 'false' THEN 0.0 "
+           f"ELSE TRY_CAST({raw} AS DOUBLE) END)")
+    num = f"(CASE WHEN ok AND NOT isnan({num}) THEN {num} END)"
+    if typ == "int":
+        return f"CASE WHEN {num} = floor({num}) THEN {num}::INTEGER END"
+    return num
+
+
+def _parse_sql(endpoints: str, fields) -> str:
+    cols = ",\n  ".join(f"{_json_sql(src, typ)} AS {dst}" for src, dst, typ in fields)
+    return f"""
+WITH p AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY logged_at) AS rn FROM predictions
+    WHERE endpoint IN ({endpoints})) WHERE rn = 1),
+o AS (SELECT request_id, body, coalesce(CASE WHEN json_valid(body) THEN json_type(body) END = 'OBJECT', false) AS ok
+      FROM p),
+v AS (SELECT request_id, ok, CASE WHEN ok THEN body ELSE '{{}}' END AS body FROM o)
+SELECT request_id,
+  {cols},
+  CASE WHEN NOT ok THEN 'body is not a readable JSON object' END AS error
+FROM v
+"""
+
+
+PARSE_CHURN_REQUESTS_SQL = _parse_sql("'churn'", CHURN_REQUEST_FIELDS)
+PARSE_SHELL_REQUESTS_SQL = _parse_sql("'shell_type', 'shell_weight'", SHELL_REQUEST_FIELDS)
+
+CREDIT_SCORE_LOOKUP_SQL = """
+WITH p AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY logged_at) AS rn FROM predictions
+    WHERE endpoint = 'credit') WHERE rn = 1),
+o AS (SELECT request_id, coalesce(CASE WHEN json_valid(body) THEN json_type(body) END = 'OBJECT', false) AS ok,
+             body FROM p),
+x AS (SELECT request_id, json_extract_string(CASE WHEN ok THEN body ELSE '{}' END, '$.sk_id') AS raw FROM o),
+y AS (SELECT request_id, CASE WHEN regexp_matches(raw, '^-?[0-9]+$') THEN TRY_CAST(raw AS BIGINT) END AS sk_id FROM x)
+SELECT request_id, sk_id, sk_id IS NOT NULL AND sk_id IN (SELECT sk_id_curr FROM applications) AS found FROM y
+"""
+
+
+def _baseline_sql() -> str:
+    from tidepool.plans.churn import CHURN_FEATURE_WIDE_SQL
+    cont = ", ".join(f"'{c}'" for c in CONTINUOUS_USAGE)
+    return f"""
+WITH wide AS ({CHURN_FEATURE_WIDE_SQL}),
+t AS (SELECT {", ".join(f"w.{c}::DOUBLE AS {c}" for c in CONTINUOUS_USAGE)}, w.custserv_calls::DOUBLE AS custserv_calls,
+             s.area_code::DOUBLE AS area_code FROM wide w JOIN subscribers s USING (user_id)),
+v AS (SELECT * FROM t UNPIVOT INCLUDE NULLS (value FOR feature IN ({", ".join(BASELINE_FEATURES)}))),
+e AS (SELECT feature, min(value) AS lo_all, max(value) AS hi_all FROM v WHERE feature IN ({cont}) GROUP BY feature),
+b AS (SELECT v.feature, CASE WHEN e.hi_all = e.lo_all THEN 1
+                  ELSE least(floor((v.value - e.lo_all) / ((e.hi_all - e.lo_all) / 10.0))::INTEGER + 1, 10) END AS bin
+      FROM v JOIN e USING (feature)),
+grid AS (SELECT feature, lo_all, hi_all, range::INTEGER AS bin FROM e, range(1, 11)),
+cont AS (SELECT g.feature, g.bin, g.lo_all + (g.bin - 1) * (g.hi_all - g.lo_all) / 10.0 AS lo,
+           CASE WHEN g.bin = 10 THEN g.hi_all ELSE g.lo_all + g.bin * (g.hi_all - g.lo_all) / 10.0 END AS hi,
+           (SELECT count(*) FROM b WHERE b.feature = g.feature AND b.bin = g.bin) AS n FROM grid g),
+disc AS (SELECT feature, value::INTEGER AS bin, NULL::DOUBLE AS lo, NULL::DOUBLE AS hi, count(*) AS n FROM v
+         WHERE feature IN ('custserv_calls', 'area_code') GROUP BY ALL)
+SELECT * FROM cont UNION ALL SELECT * FROM disc
+"""
+
+
+BASELINE_HISTOGRAMS_SQL = _baseline_sql()
