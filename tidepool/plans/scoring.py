@@ -36,15 +36,18 @@ def binary_scored_rows(predictions: DataFrame, subscribers: DataFrame, applicati
     ok = unique_requests(ok.select("request_id", "endpoint", "model_version", "user_id", "sk_id_curr",
                                    "prob", "received_at"))
     churn_norm = F.lower(F.trim(F.col("churn")))
+    # One outcome table keyed by (endpoint, entity id): the log is scanned once
+    # and joined once, whatever the mix of endpoints.
     churn_labels = subscribers.select(
-        "user_id", F.when(churn_norm == "yes", 1).when(churn_norm == "no", 0).alias("label")
-    ).where(F.col("label").isNotNull())
-    credit_labels = applications.select("sk_id_curr", F.col("target").cast("int").alias("label")) \
-                                .where(F.col("label").isNotNull())
-    cols = ["request_id", "endpoint", "model_version", "user_id", "sk_id_curr", "prob", "received_at", "label"]
-    churn = ok.where(F.col("endpoint") == "churn").join(churn_labels, "user_id").select(*cols)
-    credit = ok.where(F.col("endpoint") == "credit").join(credit_labels, "sk_id_curr").select(*cols)
-    return churn.unionByName(credit)
+        F.lit("churn").alias("endpoint"), F.col("user_id").alias("entity_id"),
+        F.when(churn_norm == "yes", 1).when(churn_norm == "no", 0).alias("label"))
+    credit_labels = applications.select(F.lit("credit").alias("endpoint"), F.col("sk_id_curr").alias("entity_id"),
+                                        F.col("target").cast("int").alias("label"))
+    labels = churn_labels.unionByName(credit_labels).where(F.col("label").isNotNull())
+    entity = F.when(F.col("endpoint") == "churn", F.col("user_id")).otherwise(F.col("sk_id_curr"))
+    rows = ok.withColumn("entity_id", entity).join(labels, ["endpoint", "entity_id"])
+    return rows.select("request_id", "endpoint", "model_version", "user_id", "sk_id_curr", "prob", "received_at",
+                       "label")
 
 
 def _binary(spark: SparkSession, root: str) -> DataFrame:
