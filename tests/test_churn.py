@@ -63,3 +63,22 @@ def test_usage_histogram_counts_every_subscriber(spark, sf01):
     per_feature = h.groupBy("feature").agg(F.sum("n").alias("n")).collect()
     assert len(per_feature) == 4 and all(r["n"] == n_subs for r in per_feature)
     assert h.where("bin < 1 or bin > 10").count() == 0
+
+
+def test_usage_histogram_matches_numpy(spark, sf01):
+    import numpy as np
+    wide = churn.churn_feature_table(spark.read.parquet(sf01 + "/subscribers.parquet"),
+                                     spark.read.parquet(sf01 + "/calls.parquet")).toPandas()
+    got = {(r["feature"], r["churn"], r["bin"]): r for r in churn.usage_distribution_by_churn(spark, sf01).collect()}
+    for f in churn.CONTINUOUS_USAGE:
+        lo, hi = wide[f].min(), wide[f].max()
+        edges = np.linspace(lo, hi, 11)
+        for c in (0, 1):
+            v = wide.loc[wide["churn"] == c, f].to_numpy()
+            counts, _ = np.histogram(v, edges)
+            for b in range(10):
+                r = got[(f, c, b + 1)]
+                assert r["n"] == counts[b]
+            if len(v):
+                assert got[(f, c, 1)]["mean"] == pytest.approx(v.mean())
+                assert got[(f, c, 1)]["std"] == pytest.approx(v.std())
