@@ -35,6 +35,14 @@ def _readable_images(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "images").where((F.col("width") >= 1) & (F.col("height") >= 1))
 
 
+def _bounded_list(df: DataFrame, limit: int) -> list[tuple]:
+    """Rows of a small table (model names, class ids) brought to the driver, refusing more than ``limit``."""
+    rows = df.limit(limit + 1).collect()
+    if len(rows) > limit:
+        raise ValueError(f"expected at most {limit} rows, got more")
+    return [tuple(r) for r in rows]
+
+
 def top_detections(dets: DataFrame, k: int = MAX_PER_IMAGE) -> DataFrame:
     """The k most confident detections per model and image (ties by det_id), with rank."""
     return top_k_per_group(dets, ["model", "image_id"], [F.col("conf").desc(), F.col("det_id").asc()], k,
@@ -189,9 +197,12 @@ def average_precision_table(matched: DataFrame, truth: DataFrame) -> DataFrame:
     trap = interp.join(nxt2, ["model", "cls", "k", "j"]).groupBy("model", "cls", "k").agg(
         F.sum((F.col("x2") - F.col("x")) * (F.col("y") + F.col("y2")) / 2).alias("ap"))
     thr = spark.createDataFrame([(i, t) for i, t in enumerate(IOU_THRESHOLDS)], "k int, iou_threshold double")
-    per = n_gt.select("cls", "n_gt", F.explode(F.array(*[F.lit(i) for i in range(len(IOU_THRESHOLDS))])).alias("k"))
-    # models × (class, threshold): both sides are small (models, and classes × 10 thresholds).
-    keys = models.withColumn("_j", F.lit(1)).join(F.broadcast(per.withColumn("_j", F.lit(1))), "_j").drop("_j")
+    # every model x class with truth x threshold; the classes (a bounded vocabulary) are listed
+    # once and exploded per model, so no pairing of two tables is needed
+    classes = _bounded_list(n_gt.select("cls", "n_gt"), 10_000)
+    cls_arr = F.array(*[F.struct(F.lit(int(c)).alias("cls"), F.lit(int(n)).alias("n_gt")) for c, n in classes])
+    keys = models.select("model", F.inline(cls_arr)) \
+                 .select("*", F.explode(F.array(*[F.lit(i) for i in range(len(IOU_THRESHOLDS))])).alias("k"))
     out = keys.join(trap, ["model", "cls", "k"], "left").join(F.broadcast(thr), "k")
     return out.select("model", "cls", "iou_threshold", F.col("n_gt").cast("bigint").alias("n_gt"),
                       F.coalesce("ap", F.lit(0.0)).alias("ap"))
@@ -226,8 +237,8 @@ def summary_table(matched: DataFrame, truth: DataFrame, ap: DataFrame, images: D
     n_gt = truth.groupBy("cls").agg(F.count(F.lit(1)).alias("n_gt"))
     pr = precision_recall_at(matched, truth)
     models = ap.select("model").distinct()
-    classes = n_gt.select("cls")
-    keys = models.withColumn("_j", F.lit(1)).join(F.broadcast(classes.withColumn("_j", F.lit(1))), "_j").drop("_j")
+    classes = [int(c) for c, _ in _bounded_list(n_gt.select("cls", "n_gt"), 10_000)]
+    keys = models.select("model", F.explode(F.array(*[F.lit(c) for c in classes])).alias("cls"))
     pr = keys.join(pr, ["model", "cls"], "left").select("model", "cls", F.coalesce("p", F.lit(0.0)).alias("p"),
                                                         F.coalesce("r", F.lit(0.0)).alias("r"))
     per_cls = ap.groupBy("model", "cls").agg(F.avg(F.when(F.col("iou_threshold") == 0.5, F.col("ap"))).alias("ap50"),
@@ -275,9 +286,8 @@ def nest_detections(spark: SparkSession, root: str) -> DataFrame:
         .alias("o"))
     per = d.groupBy("image_id", "model").agg(
         F.array_sort(F.collect_list(F.struct("conf", "det_id", "o"))).alias("l"))
-    models = _dets(spark, root).select("model").distinct()
-    keys = imgs.select("image_id").withColumn("_j", F.lit(1)).join(F.broadcast(models.withColumn("_j", F.lit(1))), "_j") \
-               .drop("_j")
+    models = [m for (m,) in _bounded_list(_dets(spark, root).select("model").distinct(), 10_000)]
+    keys = imgs.select("image_id", F.explode(F.array(*[F.lit(m) for m in models])).alias("model"))
     out = keys.join(per, ["image_id", "model"], "left")
     objs = F.coalesce(F.transform("l", lambda e: e["o"]), F.array().cast("array<struct<name:string,score:double,box:array<double>>>"))
     return out.select("image_id", "model", F.size(objs).cast("int").alias("n"), F.to_json(objs).alias("doc"))

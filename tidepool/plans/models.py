@@ -195,12 +195,16 @@ def shell_type_index(spark: SparkSession, root: str) -> DataFrame:
 
 def standardize(df: DataFrame, train: DataFrame, cols: list[str], prefix: str = "z_") -> DataFrame:
     """(x - mean) / population std of the training rows; a constant column gives 0."""
-    stats = train.agg(*[F.avg(c).alias(f"_m_{c}") for c in cols], *[F.stddev_pop(c).alias(f"_s_{c}") for c in cols])
-    # one aggregate row, joined on a constant key (proven-small broadcast)
-    j = df.withColumn("_k", F.lit(1)).join(F.broadcast(stats.withColumn("_k", F.lit(1))), "_k")
-    z = [F.when(F.col(f"_s_{c}") > 0, (F.col(c) - F.col(f"_m_{c}")) / F.col(f"_s_{c}")).otherwise(F.lit(0.0))
-         .alias(f"{prefix}{c}") for c in cols]
-    return j.select(*[c for c in df.columns], *z)
+    st = train.agg(*[F.avg(c).alias(f"m_{c}") for c in cols], *[F.stddev_pop(c).alias(f"s_{c}") for c in cols]).first()
+    # the fitted scaler is 2 x len(cols) numbers: they enter the plan as literals
+    z = []
+    for c in cols:
+        m, sd = st[f"m_{c}"], st[f"s_{c}"]
+        if m is None or not sd:
+            z.append(F.lit(0.0).alias(f"{prefix}{c}"))
+        else:
+            z.append(((F.col(c) - F.lit(float(m))) / F.lit(float(sd))).alias(f"{prefix}{c}"))
+    return df.select(*df.columns, *z)
 
 
 def shell_standardize(spark: SparkSession, root: str) -> DataFrame:
