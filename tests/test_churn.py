@@ -82,3 +82,12 @@ def test_usage_histogram_matches_numpy(spark, sf01):
             if len(v):
                 assert got[(f, c, 1)]["mean"] == pytest.approx(v.mean())
                 assert got[(f, c, 1)]["std"] == pytest.approx(v.std())
+
+
+def test_large_sample_path_equals_top_n(spark, sf01):
+    small = {r["user_id"] for r in churn.subscriber_sample(spark, sf01, n=300).collect()}
+    import tidepool.plans.churn as c
+    hashed = spark.read.parquet(sf01 + "/subscribers.parquet").withColumn("_h", c.seeded_hash(42, "user_id"))
+    big = {r["user_id"] for r in c.global_position(hashed, [], ["_h", "user_id"], name="_pos")
+           .where("_pos <= 300").collect()}
+    assert small == big

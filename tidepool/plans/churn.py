@@ -194,9 +194,12 @@ def subscriber_sample(spark: SparkSession, root: str, n: int = 2000, seed: int =
     """Exactly n subscribers without replacement (all when fewer), by seeded hash."""
     subs = read_table(spark, root, "subscribers")
     hashed = subs.withColumn("_h", seeded_hash(seed, "user_id"))
-    # A top-n report: the limit is the feature.  Spark plans it as a
-    # per-partition top-n followed by one merge of at most n rows per task.
-    return hashed.orderBy("_h", "user_id").limit(n).drop("_h")
+    if n <= 100_000:
+        # The sample size is the feature.  Spark plans this as a per-partition
+        # top-n followed by one merge of at most n rows per partition.
+        return hashed.orderBy("_h", "user_id").limit(n).drop("_h")
+    # Large samples: keep positions 1..n of the range-split running count.
+    return global_position(hashed, [], ["_h", "user_id"], name="_pos").where(F.col("_pos") <= n).drop("_h", "_pos")
 
 
 # --- SQL statements of the same results, for DuckDB over the same tables ---
