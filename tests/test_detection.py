@@ -115,3 +115,21 @@ def test_perfect_detector_scores_0995(spark):
     truth = spark.createDataFrame([(0, 1)], "cls int, line_no int")
     aps = [r["ap"] for r in detection.average_precision_table(matched, truth).collect()]
     assert len(aps) == 10 and all(a == pytest.approx(0.995) for a in aps)
+
+
+def test_precision_recall_at_conf_matches_numpy(spark):
+    import random
+    rnd = random.Random(11)
+    rows = [(i, "m", c, round(rnd.random(), 2), [rnd.random() < 0.5] * 10) for i in range(80) for c in (0, 1)
+            if rnd.random() < 0.7]
+    matched = spark.createDataFrame(rows, "det_id long, model string, cls int, conf double, correct array<boolean>")
+    truth = spark.createDataFrame([(c, i) for c in (0, 1) for i in range(40)], "cls int, line_no int")
+    got = {r["cls"]: r for r in detection.precision_recall_at(matched, truth).collect()}
+    for c in (0, 1):
+        mine = sorted([r for r in rows if r[2] == c], key=lambda r: (-r[3], r[0]))
+        tp = np.cumsum([r[4][0] for r in mine])
+        conf = np.array([r[3] for r in mine])
+        recall = tp / 40
+        precision = tp / np.arange(1, len(mine) + 1)
+        assert got[c]["r"] == pytest.approx(np.interp(-0.1, -conf, recall))
+        assert got[c]["p"] == pytest.approx(np.interp(-0.1, -conf, precision))
