@@ -48,3 +48,20 @@ def test_running_sums_match_brute_force(spark):
         for d in rows:
             total += d[3]
             assert got[d[2]] == total
+
+
+def test_running_sums_with_a_dominant_value(spark):
+    import random
+    from tidepool.operators.ordering import running_sums
+    rnd = random.Random(5)
+    # a third of the rows share one value of the leading order column
+    data = [("a", 0.5 if i % 3 == 0 else rnd.random(), i, rnd.randint(0, 3)) for i in range(900)]
+    df = spark.createDataFrame(data, "g string, k double, id long, v int")
+    out = running_sums(df, ["g"], ["k", "id"], ["v"], descending=[True, False], n_ranges=8)
+    got = {r["id"]: r["cum_v"] for r in out.collect()}
+    total = 0
+    for d in sorted(data, key=lambda d: (-d[1], d[2])):
+        total += d[3]
+        assert got[d[2]] == total
+    parts = out.groupBy().count().first()[0]
+    assert parts == 900

@@ -5,7 +5,9 @@ dominates, runs in one task.  The helpers here split each group into ranges
 of the leading order column (range edges from ``percentile_approx``), total
 each range, take running totals over that small table, and finish with a
 window partitioned by (group, range).  Work is spread over many tasks even
-when a single group holds most of the rows.
+when a single group holds most of the rows.  A range that holds one single
+value of the leading column (a value shared by many rows) is split again by
+the next order column, so a dominant value is spread out as well.
 """
 
 from __future__ import annotations
@@ -22,6 +24,27 @@ def _order_exprs(order_cols: Sequence[str], descending: Sequence[bool]) -> list[
     return [F.col(c).desc() if d else F.col(c).asc() for c, d in zip(order_cols, descending)]
 
 
+def _split_single_value_ranges(ranged: DataFrame, by: list[str], order_cols: Sequence[str],
+                               descending: Sequence[bool], fractions: list[float]) -> DataFrame:
+    """Add ``_sub``: within a range holding a single leading value, a sub-range of the
+    second order column (0 elsewhere, or when there is no numeric second column)."""
+    from pyspark.sql.types import NumericType
+    if len(order_cols) < 2 or not isinstance(ranged.schema[order_cols[1]].dataType, NumericType):
+        return ranged.withColumn("_sub", F.lit(0))
+    lead, second, second_desc = order_cols[0], order_cols[1], descending[1]
+    lvl2 = ranged.groupBy(*by, "_rng").agg(
+        (F.min(lead) == F.max(lead)).alias("_single"),
+        F.percentile_approx(F.col(second).cast("double"), fractions, 10_000).alias("_edges2"))
+    key = F.col(second).cast("double")
+    if second_desc:
+        sub = F.size(F.filter(F.col("_edges2"), lambda e: e > key))
+    else:
+        sub = F.size(F.filter(F.col("_edges2"), lambda e: e < key))
+    return ranged.join(lvl2, by + ["_rng"], "left") \
+        .withColumn("_sub", F.when(F.coalesce(F.col("_single"), F.lit(False)), sub).otherwise(F.lit(0)).cast("int")) \
+        .drop("_single", "_edges2")
+
+
 def running_sums(
     df: DataFrame,
     by: Sequence[str],
@@ -57,17 +80,18 @@ def running_sums(
     else:
         rng = F.size(F.filter(F.col("_edges"), lambda e: e < key))
     ranged = work.join(edges, by, "left").withColumn("_rng", rng.cast("int")).drop("_edges")
+    ranged = _split_single_value_ranges(ranged, by, order_cols, descending, fractions)
 
     agg = F.sum if func == "sum" else F.max
-    totals = ranged.groupBy(*by, "_rng").agg(*[agg(c).alias(f"_t_{c}") for c in sum_cols])
-    before = Window.partitionBy(*by).orderBy("_rng").rowsBetween(Window.unboundedPreceding, -1)
+    totals = ranged.groupBy(*by, "_rng", "_sub").agg(*[agg(c).alias(f"_t_{c}") for c in sum_cols])
+    before = Window.partitionBy(*by).orderBy("_rng", "_sub").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
-        *by, "_rng", *[agg(f"_t_{c}").over(before).alias(f"_o_{c}") for c in sum_cols],
+        *by, "_rng", "_sub", *[agg(f"_t_{c}").over(before).alias(f"_o_{c}") for c in sum_cols],
     )
-    within = (Window.partitionBy(*by, "_rng")
+    within = (Window.partitionBy(*by, "_rng", "_sub")
               .orderBy(*_order_exprs(order_cols, descending))
               .rowsBetween(Window.unboundedPreceding, 0))
-    out = ranged.join(offsets, by + ["_rng"], "left")
+    out = ranged.join(offsets, by + ["_rng", "_sub"], "left")
 
     def combine(c):
         inner = agg(c).over(within)
@@ -76,7 +100,7 @@ def running_sums(
         return F.greatest(F.col(f"_o_{c}"), inner)
 
     out = out.select(
-        *[F.col(c) for c in ranged.columns if c != "_rng"],
+        *[F.col(c) for c in ranged.columns if c not in ("_rng", "_sub")],
         *[combine(c).alias(f"{prefix}{c}") for c in sum_cols],
     )
     if _GROUP in out.columns:
