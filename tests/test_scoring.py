@@ -65,3 +65,20 @@ def test_running_sums_with_a_dominant_value(spark):
         assert got[d[2]] == total
     parts = out.groupBy().count().first()[0]
     assert parts == 900
+
+
+def test_calibration_matches_sql(spark, sf01):
+    assert_same(scoring.calibration_table(spark, sf01), sf01, scoring.CALIBRATION_TABLE_SQL)
+
+
+def test_latency_percentiles_match_numpy(spark, sf01):
+    import numpy as np
+    p = spark.read.parquet(sf01 + "/predictions.parquet").dropDuplicates(["request_id"]) \
+        .select("endpoint", "model_version", F.to_date(F.col("received_at")).alias("day"), "latency_ms").toPandas()
+    got = {(r["endpoint"], r["model_version"], r["day"]): r for r in scoring.latency_percentiles(spark, sf01).collect()}
+    for (e, m, d), g in p.groupby(["endpoint", "model_version", "day"]):
+        r = got[(e, m, d)]
+        x = g["latency_ms"].to_numpy()
+        assert r["requests"] == len(x)
+        for q, col in ((50, "p50_ms"), (90, "p90_ms"), (99, "p99_ms")):
+            assert r[col] == pytest.approx(np.percentile(x, q, method="inverted_cdf"))

@@ -274,6 +274,30 @@ def execution_dates(spark: SparkSession, root: str) -> DataFrame:
     return p.select("received_at", ex.alias("execution_date"), F.date_sub(ex, 1).alias("data_date"))
 
 
+
+def calibration_table(spark: SparkSession, root: str, bins: int = 10) -> DataFrame:
+    """Reliability of logged churn and credit scores per model: for ten equal-width probability bins,
+    the number of rows, mean predicted probability and observed positive rate."""
+    s = _binary(spark, root)
+    b = F.least(F.floor(F.col("prob") * bins).cast("int") + 1, F.lit(bins))
+    return s.groupBy(*GROUP, b.alias("bin")).agg(
+        F.count(F.lit(1)).alias("n"), F.avg("prob").alias("mean_prob"), F.avg("label").alias("positive_rate"))
+
+
+def latency_percentiles(spark: SparkSession, root: str, accuracy: int = 10_000) -> DataFrame:
+    """Per endpoint, model version and UTC day: request count and approximate p50, p90 and p99 latency.
+
+    ``percentile_approx`` keeps a bounded sketch per group, so a day with a
+    huge share of the traffic costs no more memory than any other.
+    """
+    p = unique_requests(read_table(spark, root, "predictions").select(
+        "request_id", "endpoint", "model_version", "received_at", "latency_ms"))
+    q = F.percentile_approx("latency_ms", [0.5, 0.9, 0.99], accuracy)
+    return p.groupBy("endpoint", "model_version", utc_date("received_at").alias("day")).agg(
+        F.count(F.lit(1)).alias("requests"), q.alias("q")) \
+        .select("endpoint", "model_version", "day", "requests", F.col("q")[0].alias("p50_ms"),
+                F.col("q")[1].alias("p90_ms"), F.col("q")[2].alias("p99_ms"))
+
 # --- SQL statements of the same results, for DuckDB over the same tables ---
 
 SCORED_ROWS_SQL = """
@@ -516,3 +540,9 @@ WITH p AS (
 SELECT request_id, MAP(['F', 'I', 'M'], [probs[1], probs[2], probs[3]]) AS class_probs,
   ['F', 'I', 'M'][list_position(probs, list_max(probs))] AS predicted FROM p
 """
+
+CALIBRATION_TABLE_SQL = SCORED_ROWS_SQL + """
+SELECT endpoint, model_version, least(floor(prob * 10)::INTEGER + 1, 10) AS bin, count(*) AS n,
+  avg(prob) AS mean_prob, avg(label) AS positive_rate
+FROM scored GROUP BY ALL
+"""
