@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 
 from oracle import assert_same
 from tidepool.plans import monitoring

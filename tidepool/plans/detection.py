@@ -16,7 +16,7 @@ from tidepool.functions.labels import CLASS_NAMES, truth_boxes_px
 from tidepool.operators.boxes import greedy_suppress, overlap_pairs, pair_metrics
 from tidepool.operators.ordering import running_sums, top_k_per_group
 from tidepool.session import cut_lineage, output_path
-from tidepool.sources.files import write_json, write_parquet
+from tidepool.sources.files import write_json
 from tidepool.sources.tables import read_table
 
 CONF_THRESHOLD = 0.001
@@ -101,7 +101,10 @@ def normalise_detections(spark: SparkSession, root: str) -> DataFrame:
 def clip_detections(spark: SparkSession, root: str) -> DataFrame:
     """Detection boxes clipped to their image."""
     d = _with_image(spark, root)
-    cx = lambda c, hi: F.least(F.greatest(F.col(c), F.lit(0.0)), F.col(hi).cast("double"))
+
+    def cx(c, hi):
+        return F.least(F.greatest(F.col(c), F.lit(0.0)), F.col(hi).cast("double"))
+
     return d.select("det_id", cx("x1", "width").alias("x1"), cx("y1", "height").alias("y1"),
                     cx("x2", "width").alias("x2"), cx("y2", "height").alias("y2"))
 
@@ -111,8 +114,13 @@ def crop_regions(spark: SparkSession, root: str) -> DataFrame:
     d = _with_image(spark, root)
     side = F.greatest(F.col("x2") - F.col("x1"), F.col("y2") - F.col("y1")) * 1.3 + 30
     cxx, cyy = (F.col("x1") + F.col("x2")) / 2, (F.col("y1") + F.col("y2")) / 2
-    trunc = lambda v: F.when(v >= 0, F.floor(v)).otherwise(F.ceil(v)).cast("long")
-    clip = lambda v, hi: F.least(F.greatest(v, F.lit(0)), F.col(hi)).cast("int")
+
+    def trunc(v):
+        return F.when(v >= 0, F.floor(v)).otherwise(F.ceil(v)).cast("long")
+
+    def clip(v, hi):
+        return F.least(F.greatest(v, F.lit(0)), F.col(hi)).cast("int")
+
     return d.select("det_id", clip(trunc(cxx - side / 2), "width").alias("x1"),
                     clip(trunc(cyy - side / 2), "height").alias("y1"),
                     clip(trunc(cxx + side / 2), "width").alias("x2"),
@@ -228,8 +236,10 @@ def precision_recall_at(matched: DataFrame, truth: DataFrame, score: float = PR_
           .join(b, ["model", "cls", "pos"], "left")
     x = F.lit(-score)
     t = (x - (-F.col("c1"))) / ((-F.col("c2")) - (-F.col("c1")))
-    interp = lambda v1, v2: F.when(F.col("j").isNull() | F.col("c2").isNull() | (F.col("c2") == F.col("c1")), F.col(v1)) \
-        .otherwise(F.col(v1) + (F.col(v2) - F.col(v1)) * t)
+
+    def interp(v1, v2):
+        same = F.col("j").isNull() | F.col("c2").isNull() | (F.col("c2") == F.col("c1"))
+        return F.when(same, F.col(v1)).otherwise(F.col(v1) + (F.col(v2) - F.col(v1)) * t)
     return at.select("model", "cls", interp("p1", "p2").alias("p"), interp("r1", "r2").alias("r"))
 
 
@@ -317,7 +327,10 @@ def merge_overlaps(spark: SparkSession, root: str) -> DataFrame:
     pairs = overlap_pairs(eligible, cand, ["model", "image_id", "cls"], "det_id", "det_id")
     pairs = pairs.where(pair_metrics()["iou"] > IOU_THRESHOLD).join(
         cand.select(F.col("det_id").alias("b_det_id"), F.col("conf").alias("b_conf")), "b_det_id")
-    wsum = lambda c: F.sum(F.col(f"b_{c}") * F.col("b_conf")) / F.sum("b_conf")
+
+    def wsum(c):
+        return F.sum(F.col(f"b_{c}") * F.col("b_conf")) / F.sum("b_conf")
+
     merged = pairs.groupBy(F.col("a_det_id").alias("det_id")).agg(
         F.count(F.lit(1)).alias("k"), *[wsum(c).alias(c) for c in ("x1", "y1", "x2", "y2")])
     merged = merged.where(F.col("k") > 1).join(kept.select("det_id", "conf"), "det_id") \

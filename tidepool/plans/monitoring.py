@@ -7,8 +7,6 @@ comparison is a grouped aggregate plus a join on (feature, bin).
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 

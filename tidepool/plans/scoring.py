@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidepool.functions.columns import is_yes, safe_div, utc_date, zero_div
+from tidepool.functions.columns import safe_div, utc_date, zero_div
 from tidepool.operators import metrics as M
 from tidepool.sources.tables import read_table
 

@@ -46,8 +46,13 @@ def assign_anchor_targets(boxes: DataFrame, img_size: int = 640, anchors=DEFAULT
     fit = F.greatest(F.greatest(rw, 1 / rw), F.greatest(rh, 1 / rh))
     m = b.select("*", gx.alias("gx"), gy.alias("gy"), gw.alias("gw"), gh.alias("gh")).where(fit < anchor_t)
     gxi, gyi = F.col("n") - F.col("gx"), F.col("n") - F.col("gy")
-    near = lambda g: (F.col(g) - F.floor(F.col(g)) < 0.5) & (F.col(g) > 1)
-    near_inv = lambda g: ((g - F.floor(g)) < 0.5) & (g > 1)
+
+    def near(g):
+        return (F.col(g) - F.floor(F.col(g)) < 0.5) & (F.col(g) > 1)
+
+    def near_inv(g):
+        return ((g - F.floor(g)) < 0.5) & (g > 1)
+
     offsets = F.array(
         F.struct(F.lit("own").alias("cell"), F.lit(0.0).alias("ox"), F.lit(0.0).alias("oy"), F.lit(True).alias("use")),
         F.struct(F.lit("left").alias("cell"), F.lit(0.5).alias("ox"), F.lit(0.0).alias("oy"), near("gx").alias("use")),
@@ -113,7 +118,10 @@ def augment_boxes(boxes: DataFrame, seed: int = 42, degrees: float = 10.0, trans
     nx2 = F.greatest(*[c[0] for c in corners])
     ny1 = F.least(*[c[1] for c in corners])
     ny2 = F.greatest(*[c[1] for c in corners])
-    clip = lambda v, hi: F.least(F.greatest(v, F.lit(0.0)), hi)
+
+    def clip(v, hi):
+        return F.least(F.greatest(v, F.lit(0.0)), hi)
+
     out = m.select("image_id", "line_no", "cls", "width", "height", "s", "flip",
                    "m00", "m01", "m10", "m11", "m20", "m21", "tx", "ty",
                    ((x2 - x1) * F.col("s")).alias("w1"), ((y2 - y1) * F.col("s")).alias("h1"),
@@ -173,7 +181,10 @@ def mosaic_boxes(images: DataFrame, boxes: DataFrame, size: int = 640, seed: int
     y1b = F.when(top, F.col("hr") - (y2a - y1a)).otherwise(F.lit(0.0))
     p = p.select("mosaic_id", "slot", "image_id", "wr", "hr", (x1a - x1b).alias("padw"), (y1a - y1b).alias("padh"))
     lab = p.join(boxes.select("image_id", "line_no", "cls", "cx", "cy", "w", "h"), "image_id")
-    clip = lambda v: F.least(F.greatest(v, F.lit(0.0)), F.lit(s2))
+
+    def clip(v):
+        return F.least(F.greatest(v, F.lit(0.0)), F.lit(s2))
+
     return lab.select("mosaic_id", "slot", "image_id", "line_no", "cls",
                       clip(F.col("wr") * (F.col("cx") - F.col("w") / 2) + F.col("padw")).alias("x1"),
                       clip(F.col("hr") * (F.col("cy") - F.col("h") / 2) + F.col("padh")).alias("y1"),
