@@ -84,7 +84,7 @@ def test_overlap_pairs_equal_brute_force(spark, sf01):
     assert got == want
 
 
-def _ap_reference(tp, conf, n_gt):
+def _ap_numpy(tp, conf, n_gt):
     order = np.lexsort((np.arange(len(conf)), -np.asarray(conf)))
     tpc = np.cumsum(np.asarray(tp, dtype=float)[order])
     fpc = np.cumsum(1 - np.asarray(tp, dtype=float)[order])
@@ -97,7 +97,7 @@ def _ap_reference(tp, conf, n_gt):
     return np.trapezoid(np.interp(x, mrec, mpre), x)
 
 
-def test_average_precision_matches_reference_formula(spark):
+def test_average_precision_matches_numpy_formula(spark):
     import random
     rnd = random.Random(3)
     n = 60
@@ -105,7 +105,7 @@ def test_average_precision_matches_reference_formula(spark):
     matched = spark.createDataFrame(rows, "det_id long, model string, cls int, conf double, correct array<boolean>")
     truth = spark.createDataFrame([(0, i) for i in range(50)], "cls int, line_no int")
     ap = detection.average_precision_table(matched, truth).where("iou_threshold = 0.5").first()["ap"]
-    want = _ap_reference([r[4][0] for r in rows], [r[3] for r in rows], 50)
+    want = _ap_numpy([r[4][0] for r in rows], [r[3] for r in rows], 50)
     assert ap == pytest.approx(want, abs=1e-9)
 
 
