@@ -52,10 +52,11 @@ def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python workers (once per SparkContext).
 
     Python tasks that unpickle objects defined in this package need it on
-    the executors.  A zip of the package is written to the shared folder and
-    added with ``addPyFile``; deployments that already install the package
-    on every executor pay one small upload.
+    the executors.  A zip of the package is built in memory, written to the
+    shared folder and added with ``addPyFile``; deployments that already
+    install the package on every executor pay one small upload.
     """
+    import io
     import os
     import zipfile
 
@@ -64,14 +65,21 @@ def ship_package(spark: SparkSession) -> None:
     if app in _SHIPPED:
         return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    target = f"{shared_dir(spark).rstrip('/')}/tidepool-code-{uuid.uuid4().hex[:8]}.zip"
-    local = target if "://" not in target else os.path.join(tempfile.mkdtemp(prefix="tidepool-zip-"), "tidepool.zip")
-    os.makedirs(os.path.dirname(local), exist_ok=True)
-    with zipfile.ZipFile(local, "w") as zf:
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w") as zf:
         for base, _, files in os.walk(pkg_dir):
             for f in files:
-                if f.endswith(".py") or f.endswith(".sql"):
+                if f.endswith(".py"):
                     full = os.path.join(base, f)
                     zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
-    sc.addPyFile(local)
+    target = f"{shared_dir(spark).rstrip('/')}/tidepool-code-{uuid.uuid4().hex[:8]}.zip"
+    jvm = sc._jvm
+    path = jvm.org.apache.hadoop.fs.Path(target)
+    fs = path.getFileSystem(sc._jsc.hadoopConfiguration())
+    out = fs.create(path, True)
+    try:
+        out.write(bytearray(buf.getvalue()))
+    finally:
+        out.close()
+    sc.addPyFile(target)
     _SHIPPED.add(app)
