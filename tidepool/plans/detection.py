@@ -313,7 +313,9 @@ def export_coco_results(spark: SparkSession, root: str) -> DataFrame:
         F.array(F.bround("x1", 3), F.bround("y1", 3), F.bround(F.col("x2") - F.col("x1"), 3),
                 F.bround(F.col("y2") - F.col("y1"), 3)).alias("bbox"),
         F.bround("conf", 5).alias("score")).persist()
-    write_json(out.drop("det_id"), output_path(spark, "export_coco_results"), partition_by=["model"])
+    # one results file per model: rows of a model go to one writer task
+    write_json(out.drop("det_id").repartition("model"), output_path(spark, "export_coco_results"),
+               partition_by=["model"])
     return out.drop("model")
 
 
