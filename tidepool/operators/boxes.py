@@ -99,8 +99,11 @@ def greedy_suppress(dets: DataFrame, group: Sequence[str], iou_threshold: float,
     # state: 0 undecided, 1 kept, 2 suppressed
     state = cut_lineage(boxes.select(F.col(id_col).alias("id"), F.lit(0).alias("state")))
     rounds = 0
+    previous = None
     while True:
         open_n = state.where(F.col("state") == 0).count()
+        if previous is not None:
+            previous.unpersist()
         if open_n == 0:
             break
         pre_state = state.select(F.col("id").alias("pre"), F.col("state").alias("pre_state"))
@@ -114,5 +117,6 @@ def greedy_suppress(dets: DataFrame, group: Sequence[str], iou_threshold: float,
              .when(F.coalesce(F.col("any_open"), F.lit(0)) == 0, F.lit(1))
              .otherwise(F.lit(0)).alias("state"))
         rounds += 1
+        previous = state
         state = cut_lineage(nxt) if rounds % checkpoint_every == 0 else nxt.persist()
     return state.where(F.col("state") == 1).select(F.col("id").alias(id_col))
