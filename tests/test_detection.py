@@ -133,3 +133,50 @@ def test_precision_recall_at_conf_matches_numpy(spark):
         precision = tp / np.arange(1, len(mine) + 1)
         assert got[c]["r"] == pytest.approx(np.interp(-0.1, -conf, recall))
         assert got[c]["p"] == pytest.approx(np.interp(-0.1, -conf, precision))
+
+
+def _kept_by_loop(rows, agnostic):
+    groups = {}
+    for r in rows:
+        key = (r["model"], r["image_id"]) if agnostic else (r["model"], r["image_id"], r["cls"])
+        groups.setdefault(key, []).append(r)
+    kept = []
+    for g in groups.values():
+        kept += _greedy(g, 0.6)
+    per_image = {}
+    for r in kept:
+        per_image.setdefault((r["model"], r["image_id"]), []).append(r)
+    out = []
+    for g in per_image.values():
+        out += sorted(g, key=lambda r: (-r["conf"], r["det_id"]))[:300]
+    return out
+
+
+def test_agnostic_suppression_equals_loop(spark, sf01):
+    rows = [r.asDict() for r in spark.read.parquet(sf01 + "/detections.parquet").where("conf > 0.001").collect()]
+    got = {r["det_id"] for r in detection.class_agnostic_suppression(spark, sf01).collect()}
+    assert got == {r["det_id"] for r in _kept_by_loop(rows, True)}
+
+
+def test_merge_overlaps_equals_loop(spark, sf01):
+    rows = [r.asDict() for r in spark.read.parquet(sf01 + "/detections.parquet").where("conf > 0.001").collect()]
+    kept = _kept_by_loop(rows, False)
+    n_cand = {}
+    for r in rows:
+        n_cand[(r["model"], r["image_id"])] = n_cand.get((r["model"], r["image_id"]), 0) + 1
+    want = {}
+    for k in kept:
+        if not 2 <= n_cand[(k["model"], k["image_id"])] < 3000:
+            want[k["det_id"]] = (k["x1"], k["y1"], k["x2"], k["y2"])
+            continue
+        box = (k["x1"], k["y1"], k["x2"], k["y2"])
+        group = [r for r in rows if r["model"] == k["model"] and r["image_id"] == k["image_id"] and r["cls"] == k["cls"]
+                 and _iou(box, (r["x1"], r["y1"], r["x2"], r["y2"])) > 0.6]
+        if len(group) <= 1:
+            continue
+        w = sum(r["conf"] for r in group)
+        want[k["det_id"]] = tuple(sum(r[c] * r["conf"] for r in group) / w for c in ("x1", "y1", "x2", "y2"))
+    got = {r["det_id"]: (r["x1"], r["y1"], r["x2"], r["y2"]) for r in detection.merge_overlaps(spark, sf01).collect()}
+    assert got.keys() == want.keys()
+    for k in got:
+        assert got[k] == pytest.approx(want[k])
