@@ -180,3 +180,39 @@ def test_merge_overlaps_equals_loop(spark, sf01):
     assert got.keys() == want.keys()
     for k in got:
         assert got[k] == pytest.approx(want[k])
+
+
+def test_match_detections_equals_loop(spark, sf01):
+    from tidepool.functions.labels import truth_boxes_px
+    imgs = spark.read.parquet(sf01 + "/images.parquet")
+    valid_ids = {r["image_id"] for r in imgs.where("split = 'valid'").collect()}
+    truth = [r.asDict() for r in truth_boxes_px(imgs.where("split = 'valid'")).collect()]
+    rows = [r.asDict() for r in spark.read.parquet(sf01 + "/detections.parquet").where("conf > 0.001").collect()
+            if r["image_id"] in valid_ids]
+    kept = _kept_by_loop(rows, False)
+    best = {}
+    for d in kept:
+        cands = [(_iou((d["x1"], d["y1"], d["x2"], d["y2"]), (t["x1"], t["y1"], t["x2"], t["y2"])), -t["line_no"], t)
+                 for t in truth if t["image_id"] == d["image_id"] and t["cls"] == d["cls"]]
+        cands = [c for c in cands if c[0] > 0]
+        if cands:
+            iou, _, t = max(cands, key=lambda c: (c[0], c[1]))
+            if iou > 0.5:
+                best[d["det_id"]] = (t["line_no"], iou)
+    winners = {}
+    for d in sorted(kept, key=lambda d: (-d["conf"], d["det_id"])):
+        if d["det_id"] in best:
+            key = (d["image_id"], d["cls"], best[d["det_id"]][0])
+            if key not in winners:
+                winners[key] = d["det_id"]
+    won = {v: best[v] for v in winners.values()}
+    got = {r["det_id"]: r for r in detection.match_detections(spark, sf01).collect()}
+    assert got.keys() == {d["det_id"] for d in kept}
+    thresholds = detection.IOU_THRESHOLDS
+    for det_id, r in got.items():
+        if det_id in won:
+            line_no, iou = won[det_id]
+            assert r["line_no"] == line_no and r["iou"] == pytest.approx(iou)
+            assert r["correct"] == [iou > t for t in thresholds]
+        else:
+            assert r["line_no"] is None and not any(r["correct"])
