@@ -216,3 +216,25 @@ def test_match_detections_equals_loop(spark, sf01):
             assert r["correct"] == [iou > t for t in thresholds]
         else:
             assert r["line_no"] is None and not any(r["correct"])
+
+
+def test_detection_ap_and_summary_match_numpy(spark, sf01):
+    matched = [r.asDict() for r in detection.matched_detections(spark, sf01).collect()]
+    truth = detection.valid_truth(spark, sf01).collect()
+    n_gt = {}
+    for t in truth:
+        n_gt[t["cls"]] = n_gt.get(t["cls"], 0) + 1
+    ap = {(r["model"], r["cls"], r["iou_threshold"]): r["ap"] for r in detection.detection_ap(spark, sf01).collect()}
+    models = {m["model"] for m in matched}
+    for m in models:
+        for c, n in n_gt.items():
+            dets = [d for d in matched if d["model"] == m and d["cls"] == c]
+            for k, thr in enumerate(detection.IOU_THRESHOLDS):
+                want = _ap_numpy([d["correct"][k] for d in dets], [d["conf"] for d in dets], n) if dets else 0.0
+                assert ap[(m, c, thr)] == pytest.approx(want, abs=1e-9)
+    summary = {r["model"]: r for r in detection.detection_summary(spark, sf01).collect()}
+    for m in models:
+        per_cls = [np.mean([ap[(m, c, t)] for t in detection.IOU_THRESHOLDS]) for c in n_gt]
+        assert summary[m]["map"] == pytest.approx(float(np.mean(per_cls)))
+        assert summary[m]["map50"] == pytest.approx(float(np.mean([ap[(m, c, 0.5)] for c in n_gt])))
+        assert summary[m]["targets"] == len(truth)
