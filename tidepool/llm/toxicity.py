@@ -30,12 +30,14 @@ from tidepool.sources.tables import read_table
 #: The training sample: at most about this many labelled texts, chosen by a hash of their ids.
 TRAINING_TEXTS = 12_000
 #: Words of the sample that the machine is trained on, those in most texts first, and its landmarks.
-TRAINING_WORDS, LANDMARKS = 30_000, 240
+TRAINING_WORDS, LANDMARKS = 40_000, 500
 #: A sequence of three characters may span this many; every character that it spans costs a factor of DECAY.
-SPAN, DECAY = 5, 0.6
-#: Characters fall into this many classes; 0 marks a word's beginning and 1 its end.
+SPAN, DECAY = 4, 0.5
+#: Characters fall into this many classes: 0 marks a word's beginning and 1 its end, a to z have
+#: one each, and all others share the rest.
 CLASSES = 64
 LONGEST = 30
+PENALTY = 0.1
 REMEMBERED = 1_000_000
 
 _NOT_LETTERS = re.compile(r"[\W\d_]+")
@@ -67,7 +69,7 @@ def _by_length(words: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray, np.nd
         rows = np.flatnonzero(sizes == n)
         codes = np.frombuffer("".join([letters[r] for r in rows]).encode("utf-32-le", "replace"), "<u4").reshape(len(rows), n)
         marked = np.zeros((len(rows), n + 2), np.int64)
-        marked[:, 1:-1] = codes % (CLASSES - 2) + 2
+        marked[:, 1:-1] = np.where((codes >= 97) & (codes <= 122), codes - 95, codes % (CLASSES - 28) + 28)
         marked[:, -1] = 1
         places, weights = _triples(n + 2)
         for part in np.array_split(np.arange(len(rows)), 1 + len(rows) // 20_000):
@@ -77,28 +79,37 @@ def _by_length(words: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray, np.nd
 
 def kernel_rows(words: list[str], landmarks: list[str]) -> np.ndarray:
     """Kernel values of ``words`` (rows) with ``landmarks`` (columns)."""
-    tables = np.zeros((CLASSES ** 3, len(landmarks)), np.float32)
-    for rows, codes, weights in _by_length(landmarks):
-        for row, code in zip(rows, codes):
-            np.add.at(tables[:, row], code, weights)
+    known = list(_by_length(landmarks))
+    codes = np.unique(np.concatenate([c.ravel() for _, c, _ in known]))
+    place = np.full(CLASSES ** 3, len(codes))  # the last row is that of sequences in no landmark
+    place[codes] = np.arange(len(codes))
+    table = np.zeros((len(codes) + 1, len(landmarks)), np.float32)
+    for rows, found, weights in known:
+        for row, code in zip(rows, found):
+            np.add.at(table[:, row], place[code], weights)
     out = np.zeros((len(words), len(landmarks)), np.float32)
-    for rows, codes, weights in _by_length(words):
+    for rows, found, weights in _by_length(words):
         for part in np.array_split(np.arange(len(rows)), 1 + len(rows) // 200):
-            out[rows[part]] = np.einsum("wtl,t->wl", tables[codes[part]], weights)
+            out[rows[part]] = np.einsum("wtl,t->wl", table[place[found[part]]], weights)
     return out
 
 
-def _squared_hinge(x: np.ndarray, y: np.ndarray, weight: np.ndarray, penalty: float, steps: int = 30) -> np.ndarray:
-    """Weights of a linear support vector machine (the last one is the offset), by Newton steps."""
-    x = np.hstack([x, np.ones((len(x), 1))])
+def _squared_hinge(x: np.ndarray, toxic: np.ndarray, clean: np.ndarray, penalty: float, steps: int = 30) -> np.ndarray:
+    """Weights of a linear support vector machine (the last one is the offset), by Newton steps.
+
+    Row i of ``x`` stands for ``toxic[i]`` examples that should score 1 and ``clean[i]`` that should score -1.
+    """
+    x = np.hstack([x, np.ones((len(x), 1), x.dtype)])
     w = np.zeros(x.shape[1])
     ridge = penalty * np.eye(len(w))
     ridge[-1, -1] = 1e-6
     for _ in range(steps):
-        inside = y * (x @ w) < 1
-        xi, wi = x[inside], weight[inside]
-        new = np.linalg.solve((xi * wi[:, None]).T @ xi + ridge, xi.T @ (wi * y[inside]))
-        if np.abs(new - w).max() < 1e-6:
+        score = x @ w.astype(x.dtype)
+        low, high = toxic * (score < 1), clean * (score > -1)
+        used = low + high > 0
+        part = x[used] * np.sqrt(low + high)[used, None].astype(x.dtype)
+        new = np.linalg.solve((part.T @ part).astype(float) + ridge, x.T @ (low - high).astype(x.dtype))
+        if np.abs(new - w).max() < 1e-4:
             return new
         w = new
     return w
@@ -127,8 +138,7 @@ def train_words(words: list[str], toxic: np.ndarray, clean: np.ndarray) -> WordS
     values, vectors = np.linalg.eigh(kernel_rows(landmarks, landmarks).astype(float))
     used = values > 1e-4 * values[-1]
     root = vectors[:, used] / np.sqrt(values[used])
-    x = kernel_rows(words, landmarks) @ root
-    w = _squared_hinge(np.vstack([x, x]), np.repeat([1.0, -1.0], len(words)), np.concatenate([toxic, clean]).astype(float), 1.0)
+    w = _squared_hinge(kernel_rows(words, landmarks) @ root.astype(np.float32), toxic, clean, PENALTY)
     table = np.zeros(CLASSES ** 3, np.float32)
     for rows, codes, weights in _by_length(landmarks):
         for row, code in zip(rows, codes):
