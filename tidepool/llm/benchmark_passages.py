@@ -10,15 +10,12 @@ lower-cased.  An item with fewer words than a window is one window of its own.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import ahocorasick
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidepool.session import ship_package
+from tidepool.llm.text_columns import with_text_columns
 from tidepool.sources.tables import read_table
 
 WINDOW_WORDS = 10
@@ -91,39 +88,34 @@ def scan(text: str | None, automaton: ahocorasick.Automaton) -> tuple[int, int,
     return n_words, int(hit.sum()), sorted({i for _, (_, ids) in found for i in ids}), passages
 
 
-def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
+def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame, size: int = WINDOW_WORDS,
+                            keep: list[str] | None = None) -> DataFrame:
     """``documents`` with four more columns that tell what they share with ``benchmark`` (item_id, text).
 
     ``n_words``; ``n_hit``, the words inside any benchmark window; ``items``, the ids
     found, in text order of the ids; ``passages``, where they are in the text (code
     points, end exclusive, touching windows joined).  A null or empty text has no
     words and no hits, a benchmark without words finds nothing, and repeated documents
-    or items count like any other.  The four columns replace others of the same names.
+    or items count like any other.  The four columns replace others of the same names;
+    ``keep`` names the other columns to return.
     """
-    spark = documents.sparkSession
-    ship_package(spark)
     chars = benchmark.agg(F.sum(F.length("text"))).first()[0] or 0
     if chars > MAX_BENCHMARK_CHARS:
         raise ValueError(f"the benchmark has {chars} characters; search for parts of up to {MAX_BENCHMARK_CHARS} in turn")
     items = [(r[0], r[1]) for r in benchmark.select(F.col("item_id").cast("string"), "text").collect() if r[0] is not None]
-    kept = documents.drop("n_words", "n_hit", "items", "passages")
 
-    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def prepare():
         automaton = build_automaton(items, size)
-        for batch in batches:
-            found = [scan(text, automaton) for text in batch["text"]]
-            yield batch.assign(n_words=[f[0] for f in found], n_hit=[f[1] for f in found],
-                               items=[f[2] for f in found],
-                               passages=[[{"start": a, "end": b} for a, b in f[3]] for f in found])
+        return lambda texts: [(n, hit, ids, [{"start": a, "end": b} for a, b in passages])
+                              for n, hit, ids, passages in (scan(text, automaton) for text in texts)]
 
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema)
-    return kept.mapInPandas(search, f"{fields}, {_FOUND}")
+    return with_text_columns(documents, _FOUND, prepare, keep)
 
 
 def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How much of each document occurs in the benchmark: words, words hit, items and a digest of their ids."""
     documents = read_table(spark, sf_dir, "documents").select("doc_id", "text")
-    found = find_benchmark_passages(documents, read_table(spark, sf_dir, "benchmark"))
+    found = find_benchmark_passages(documents, read_table(spark, sf_dir, "benchmark"), keep=["doc_id"])
     return found.select(
         "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"),

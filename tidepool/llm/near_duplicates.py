@@ -1,6 +1,6 @@
 """Find near-duplicate texts with HyperMinHash sketches.
 
-A text is the set of its shingles (three consecutive words).  Its sketch keeps, for each
+A text is the set of its shingles (a few consecutive words).  Its sketch keeps, for each
 of many hash functions, the smallest hash of the set, compressed to the number of its
 leading zeros and ten more bits.  Texts whose sketches agree in one of the bands are
 candidates for each other.
@@ -23,25 +23,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.llm.components import connected_components
+from tidepool.llm.text_columns import with_text_columns
 from tidepool.llm.word_windows import WordHashes, mixed
-from tidepool.session import cut_lineage, ship_package
+from tidepool.session import cut_lineage
 from tidepool.sources.tables import read_table
 
-SHINGLE_WORDS = 3
+SHINGLE_WORDS = 5
 #: Texts are linked when 100 * shared shingles >= PERCENT * all shingles.
-PERCENT = 85
-#: A pair at the limit agrees in one of BANDS bands of ROWS registers, but for 3 in 100,000 cases.
-BANDS, ROWS = 40, 9
+PERCENT = 80
+#: Registers of a sketch, and how often a pair at the limit may agree in no band.
+REGISTERS, MISSED = 360, 3e-5
 MANTISSA_BITS = 10
 #: Sketches further below the limit than this (six standard deviations) are not compared in full.
 MARGIN = 0.12
 #: Shingles of the texts in a block.
 BLOCK_SHINGLES = 2_000_000
 
-_FACTORS = (np.random.Generator(np.random.PCG64(7)).integers(0, 1 << 31, BANDS * ROWS, dtype=np.uint32) << np.uint32(1)) | np.uint32(1)
+_FACTORS = (np.random.Generator(np.random.PCG64(7)).integers(0, 1 << 31, REGISTERS, dtype=np.uint32) << np.uint32(1)) | np.uint32(1)
 
 
-def shingles(text: str | None, size: int = SHINGLE_WORDS) -> np.ndarray:
+def shingles(text: str | None, size: int) -> np.ndarray:
     """Sorted hashes of the distinct shingles; a text with fewer words is one shingle, one without words has none."""
     words = (text or "").encode("utf-8", "replace").lower().split()
     return np.unique(WordHashes(words).windows(min(size, len(words)))) if words else np.zeros(0, np.uint64)
@@ -57,12 +58,18 @@ def sketch(hashes: np.ndarray) -> np.ndarray:
     return ((33 - bits) << MANTISSA_BITS | ((2 * fraction - 1) * (1 << MANTISSA_BITS)).astype(np.int64)).astype(np.uint16)
 
 
-_PLACES = np.random.Generator(np.random.PCG64(11)).integers(1, 1 << 63, BANDS * ROWS, dtype=np.uint64) | np.uint64(1)
+_PLACES = np.random.Generator(np.random.PCG64(11)).integers(1, 1 << 63, REGISTERS, dtype=np.uint64) | np.uint64(1)
 
 
-def band_keys(registers: np.ndarray) -> np.ndarray:
+def rows_of_band(percent: int) -> int:
+    """The most registers in a band with which bands find all but :data:`MISSED` of the pairs at the limit."""
+    return max(r for r in range(1, 20) if r == 1 or (1 - (percent / 100) ** r) ** (REGISTERS // r) <= MISSED)
+
+
+def band_keys(registers: np.ndarray, rows: int) -> np.ndarray:
     """One key for each band of a sketch."""
-    sums = ((registers.astype(np.uint64) + np.uint64(1)) * _PLACES).reshape(BANDS, ROWS).sum(axis=1)
+    used = REGISTERS // rows * rows
+    sums = ((registers[:used].astype(np.uint64) + np.uint64(1)) * _PLACES[:used]).reshape(-1, rows).sum(axis=1)
     return mixed(sums).view(np.int64)
 
 
@@ -72,7 +79,7 @@ def _estimate(registers: np.ndarray, others: np.ndarray) -> np.ndarray:
     return ((others == registers).mean(axis=1) - chance) / (1 - chance)
 
 
-def links_among(ids: list[int], sets: list[np.ndarray], percent: int = PERCENT) -> list[tuple[int, int]]:
+def links_among(ids: list[int], sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     """Links that join all texts which any links among ``sets`` join."""
     order = np.argsort([len(s) for s in sets], kind="stable")
     ids, sets = [ids[i] for i in order], [sets[i] for i in order]
@@ -96,22 +103,20 @@ def links_among(ids: list[int], sets: list[np.ndarray], percent: int = PERCENT)
     return links
 
 
-def _sketched(documents: DataFrame) -> DataFrame:
+def _sketched(documents: DataFrame, size: int, percent: int) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``set_a`` and ``set_b`` (equal for equal sets) and ``bands``."""
-    def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            sets = [shingles(t) for t in batch["text"]]
-            yield pd.DataFrame({
-                "doc_id": batch["doc_id"], "n_shingles": [len(s) for s in sets],
-                "set_a": [s.sum(dtype=np.uint64).astype(np.int64) for s in sets],
-                "set_b": [mixed(s ^ np.uint64(99)).sum(dtype=np.uint64).astype(np.int64) for s in sets],
-                "bands": [band_keys(sketch(s)) if len(s) else [] for s in sets]})
+    rows = rows_of_band(percent)
+
+    def describe(text: str | None) -> tuple:
+        s = shingles(text, size)
+        return (len(s), s.sum(dtype=np.uint64).astype(np.int64), mixed(s ^ np.uint64(99)).sum(dtype=np.uint64).astype(np.int64),
+                band_keys(sketch(s), rows) if len(s) else [])
 
-    return documents.select("doc_id", "text").mapInPandas(
-        describe, "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>")
+    return with_text_columns(documents, "n_shingles long, set_a long, set_b long, bands array<long>",
+                             lambda: lambda texts: map(describe, texts), keep=["doc_id"])
 
 
-def _confirmed_links(documents: DataFrame, members: DataFrame) -> DataFrame:
+def _confirmed_links(documents: DataFrame, members: DataFrame, size: int, percent: int) -> DataFrame:
     """Links (``a``, ``b``) among the ``members`` (doc_id, cluster, n_shingles) of each cluster."""
     n_blocks = members.groupBy("cluster").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"))
     block = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
@@ -128,17 +133,17 @@ def _confirmed_links(documents: DataFrame, members: DataFrame) -> DataFrame:
             found = []
             for doc_id, text, *key in zip(batch["doc_id"], batch["text"], batch["cluster"], batch["meeting"]):
                 if key != at:
-                    found += links_among(ids, sets)
+                    found += links_among(ids, sets, percent)
                     at, ids, sets = key, [], []
                 ids.append(doc_id)
-                sets.append(shingles(text))
+                sets.append(shingles(text, size))
             yield pd.DataFrame(found, columns=["a", "b"], dtype="int64")
-        yield pd.DataFrame(links_among(ids, sets), columns=["a", "b"], dtype="int64")
+        yield pd.DataFrame(links_among(ids, sets, percent), columns=["a", "b"], dtype="int64")
 
     return meetings.mapInPandas(confirm, "a long, b long")
 
 
-def near_duplicate_groups(documents: DataFrame) -> DataFrame:
+def near_duplicate_groups(documents: DataFrame, size: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
     """The group of each document (doc_id, text): ``component_id``, its smallest doc_id, and ``n_shingles``.
 
     Texts that are linked directly or through others share a group.  A null or empty text,
@@ -146,9 +151,8 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     document, with the text of the largest set; rows without a doc_id are groups of their own,
     without a component_id.
     """
-    ship_package(documents.sparkSession)
     known = documents.where(F.col("doc_id").isNotNull())
-    sketches = cut_lineage(_sketched(known))
+    sketches = cut_lineage(_sketched(known, size, percent))
     firsts = sketches.where("n_shingles > 0").groupBy("set_a", "set_b", "n_shingles").agg(F.min("doc_id").alias("first"))
 
     distinct = sketches.join(firsts.select(F.col("first").alias("doc_id")).distinct(), "doc_id", "left_semi")
@@ -158,7 +162,7 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     clusters = connected_components(candidates)
     members = cut_lineage(clusters.withColumnRenamed("node", "doc_id").withColumnRenamed("component", "cluster")
                           .join(distinct.groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles")), "doc_id"))
-    groups = connected_components(_confirmed_links(known, members))
+    groups = connected_components(_confirmed_links(known, members, size, percent))
 
     grouped = firsts.join(groups.withColumnRenamed("node", "first"), "first", "left") \
         .select("set_a", "set_b", "n_shingles", F.coalesce("component", "first").alias("component_id"))
@@ -167,6 +171,6 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
 
 
 def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The near-duplicate group of each document, and whether it is the one to keep."""
-    groups = near_duplicate_groups(read_table(spark, sf_dir, "documents").select("doc_id", "text"))
+    """The near-duplicate group of each document, by three-word shingles of which 85 % are shared, and whether it is kept."""
+    groups = near_duplicate_groups(read_table(spark, sf_dir, "documents"), size=3, percent=85)
     return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))

@@ -16,16 +16,15 @@ from __future__ import annotations
 import hashlib
 import os
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from itertools import chain
 
 import ahocorasick
-import pandas as pd
 import sentencepiece
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 
-from tidepool.session import ship_package
+from tidepool.llm.text_columns import with_text_columns
 from tidepool.sources.tables import read_table
 
 MODEL_FILE = "piece_bpe_32k.model"
@@ -138,36 +137,30 @@ def _encoder(name: str) -> PieceEncoder:
 
 
 def with_pieces(documents: DataFrame, model_path: str, columns: str,
-                describe: Callable[[PieceEncoder, list[int]], tuple]) -> DataFrame:
-    """``documents`` with ``columns`` (a schema) that ``describe`` derives from each text's ids.
+                describe: Callable[[PieceEncoder, str | None], tuple], keep: list[str] | None = None) -> DataFrame:
+    """``documents`` with ``columns`` (a schema) that ``describe`` derives from an encoder and each text.
 
     Documents stay where they are; a null or empty text has no ids.  New columns
-    replace others of the same names.
+    replace others of the same names; ``keep`` names the other columns to return.
     """
-    spark = documents.sparkSession
-    ship_package(spark)
-    spark.sparkContext.addFile(model_path)
+    documents.sparkSession.sparkContext.addFile(model_path)
     model = os.path.basename(model_path)
-    names = [c.split()[0] for c in columns.split(", ")]
-    kept = documents.drop(*names)
 
-    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def prepare():
         encoder = _encoder(model)
-        for batch in batches:
-            rows = [describe(encoder, encoder.encode(text)) for text in batch["text"]]
-            yield batch.assign(**{name: [r[i] for r in rows] for i, name in enumerate(names)})
+        return lambda texts: [describe(encoder, text) for text in texts]
 
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema)
-    return kept.mapInPandas(encode, f"{fields}, {columns}")
+    return with_text_columns(documents, columns, prepare, keep)
 
 
 def encode_documents(documents: DataFrame, model_path: str) -> DataFrame:
     """``documents`` with ``piece_ids`` (array<int>) and ``decoded``, the text that those ids give back."""
     return with_pieces(documents, model_path, "piece_ids array<int>, decoded string",
-                       lambda encoder, ids: (ids, encoder.decode(ids)))
+                       lambda encoder, text: (ids := encoder.encode(text), encoder.decode(ids)))
 
 
-def _digests(encoder: PieceEncoder, ids: list[int]) -> tuple[int, str, str]:
+def _digests(encoder: PieceEncoder, text: str | None) -> tuple[int, str, str]:
+    ids = encoder.encode(text)
     return (len(ids), hashlib.sha256(",".join(map(str, ids)).encode()).hexdigest(),
             hashlib.sha256(encoder.decode(ids).encode()).hexdigest())
 
@@ -177,4 +170,4 @@ def piece_digests(spark: SparkSession, sf_dir: str, model_path: str | None = Non
     documents = read_table(spark, sf_dir, "documents").select("doc_id", "text")
     model_path = model_path or os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE)
     return with_pieces(documents, model_path, "n_tokens long, ids_sha256 string, decoded_sha256 string",
-                       _digests).drop("text")
+                       _digests, keep=["doc_id"])

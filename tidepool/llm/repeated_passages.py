@@ -22,8 +22,9 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidepool.llm.text_columns import with_text_columns
 from tidepool.llm.word_windows import WordHashes
-from tidepool.session import cut_lineage, ship_package
+from tidepool.session import cut_lineage
 from tidepool.sources.tables import read_table
 
 WINDOW_WORDS = 50
@@ -31,7 +32,7 @@ PHRASE_WORDS = 10
 #: Phrases in one automaton, which takes about 4 kB for each.
 SHARD_PHRASES = 20_000
 
-_SUMMARY = "doc_id long, n_words long, all_sha256 string, phrases array<long>, places array<int>"
+_SUMMARY = "n_words long, all_sha256 string, phrases array<long>, places array<int>"
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -53,16 +54,12 @@ def phrase_places(hashes: WordHashes) -> tuple[np.ndarray, np.ndarray]:
     return phrases, views.argmin(axis=1) + np.arange(len(views))
 
 
-def _summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        rows = []
-        for text in batch["text"]:
-            words = words_of(text)
-            phrases, named = phrase_places(WordHashes(words))
-            places = np.unique(named)
-            rows.append((len(words), _digest(words), phrases[places].view(np.int64), places.astype(np.int32)))
-        yield pd.DataFrame({"doc_id": batch["doc_id"], **{c: [r[i] for r in rows] for i, c in enumerate(
-            ("n_words", "all_sha256", "phrases", "places"))}})
+def _summary(text: str | None) -> tuple[int, str, list[int], list[int]]:
+    """Number and digest of the words, and hashes and places of the phrases that the windows name."""
+    words = words_of(text)
+    phrases, named = phrase_places(WordHashes(words))
+    places = np.unique(named)
+    return len(words), _digest(words), phrases[places].view(np.int64), places.astype(np.int32)
 
 
 def locate(texts: list[list[bytes]], places: list[np.ndarray]) -> list[np.ndarray]:
@@ -136,8 +133,7 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
     words than a window, empty and null ones stay whole.  Rows that repeat a doc_id do not
     take words from each other, and rows without one neither lose words nor take any.
     """
-    ship_package(documents.sparkSession)
-    summary = cut_lineage(documents.select("doc_id", "text").mapInPandas(_summarise, _SUMMARY))
+    summary = cut_lineage(with_text_columns(documents, _SUMMARY, lambda: lambda texts: map(_summary, texts), keep=["doc_id"]))
     long_enough = summary.where((F.col("n_words") >= WINDOW_WORDS) & F.col("doc_id").isNotNull())
 
     # A whole copy of an earlier document loses all its words and names no window that the earlier one lacks.

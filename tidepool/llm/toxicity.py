@@ -24,6 +24,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidepool.llm.text_columns import with_text_columns
 from tidepool.session import ship_package
 from tidepool.sources.tables import read_table
 
@@ -190,6 +191,7 @@ def train(labelled: DataFrame) -> ToxicityModel:
     Rows without a label or text teach nothing.  Without labels of both kinds every
     text scores alike: the share of toxic labels, or 0 where there are none.
     """
+    ship_package(labelled.sparkSession)
     usable = labelled.where(F.col("toxic").isNotNull() & F.col("text").isNotNull())
     n = usable.count()
     sample = usable.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < 1_000_000 * TRAINING_TEXTS / max(n, 1)) \
@@ -216,18 +218,18 @@ def train(labelled: DataFrame) -> ToxicityModel:
     return ToxicityModel(scorer, _logistic(seen.iloc[:, 1:].to_numpy(), seen["toxic"].to_numpy()))
 
 
-def score_texts(documents: DataFrame, model: ToxicityModel) -> DataFrame:
-    """``documents`` with ``toxicity``, the score of the whole ``text`` (0 to 1); null and empty texts get one too."""
+def score_texts(documents: DataFrame, model: ToxicityModel, keep: list[str] | None = None) -> DataFrame:
+    """``documents`` with ``toxicity``, the score of the whole ``text`` (0 to 1); null and empty texts get one too.
+
+    A column of that name is replaced; ``keep`` names the other columns to return.
+    """
     shared = documents.sparkSession.sparkContext.broadcast(model)
-    kept = documents.drop("toxicity")
 
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def prepare():
         known: dict[str, float] = {}
-        for batch in batches:
-            yield batch.assign(toxicity=shared.value.score(batch["text"].tolist(), known))
+        return lambda texts: [(float(s),) for s in shared.value.score(texts, known)]
 
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema)
-    return kept.mapInPandas(score, f"{fields}, toxicity double")
+    return with_text_columns(documents, "toxicity double", prepare, keep)
 
 
 def held_out(doc_id: F.Column | str) -> F.Column:
@@ -235,16 +237,15 @@ def held_out(doc_id: F.Column | str) -> F.Column:
     return F.crc32(F.col(doc_id).cast("string").cast("binary")) % 5 == 0
 
 
-def trained_on_labels(spark: SparkSession, sf_dir: str) -> ToxicityModel:
-    """A model trained on the labelled documents that are not held out."""
-    ship_package(spark)
-    labels = read_table(spark, sf_dir, "labels").where(~held_out("doc_id")).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    return train(read_table(spark, sf_dir, "documents").select("doc_id", "text").join(labels, "doc_id"))
+def labelled_texts(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """``doc_id``, ``text`` and ``toxic`` of the labelled documents that are not held out; the worst of several labels holds."""
+    worst = labels.where(~held_out("doc_id")).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    return documents.select("doc_id", "text").join(worst, "doc_id")
 
 
 def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Toxicity of each document, by a model that has not seen the held-out ones."""
-    model = trained_on_labels(spark, sf_dir)
-    scored = score_texts(read_table(spark, sf_dir, "documents").select("doc_id", "text"), model)
+    documents = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    scored = score_texts(documents, train(labelled_texts(documents, read_table(spark, sf_dir, "labels"))), keep=["doc_id"])
     return scored.select("doc_id", F.coalesce(held_out("doc_id"), F.lit(False)).alias("held_out"),
                          F.col("toxicity").alias("score"), (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))
