@@ -43,31 +43,47 @@ class WordTokenizer:
     non-blank the way a word does, so texts are cut there; the library encodes the words.
     """
 
-    _spaced = re.compile(r"\s (?!\S)").search
+    _unusual = re.compile(r"\s\s|\0|\s$").search
     _cut = re.compile(r"(?<=\S)(?= )|(?= \S)").split
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        self._known: dict[str, bytes] = {}
+        self._known: dict[str, bytes] = {"": b""}
+        #: Bytes that each id stands for; the vocabulary writes every byte as one character.
+        self._sizes = np.zeros(self.tokenizer.get_vocab_size(), np.int64)
+        for token, i in self.tokenizer.get_vocab().items():
+            self._sizes[i] = len(token)
 
     def encode(self, text: str | None) -> bytes:
         """Ids of ``text`` as little-endian unsigned 32-bit integers."""
         if not text:
             return b""
-        if self._spaced(text):
-            words = [w for w in self._cut(text) if w]
-        else:
-            words = text.replace(" ", "\0 ").split("\0") if "\0" not in text else [w for w in self._cut(text) if w]
-        known = self._known
-        missing = [w for w in dict.fromkeys(words) if w not in known]
-        if missing:
-            if len(known) + len(missing) > REMEMBERED:
-                known.clear()
-                missing = list(dict.fromkeys(words))
-            for word, found in zip(missing, self.tokenizer.encode_batch_fast(missing, add_special_tokens=False)):
-                known[word] = np.array(found.ids, "<u4").tobytes()
-        return b"".join([known[w] for w in words])
+        if self._unusual(text):
+            words = self._cut(text)
+        else:  # a line end between two words is a word of its own
+            words = text.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0")
+        found = list(map(self._known.get, words))
+        if None in found:
+            if len(self._known) > REMEMBERED:
+                self._known = {"": b""}
+                found = [None] * len(words)
+            self._learn(list({w for w, ids in zip(words, found) if ids is None and w}))
+            found = map(self._known.get, words)
+        return b"".join(found)
+
+    def _learn(self, words: list[str]) -> None:
+        """Encode ``words``: in one text those that follow a blank, and the ids' lengths tell where each one ends."""
+        inner = [w for w in words if w[0] == " " and not w[-1].isspace()]
+        ids = np.array(self.tokenizer.encode("".join(inner), add_special_tokens=False).ids, "<u4")
+        ends = np.searchsorted(np.cumsum(self._sizes[ids]), np.cumsum([len(w.encode()) for w in inner])) + 1 if inner else []
+        packed, start = ids.tobytes(), 0
+        for word, end in zip(inner, (4 * np.asarray(ends)).tolist()):
+            self._known[word] = packed[start:end]
+            start = end
+        others = [w for w in words if w[0] != " " or w[-1].isspace()]
+        for word, found in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False)):
+            self._known[word] = np.array(found.ids, "<u4").tobytes()
 
 
 _TOKENIZERS: dict[str, WordTokenizer] = {}
