@@ -177,11 +177,10 @@ class ToxicityModel:
 def _logistic(x: np.ndarray, y: np.ndarray, penalty: float = 0.05, steps: int = 40) -> np.ndarray:
     x = np.hstack([x, np.ones((len(x), 1))])
     w = np.zeros(x.shape[1])
-    balance = np.where(y > 0, 0.5 / max(y.mean(), 1e-6), 0.5 / max(1 - y.mean(), 1e-6))
     for _ in range(steps):
         p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        h = (x * (balance * p * (1 - p))[:, None]).T @ x + penalty * np.eye(len(w))
-        w = w + np.linalg.solve(h, x.T @ (balance * (y - p)) - penalty * w)
+        h = (x * (p * (1 - p))[:, None]).T @ x + penalty * np.eye(len(w))
+        w = w + np.linalg.solve(h, x.T @ (y - p) - penalty * w)
     return w
 
 
