@@ -84,20 +84,28 @@ def test_overlap_pairs_equal_brute_force(spark, sf01):
     assert got == want
 
 
-def _ap_numpy(tp, conf, n_gt):
-    order = np.lexsort((np.arange(len(conf)), -np.asarray(conf)))
-    tpc = np.cumsum(np.asarray(tp, dtype=float)[order])
-    fpc = np.cumsum(1 - np.asarray(tp, dtype=float)[order])
-    recall = tpc / n_gt
-    precision = tpc / (tpc + fpc)
-    mrec = np.concatenate(([0.0], recall, [min(recall[-1] + 0.001, 1.0)]))
-    mpre = np.concatenate(([1.0], precision, [0.0]))
-    mpre = np.flip(np.maximum.accumulate(np.flip(mpre)))
-    x = np.linspace(0, 1, 101)
-    return np.trapezoid(np.interp(x, mrec, mpre), x)
-
-
-def test_average_precision_matches_numpy_formula(spark):
+def _area_under_best_precision(hits, conf, n_truth):
+    """Mean over steps between 101 recalls of the best precision still to come, on straight lines between detections."""
+    ranked = [h for _, _, h in sorted((-c, i, h) for i, (c, h) in enumerate(zip(conf, hits)))]
+    curve, found = [(0.0, 1.0)], 0
+    for n, hit in enumerate(ranked, 1):
+        found += hit
+        curve.append((found / n_truth, found / n))
+    curve.append((min(curve[-1][0] + 0.001, 1.0), 0.0))
+    best = [(r, max(p for _, p in curve[i:])) for i, (r, _) in enumerate(curve)]
+
+    def at(recall):
+        after = next((i for i, (r, _) in enumerate(best) if r > recall), None)
+        if after is None:
+            return best[-1][1]
+        (r0, p0), (r1, p1) = best[after - 1], best[after]
+        return p0 + (p1 - p0) * (recall - r0) / (r1 - r0)
+
+    heights = [at(i / 100) for i in range(101)]
+    return sum((a + b) / 200 for a, b in zip(heights, heights[1:]))
+
+
+def test_average_precision_matches_a_plain_loop(spark):
     import random
     rnd = random.Random(3)
     n = 60
@@ -105,7 +113,7 @@ def test_average_precision_matches_numpy_formula(spark):
     matched = spark.createDataFrame(rows, "det_id long, model string, cls int, conf double, correct array<boolean>")
     truth = spark.createDataFrame([(0, i) for i in range(50)], "cls int, line_no int")
     ap = detection.average_precision_table(matched, truth).where("iou_threshold = 0.5").first()["ap"]
-    want = _ap_numpy([r[4][0] for r in rows], [r[3] for r in rows], 50)
+    want = _area_under_best_precision([r[4][0] for r in rows], [r[3] for r in rows], 50)
     assert ap == pytest.approx(want, abs=1e-9)
 
 
@@ -230,7 +238,7 @@ def test_detection_ap_and_summary_match_numpy(spark, sf01):
         for c, n in n_gt.items():
             dets = [d for d in matched if d["model"] == m and d["cls"] == c]
             for k, thr in enumerate(detection.IOU_THRESHOLDS):
-                want = _ap_numpy([d["correct"][k] for d in dets], [d["conf"] for d in dets], n) if dets else 0.0
+                want = _area_under_best_precision([d["correct"][k] for d in dets], [d["conf"] for d in dets], n) if dets else 0.0
                 assert ap[(m, c, thr)] == pytest.approx(want, abs=1e-9)
     summary = {r["model"]: r for r in detection.detection_summary(spark, sf01).collect()}
     for m in models:
@@ -238,3 +246,11 @@ def test_detection_ap_and_summary_match_numpy(spark, sf01):
         assert summary[m]["map"] == pytest.approx(float(np.mean(per_cls)))
         assert summary[m]["map50"] == pytest.approx(float(np.mean([ap[(m, c, 0.5)] for c in n_gt])))
         assert summary[m]["targets"] == len(truth)
+
+
+def test_exact_and_flat_boxes_have_overlap_measures(spark):
+    from tidepool.operators.boxes import pair_metrics
+    rows = [(1.0, 1.0, 4.0, 5.0) * 2, (1.0, 1.0, 1.0, 1.0) * 2]
+    df = spark.createDataFrame(rows, ", ".join(f"{p}{c} double" for p in ("a_", "b_") for c in ("x1", "y1", "x2", "y2")))
+    exact, flat = df.select(*[v.alias(k) for k, v in pair_metrics().items()]).collect()
+    assert set(exact) == {1.0} and set(flat) == {0.0}

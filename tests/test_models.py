@@ -51,3 +51,10 @@ def test_linear_attributions_add_up(spark, sf01):
     rawd = {r["shell_id"]: r["raw"] for r in raw.collect()}
     for r in sums:
         assert r["score"] == pytest.approx(rawd[r["shell_id"]][labels.index(r["class"])], abs=1e-9)
+
+
+def test_batch_inference_equals_the_model(spark, sf01):
+    from tidepool.plans import serving
+    rows = serving.batch_predict_shell_requests(spark, sf01).collect()
+    assert rows and all(abs(sum(r["class_probs"].values()) - 1) < 1e-9 for r in rows)
+    assert all(r["predicted"] == max(r["class_probs"], key=r["class_probs"].get) for r in rows)

@@ -38,7 +38,7 @@ def label_lines(images: DataFrame, n_classes: int = N_CLASSES, keep: tuple[str,
     whole = v[0] == F.floor(v[0])
     out = parsed.select(
         "image_id", *keep, "line_no", "fields",
-        F.when(whole, v[0].cast("int")).alias("cls"),
+        F.when(whole, v[0].try_cast("int")).alias("cls"),
         v[1].alias("cx"), v[2].alias("cy"), v[3].alias("w"), v[4].alias("h"),
         (F.col("fields") == 5).alias("five"),
         F.size(F.filter(F.col("nums"), lambda x: x.isNull())).alias("_unreadable"),

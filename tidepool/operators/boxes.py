@@ -40,12 +40,14 @@ def pair_metrics(a: str = "a_", b: str = "b_", eps: float = 0.0) -> dict[str, Co
     cw = F.greatest(ax2, bx2) - F.least(ax1, bx1)
     ch = F.greatest(ay2, by2) - F.least(ay1, by1)
     c_area = cw * ch + F.lit(eps)
-    giou = iou - (c_area - union) / c_area
+    # Boxes without any extent or with no shape to compare are at no distance from themselves.
+    none = F.lit(0.0)
+    giou = iou - F.coalesce(F.try_divide(c_area - union, c_area), none)
     c2 = cw * cw + ch * ch + F.lit(eps)
     d2 = ((bx1 + bx2 - ax1 - ax2) ** 2 + (by1 + by2 - ay1 - ay2) ** 2) / 4
-    diou = iou - d2 / c2
-    v = (4 / math.pi ** 2) * F.pow(F.atan(wb / hb) - F.atan(wa / ha), 2)
-    alpha = v / (1 - iou + v + F.lit(eps))
+    diou = iou - F.coalesce(F.try_divide(d2, c2), none)
+    v = (4 / math.pi ** 2) * F.pow(F.atan2(wb, hb) - F.atan2(wa, ha), 2)
+    alpha = F.coalesce(F.try_divide(v, 1 - iou + v + F.lit(eps)), none)
     ciou = diou - alpha * v
     return {"iou": iou, "giou": giou, "diou": diou, "ciou": ciou}
 

@@ -56,7 +56,7 @@ def rank_trials(trials: DataFrame, weights: dict[str, float], params: Sequence[s
     ranked = top.withColumn("rank", F.row_number().over(w))
     lo = ranked.agg(F.min("fitness")).first()[0]
     wt = F.col("fitness") - F.lit(lo)
-    blend = ranked.agg(*[(F.sum(wt * F.col(p)) / F.sum(wt)).alias(p) for p in params], F.sum(wt).alias("_sw"))
+    blend = ranked.agg(*[F.try_divide(F.sum(wt * F.col(p)), F.sum(wt)).alias(p) for p in params], F.sum(wt).alias("_sw"))
     blend = blend.select(F.lit(0).alias("rank"), F.lit(None).cast("double").alias("fitness"),
                          *[F.when(F.col("_sw") > 0, F.col(p)).alias(p) for p in params])
     return ranked.select("rank", "fitness", *[F.col(p).cast("double").alias(p) for p in params]) \

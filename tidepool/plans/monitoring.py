@@ -43,7 +43,7 @@ def typed_text(raw: Column, typ: str) -> Column:
             .otherwise(raw.try_cast("double")))
     num = F.when(F.isnan(num), F.lit(None).cast("double")).otherwise(num)
     if typ == "int":
-        return F.when(num == F.floor(num), num.cast("int"))
+        return F.when(num == F.floor(num), num.try_cast("int"))
     return num
 
 
@@ -162,9 +162,10 @@ def drift_measures(base_counts: DataFrame, live_counts: DataFrame, by: list[str]
     bb = F.coalesce("b", F.lit(0.0))
     ll = F.coalesce("l", F.lit(0.0))
     rows = both.select(*by, "feature", "bin", F.col("_ln").alias("live_n"), bb.alias("b"), ll.alias("l"))
-    psi_term = (F.col("l") - F.col("b")) * F.log(F.greatest(F.col("l"), F.lit(floor)) / F.greatest(F.col("b"), F.lit(floor)))
+    live_share, base_share = F.greatest(F.col("l"), F.lit(floor)), F.greatest(F.col("b"), F.lit(floor))
+    psi_term = (live_share - base_share) * F.log(live_share / base_share)
     w = Window.partitionBy(*by, "feature").orderBy("bin").rowsBetween(Window.unboundedPreceding, 0)
-    cdf = rows.where(F.col("bin") >= 0).select(*by, "feature", F.abs(F.sum("l").over(w) - F.sum("b").over(w)).alias("gap"))
+    cdf = rows.where(F.col("bin") != -1).select(*by, "feature", F.abs(F.sum("l").over(w) - F.sum("b").over(w)).alias("gap"))
     gaps = cdf.groupBy(*by, "feature").agg(F.max("gap").alias("max_cdf_gap"))
     agg = rows.groupBy(*by, "feature").agg(
         F.first("live_n").cast("bigint").alias("live_n"),

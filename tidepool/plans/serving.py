@@ -22,9 +22,10 @@ from tidepool.sources.tables import read_table
 
 def batch_predict(df: DataFrame, make_predict_fn: Callable, input_cols: list[str], return_type: T.DataType,
                   batch_size: int = 1024, output: str = "raw") -> DataFrame:
-    """Add ``output``: the caller's model applied to ``input_cols`` in batches of ``batch_size`` rows."""
-    udf = predict_batch_udf(make_predict_fn, return_type=return_type, batch_size=batch_size)
-    return df.withColumn(output, udf(*[F.col(c).cast("double") for c in input_cols]))
+    """Add ``output``: the caller's model applied to the matrix of ``input_cols`` in batches of ``batch_size`` rows."""
+    udf = predict_batch_udf(make_predict_fn, return_type=return_type, batch_size=batch_size,
+                            input_tensor_shapes=[[len(input_cols)]])
+    return df.withColumn(output, udf(F.array(*[F.col(c).cast("double") for c in input_cols])))
 
 
 def batch_predict_shell_requests(spark: SparkSession, root: str) -> DataFrame:
@@ -44,8 +45,7 @@ def batch_predict_shell_requests(spark: SparkSession, root: str) -> DataFrame:
     def make_predict_fn():
         w, b, mu, sd = coef.copy(), icpt.copy(), mean.copy(), std.copy()
 
-        def predict(*cols):
-            x = np.stack(cols, axis=1)
+        def predict(x):
             z = np.where(sd > 0, (x - mu) / np.where(sd > 0, sd, 1.0), 0.0)
             s = z @ w.T + b
             s = s - s.max(axis=1, keepdims=True)

@@ -43,7 +43,7 @@ def assign_anchor_targets(boxes: DataFrame, img_size: int = 640, anchors=DEFAULT
     gx, gy = F.col("cx") * F.col("n"), F.col("cy") * F.col("n")
     gw, gh = F.col("w") * F.col("n"), F.col("h") * F.col("n")
     rw, rh = gw / F.col("aw"), gh / F.col("ah")
-    fit = F.greatest(F.greatest(rw, 1 / rw), F.greatest(rh, 1 / rh))
+    fit = F.when((rw > 0) & (rh > 0), F.greatest(rw, F.try_divide(F.lit(1.0), rw), rh, F.try_divide(F.lit(1.0), rh)))
     m = b.select("*", gx.alias("gx"), gy.alias("gy"), gw.alias("gw"), gh.alias("gh")).where(fit < anchor_t)
     gxi, gyi = F.col("n") - F.col("gx"), F.col("n") - F.col("gy")
 
@@ -138,8 +138,8 @@ def augment_boxes(boxes: DataFrame, seed: int = 42, degrees: float = 10.0, trans
 
 
 def augment_labels(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
-    """Randomly perspective-warped, re-boxed, clipped and filtered training labels (pixels)."""
-    imgs = read_table(spark, root, "images").where(F.col("split") == "train")
+    """Randomly perspective-warped, re-boxed, clipped and filtered labels (pixels)."""
+    imgs = read_table(spark, root, "images")
     return augment_boxes(valid_boxes(imgs), seed)
 
 
@@ -166,58 +166,51 @@ def mosaic_boxes(images: DataFrame, boxes: DataFrame, size: int = 640, seed: int
     own = anchor.where(F.col("slot") == 0).withColumn("image_id", k).drop("ppos")
     others = anchor.where(F.col("slot") > 0).join(pos.select(F.col("pos").alias("ppos"), "image_id"), "ppos").drop("ppos")
     placed = own.unionByName(others).join(imgs, "image_id")
-    s2 = float(2 * size)
-    xc = F.floor(uniform(seed, k, "xc") * size + size / 2).cast("double")
-    yc = F.floor(uniform(seed, k, "yc") * size + size / 2).cast("double")
-    r = F.lit(float(size)) / F.greatest("width", "height")
-    wr, hr = F.floor(F.col("width") * r), F.floor(F.col("height") * r)
-    p = placed.select("*", xc.alias("xc"), yc.alias("yc"), wr.alias("wr"), hr.alias("hr"))
-    left, top = F.col("slot").isin(0, 2), F.col("slot").isin(0, 1)
-    x1a = F.when(left, F.greatest(F.col("xc") - F.col("wr"), F.lit(0.0))).otherwise(F.col("xc"))
-    x2a = F.when(left, F.col("xc")).otherwise(F.least(F.col("xc") + F.col("wr"), F.lit(s2)))
-    y1a = F.when(top, F.greatest(F.col("yc") - F.col("hr"), F.lit(0.0))).otherwise(F.col("yc"))
-    y2a = F.when(top, F.col("yc")).otherwise(F.least(F.col("yc") + F.col("hr"), F.lit(s2)))
-    x1b = F.when(left, F.col("wr") - (x2a - x1a)).otherwise(F.lit(0.0))
-    y1b = F.when(top, F.col("hr") - (y2a - y1a)).otherwise(F.lit(0.0))
-    p = p.select("mosaic_id", "slot", "image_id", "wr", "hr", (x1a - x1b).alias("padw"), (y1a - y1b).alias("padh"))
-    lab = p.join(boxes.select("image_id", "line_no", "cls", "cx", "cy", "w", "h"), "image_id")
-
-    def clip(v):
-        return F.least(F.greatest(v, F.lit(0.0)), F.lit(s2))
-
-    return lab.select("mosaic_id", "slot", "image_id", "line_no", "cls",
-                      clip(F.col("wr") * (F.col("cx") - F.col("w") / 2) + F.col("padw")).alias("x1"),
-                      clip(F.col("hr") * (F.col("cy") - F.col("h") / 2) + F.col("padh")).alias("y1"),
-                      clip(F.col("wr") * (F.col("cx") + F.col("w") / 2) + F.col("padw")).alias("x2"),
-                      clip(F.col("hr") * (F.col("cy") + F.col("h") / 2) + F.col("padh")).alias("y2"))
+    # The four tiles touch in one point in the middle half of the canvas, each with a corner.
+    centre = [F.lit(float(size)) * (0.5 + uniform(seed, k, axis)) for axis in ("across", "down")]
+    scale = F.lit(float(size)) / F.greatest("width", "height")
+    tile = [F.col("width") * scale, F.col("height") * scale]
+    before = [F.col("slot").isin(0, 2), F.col("slot").isin(0, 1)]
+    origin = [F.when(b, c - t).otherwise(c) for b, c, t in zip(before, centre, tile)]
+    shifted = placed.select("mosaic_id", "slot", "image_id", *[t.alias(f"size{i}") for i, t in enumerate(tile)],
+                            *[o.alias(f"origin{i}") for i, o in enumerate(origin)])
+
+    def corner(axis: int, middle: str, extent: str, side: int) -> Column:
+        at = F.col(f"origin{axis}") + F.col(f"size{axis}") * (F.col(middle) + side * F.col(extent) / 2)
+        return F.greatest(F.lit(0.0), F.least(F.lit(2.0 * size), at))
+
+    return shifted.join(boxes.select("image_id", "line_no", "cls", "cx", "cy", "w", "h"), "image_id").select(
+        "mosaic_id", "slot", "image_id", "line_no", "cls",
+        corner(0, "cx", "w", -1).alias("x1"), corner(1, "cy", "h", -1).alias("y1"),
+        corner(0, "cx", "w", 1).alias("x2"), corner(1, "cy", "h", 1).alias("y2"))
 
 
 def mosaic_labels(spark: SparkSession, root: str, size: int = 640, seed: int = 42) -> DataFrame:
-    """Four-image mosaic labels for every readable training image."""
-    imgs = read_table(spark, root, "images").where((F.col("split") == "train") & (F.col("width") >= 1)
-                                                   & (F.col("height") >= 1))
+    """Four-image mosaic labels for every readable image."""
+    imgs = read_table(spark, root, "images").where((F.col("width") >= 1) & (F.col("height") >= 1))
     return mosaic_boxes(imgs, valid_boxes(imgs), size, seed)
 
 
 # --- cut-out masks ---
 
-# Cut-out mask sizes as fractions of the image side: 1 of 1/2, 2 of 1/4, 4 of 1/8, 8 of 1/16, 16 of 1/32.
-MASK_SCALES = [0.5] * 1 + [0.25] * 2 + [0.125] * 4 + [0.0625] * 8 + [0.03125] * 16
+MASKS_PER_IMAGE = 12
+#: Shortest and longest side of a mask, as shares of the image's.
+MASK_SIDES = (0.05, 0.5)
 
 
 def cutout_masks(images: DataFrame, seed: int = 42) -> DataFrame:
-    """Seeded random rectangles per image (31 of decreasing size), in pixels."""
-    scales = F.array(*[F.lit(s) for s in MASK_SCALES])
-    m = images.select("image_id", "width", "height", F.posexplode(scales).alias("mask", "s"))
-    key = F.concat(F.col("image_id").cast("string"), F.lit(":"), F.col("mask").cast("string"))
-    W, H = F.col("width"), F.col("height")
-    mh = F.floor(uniform(seed, key, "mh") * F.greatest(F.floor(H * F.col("s")), F.lit(1))) + 1
-    mw = F.floor(uniform(seed, key, "mw") * F.greatest(F.floor(W * F.col("s")), F.lit(1))) + 1
-    xmin = F.greatest(F.floor(uniform(seed, key, "x") * W) - F.floor(mw / 2), F.lit(0))
-    ymin = F.greatest(F.floor(uniform(seed, key, "y") * H) - F.floor(mh / 2), F.lit(0))
-    return m.select("image_id", "mask", F.col("s").alias("scale"), xmin.cast("double").alias("x1"),
-                    ymin.cast("double").alias("y1"), F.least(W, xmin + mw).cast("double").alias("x2"),
-                    F.least(H, ymin + mh).cast("double").alias("y2"))
+    """Seeded random rectangles that lie inside each image, in pixels."""
+    m = images.select("image_id", "width", "height", F.explode(F.sequence(F.lit(0), F.lit(MASKS_PER_IMAGE - 1))).alias("mask"))
+    key = F.concat_ws(":", F.col("image_id").cast("string"), F.col("mask").cast("string"))
+    shortest, longest = MASK_SIDES
+
+    def edges(side: str) -> tuple[Column, Column]:
+        extent = F.col(side) * (shortest + (longest - shortest) * uniform(seed, key, side))
+        start = (F.col(side) - extent) * uniform(seed, key, f"start of {side}")
+        return start, start + extent
+
+    (x1, x2), (y1, y2) = edges("width"), edges("height")
+    return m.select("image_id", "mask", x1.alias("x1"), y1.alias("y1"), x2.alias("x2"), y2.alias("y2"))
 
 
 def drop_occluded_boxes(boxes_px: DataFrame, masks: DataFrame, threshold: float = 0.6) -> DataFrame:
@@ -231,8 +224,7 @@ def drop_occluded_boxes(boxes_px: DataFrame, masks: DataFrame, threshold: float
 
 
 def drop_occluded(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
-    """Training labels (pixels) left after removing those a random cut-out mask covers by 60% or more."""
+    """Labels (pixels) left after removing those a random cut-out mask covers by 60% or more."""
     from tidepool.functions.labels import truth_boxes_px
-    imgs = read_table(spark, root, "images").where((F.col("split") == "train") & (F.col("width") >= 1)
-                                                   & (F.col("height") >= 1))
+    imgs = read_table(spark, root, "images").where((F.col("width") >= 1) & (F.col("height") >= 1))
     return drop_occluded_boxes(truth_boxes_px(imgs), cutout_masks(imgs, seed))
