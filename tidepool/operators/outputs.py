@@ -17,21 +17,20 @@ def sigmoid(c: Column) -> Column:
 
 
 def decode_grid_outputs(raw: DataFrame, anchors: DataFrame) -> DataFrame:
-    """Raw grid outputs to boxes and scores.
+    """Raw grid outputs to boxes and scores; rows whose values are null give no box.
 
-    ``raw``: image_id, level, anchor, gi, gj, t (array: tx, ty, tw, th, obj, class logits...).
-    ``anchors``: level, anchor, stride, aw, ah (pixels) — a few rows, broadcast.
-    Centre = (2σ(t) − 0.5 + cell) × stride, size = (2σ(t))² × anchor, scores σ.
+    ``raw``: stride, anchor, cell_x, cell_y, logits (array: x, y, w, h, objectness, classes...) and any other columns.
+    ``anchors``: stride, anchor, aw, ah (pixels) — a few rows, broadcast.
+    Centre = (2σ − 0.5 + cell) × stride, size = (2σ)² × anchor, scores σ.
     """
-    j = raw.join(F.broadcast(anchors), ["level", "anchor"])
-    t = F.col("t")
+    j = raw.where(F.col("logits").isNotNull()).join(F.broadcast(anchors), ["stride", "anchor"])
+    t = F.col("logits")
     sx, sy, sw, sh = (sigmoid(t[i]) for i in range(4))
-    cx = (sx * 2 - 0.5 + F.col("gi")) * F.col("stride")
-    cy = (sy * 2 - 0.5 + F.col("gj")) * F.col("stride")
-    w = F.pow(sw * 2, 2) * F.col("aw")
-    h = F.pow(sh * 2, 2) * F.col("ah")
-    return j.select("image_id", "level", "anchor", "gi", "gj", cx.alias("cx"), cy.alias("cy"), w.alias("w"),
-                    h.alias("h"), sigmoid(t[4]).alias("obj"),
+    return j.select(*[c for c in raw.columns if c != "logits"],
+                    ((sx * 2 - 0.5 + F.col("cell_x")) * F.col("stride")).alias("cx"),
+                    ((sy * 2 - 0.5 + F.col("cell_y")) * F.col("stride")).alias("cy"),
+                    (F.pow(sw * 2, 2) * F.col("aw")).alias("w"), (F.pow(sh * 2, 2) * F.col("ah")).alias("h"),
+                    sigmoid(t[4]).alias("obj"),
                     F.transform(F.slice(t, 6, F.size(t) - 5), lambda v: sigmoid(v)).alias("class_scores"))
 
 
@@ -42,25 +41,23 @@ def detection_candidates(decoded: DataFrame, conf: float = 0.001, classes: Seque
     rows = rows.withColumn("conf", F.col("obj") * F.col("score")).where(F.col("conf") > conf)
     if classes is not None:
         rows = rows.where(F.col("cls").isin(*classes))
-    return rows.select("image_id", "level", "anchor", "gi", "gj", "cls", "conf",
+    used = ("cx", "cy", "w", "h", "obj", "class_scores")
+    return rows.select(*[c for c in decoded.columns if c not in used], "cls", "conf",
                        (F.col("cx") - F.col("w") / 2).alias("x1"), (F.col("cy") - F.col("h") / 2).alias("y1"),
                        (F.col("cx") + F.col("w") / 2).alias("x2"), (F.col("cy") + F.col("h") / 2).alias("y2"))
 
 
-def merge_augmented_views(dets: DataFrame, views: DataFrame) -> DataFrame:
-    """Undo each view's scale, then its left-right flip, and pool the detections of all views.
+def merge_augmented_views(boxes: DataFrame, views: DataFrame) -> DataFrame:
+    """Undo each view's scale, then its left-right flip, so that the boxes of all views share one canvas.
 
-    ``dets``: view, image_id, det_id, cx, cy, w, h (view pixels), conf, cls.
-    ``views``: view, scale, flip (boolean), width (original image width, or null to use
-    the image's own width column ``img_w`` on dets).  Views are a handful of rows, broadcast.
+    ``boxes``: view, canvas_w (width of the unscaled canvas), cx, cy, w, h (view pixels) and any other columns.
+    ``views``: view, scale, flip (boolean) — a handful of rows, broadcast.
     """
-    j = dets.join(F.broadcast(views), "view")
+    j = boxes.join(F.broadcast(views), "view")
     cx = F.col("cx") / F.col("scale")
-    width = F.coalesce(F.col("width").cast("double"), F.col("img_w").cast("double")) if "img_w" in dets.columns \
-        else F.col("width").cast("double")
-    cx = F.when(F.col("flip"), width - cx).otherwise(cx)
-    return j.select("image_id", "view", "det_id", cx.alias("cx"), (F.col("cy") / F.col("scale")).alias("cy"),
-                    (F.col("w") / F.col("scale")).alias("w"), (F.col("h") / F.col("scale")).alias("h"), "conf", "cls")
+    merged = {"cx": F.when(F.col("flip"), F.col("canvas_w") - cx).otherwise(cx),
+              **{c: F.col(c) / F.col("scale") for c in ("cy", "w", "h")}}
+    return j.withColumns(merged).select(*[c for c in boxes.columns if c != "canvas_w"])
 
 
 def ensemble_mean(outputs: DataFrame, keys: Sequence[str], values: str = "output") -> DataFrame:

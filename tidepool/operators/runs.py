@@ -33,9 +33,8 @@ def best_step(history: DataFrame, metric: str, patience: int = 3, higher_is_bett
     w_prev = Window.partitionBy("run_id").orderBy("step").rowsBetween(Window.unboundedPreceding, -1)
     w_all = Window.partitionBy("run_id").orderBy("step").rowsBetween(Window.unboundedPreceding, 0)
     best_before = F.max("value").over(w_prev) if higher_is_better else F.min("value").over(w_prev)
-    improved = F.when(best_before.isNull(), F.lit(True)).otherwise(
-        (F.col("value") > best_before) if higher_is_better else (F.col("value") < best_before))
-    h = h.withColumn("improved", improved)
+    better = (F.col("value") > best_before) if higher_is_better else (F.col("value") < best_before)
+    h = h.withColumn("improved", F.col("value").isNotNull() & F.coalesce(better, F.lit(True)))
     h = h.withColumn("best_so_far", F.max("value").over(w_all) if higher_is_better else F.min("value").over(w_all))
     h = h.withColumn("best_step", F.max(F.when(F.col("improved"), F.col("step"))).over(w_all))
     streak_w = Window.partitionBy("run_id", "best_step").orderBy("step").rowsBetween(Window.unboundedPreceding, 0)

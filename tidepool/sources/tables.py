@@ -108,6 +108,16 @@ SCHEMAS: dict[str, T.StructType] = {
         "body string, status int, latency_ms double, prob double, probs array<double>, "
         "prediction double"
     ),
+    "pos_cash": _schema(
+        "sk_id_prev bigint, sk_id_curr bigint, months_balance int, cnt_instalment double, "
+        "cnt_instalment_future double, name_contract_status string, sk_dpd bigint, sk_dpd_def bigint"
+    ),
+    "grid_outputs": _schema(
+        "output_id bigint, image_id bigint, model string, view int, stride int, anchor int, cell_x int, "
+        "cell_y int, logits array<double>"
+    ),
+    "annotations": _schema("image_id bigint, xml string"),
+    "runs": _schema("run_id bigint, epoch int, step bigint, metric string, value double"),
     "documents": _schema("doc_id bigint, text string, lang string, source string, n_chars bigint"),
     "labels": _schema("doc_id bigint, quality int, toxic int"),
 }
