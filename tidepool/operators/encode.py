@@ -54,3 +54,16 @@ def learned_levels_many(df: DataFrame, names: dict[str, Column], max_levels: int
             raise ValueError(f"more than {max_levels} levels in {k}; not a categorical column")
         v.sort()
     return out
+
+
+def level_tags(levels: Sequence[str]) -> list[tuple[str, str]]:
+    """Each level with a suffix for its column: ``~2``, ``~3`` ... where only case tells it from an earlier level.
+
+    Column names ignore case; :func:`tidepool.operators.reshape.to_long` takes the suffix off again.
+    """
+    seen: dict[str, int] = {}
+    out = []
+    for lv in levels:
+        seen[lv.lower()] = n = seen.get(lv.lower(), 0) + 1
+        out.append((lv, "" if n == 1 else f"~{n}"))
+    return out

@@ -12,12 +12,16 @@ def to_long(wide: DataFrame, keys: Sequence[str] | str, features: Sequence[str]
     """One row per key and feature name, value cast to double.
 
     A single ``unpivot`` (Expand) — no shuffle; the row count grows by the
-    number of features, which is the layout's point.
+    number of features, which is the layout's point.  A ``~2`` that keeps apart
+    columns which differ only in case is not part of the feature's name.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
     features = list(features) if features is not None else [c for c in wide.columns if c not in keys]
     cast = wide.select(*keys, *[F.col(f"`{f}`").cast("double").alias(f) for f in features])
-    return cast.unpivot(keys, features, "feature", "value")
+    long = cast.unpivot(keys, features, "feature", "value")
+    if any("~" in f for f in features):
+        long = long.withColumn("feature", F.regexp_replace("feature", "~[0-9]+$", ""))
+    return long
 
 
 def feature_order_frame(spark, features: Sequence[str]) -> DataFrame:
