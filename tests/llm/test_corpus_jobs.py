@@ -99,6 +99,16 @@ def test_benchmark_passages(spark):
     assert passages[1] == [item.upper()] and passages[5] == [f"{item} {item}"] and passages[4] == []
 
 
+def test_benchmark_in_parts_and_without_ids(spark, monkeypatch):
+    monkeypatch.setattr(benchmark_passages, "PART_CHARS", 40)
+    a, b, c = (" ".join(f"{x}{i}" for i in range(11)) for x in "abc")
+    docs = spark.createDataFrame([(1, f"{a} {b} x"), (2, f"x {c}"), (3, "x"), (4, None)], "doc_id long, text string")
+    items = spark.createDataFrame([("a", a), (None, c), ("b", b), ("ab", f"{a} {b}")], "item_id string, text string")
+    found = benchmark_passages.find_benchmark_passages(docs, items).collect()
+    assert {r.doc_id: (r.n_words, r.n_hit, r["items"], len(r.passages)) for r in found} == {
+        1: (23, 22, ["a", "ab", "b"], 1), 2: (12, 11, [], 1), 3: (1, 0, [], 0), 4: (0, 0, [], 0)}
+
+
 def test_fingerprints_and_edited_texts(spark, monkeypatch):
     monkeypatch.setattr(fingerprints, "RANGE_ROWS", 3)
     rows = [(i, t) for i, t in dict(DOCUMENTS).items()]

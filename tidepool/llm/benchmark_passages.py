@@ -1,8 +1,9 @@
 """Find passages of benchmark questions and answers in a corpus.
 
 Benchmark items are few and known, documents are many, so the items' windows of
-ten words go into one Aho-Corasick automaton that every task builds once, and each
-document is read once.  Documents never move between executors.
+ten words go into an Aho-Corasick automaton that every task builds once, and each
+document is read once.  Documents never move between executors.  A large benchmark is
+searched in parts, one automaton after the other for each batch of documents.
 
 Words are runs of ASCII letters, digits and characters outside ASCII; A-Z are
 lower-cased.  An item with fewer words than a window is one window of its own.
@@ -10,6 +11,8 @@ lower-cased.  An item with fewer words than a window is one window of its own.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import ahocorasick
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -19,8 +22,8 @@ from tidepool.llm.text_columns import with_text_columns
 from tidepool.sources.tables import read_table
 
 WINDOW_WORDS = 10
-#: Every task holds the automaton, which takes about 60 bytes for each character of a window.
-MAX_BENCHMARK_CHARS = 2_000_000
+#: Items of about so many characters share an automaton, which takes about 60 bytes for each character of a window.
+PART_CHARS = 2_000_000
 
 #: UTF-8 bytes to themselves in lower case, or to a blank where they are not part of a word.
 _TO_WORDS = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or 48 <= b <= 57 or 97 <= b <= 122 else 32
@@ -43,12 +46,28 @@ def windows(text: str | None, size: int = WINDOW_WORDS) -> set[str]:
     return {" " + " ".join(words[i:i + size]) + " " for i in range(last + 1)} if words else set()
 
 
-def build_automaton(items: list[tuple[str, str | None]], size: int = WINDOW_WORDS) -> ahocorasick.Automaton:
-    """An automaton over the windows of ``items`` (id, text); a match gives the window's length and its items' ids."""
+def parts_of(items: list[tuple[str | None, str | None]]) -> list[list[tuple[str | None, str | None]]]:
+    """``items`` (id, text) in parts of up to PART_CHARS characters; a longer item is a part of its own."""
+    parts, chars = [[]], 0
+    for item in items:
+        n = len(item[1] or "")
+        if parts[-1] and chars + n > PART_CHARS:
+            parts.append([])
+            chars = 0
+        parts[-1].append(item)
+        chars += n
+    return parts
+
+
+def build_automaton(items: list[tuple[str | None, str | None]], size: int = WINDOW_WORDS) -> ahocorasick.Automaton:
+    """An automaton over the windows of ``items`` (id, text); a match gives the window's length and its items' ids.
+
+    Windows of items without an id are found too.
+    """
     owners: dict[str, set[str]] = {}
     for item_id, text in items:
         for window in windows(text, size):
-            owners.setdefault(window, set()).add(item_id)
+            owners.setdefault(window, set()).update(() if item_id is None else (item_id,))
     automaton = ahocorasick.Automaton()
     for window, ids in owners.items():
         automaton.add_word(window, (len(window), sorted(ids)))
@@ -66,13 +85,14 @@ def _word_offsets(text: str) -> tuple[np.ndarray, np.ndarray]:
     return points[edges[::2]], points[edges[1::2]]
 
 
-def scan(text: str | None, automaton: ahocorasick.Automaton) -> tuple[int, int, list[str], list[tuple[int, int]]]:
-    """Words, words inside benchmark windows, ids of the items found, and the passages' offsets in ``text``."""
-    joined = normalised(text)
+def describe(text: str | None, joined: str, found: list[tuple[int, tuple[int, list[str]]]]) -> tuple[int, int, list[str], list[tuple[int, int]]]:
+    """Words, words inside benchmark windows, ids of the items found, and the passages' offsets in ``text``.
+
+    ``joined`` is the normalised text and ``found`` the automata's matches in it.
+    """
     if not joined:
         return 0, 0, [], []
     n_words = joined.count(" ") - 1
-    found = list(automaton.iter(joined)) if len(automaton) else []
     if not found:
         return n_words, 0, [], []
     blanks = np.flatnonzero(np.frombuffer(joined.encode("latin-1"), np.uint8) == 32)
@@ -96,18 +116,28 @@ def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame, size: in
     found, in text order of the ids; ``passages``, where they are in the text (code
     points, end exclusive, touching windows joined).  A null or empty text has no
     words and no hits, a benchmark without words finds nothing, and repeated documents
-    or items count like any other.  The four columns replace others of the same names;
+    or items count like any other.  Items without an id count for ``n_hit`` and ``passages``.  The four columns replace others of the same names;
     ``keep`` names the other columns to return.
     """
-    chars = benchmark.agg(F.sum(F.length("text"))).first()[0] or 0
-    if chars > MAX_BENCHMARK_CHARS:
-        raise ValueError(f"the benchmark has {chars} characters; search for parts of up to {MAX_BENCHMARK_CHARS} in turn")
-    items = [(r[0], r[1]) for r in benchmark.select(F.col("item_id").cast("string"), "text").collect() if r[0] is not None]
+    items = benchmark.select(F.col("item_id").cast("string"), "text").toLocalIterator()
+    parts = documents.sparkSession.sparkContext.broadcast(parts_of([(r[0], r[1]) for r in items]))
 
     def prepare():
-        automaton = build_automaton(items, size)
-        return lambda texts: [(n, hit, ids, [{"start": a, "end": b} for a, b in passages])
-                              for n, hit, ids, passages in (scan(text, automaton) for text in texts)]
+        built = [build_automaton(parts.value[0], size)] if len(parts.value) == 1 else None
+
+        def find(texts: list[str | None]) -> Iterator[tuple]:
+            joined = [normalised(text) for text in texts]
+            found: list[list] = [[] for _ in texts]
+            for automaton in built or (build_automaton(part, size) for part in parts.value):
+                if len(automaton):
+                    for matches, words in zip(found, joined):
+                        matches.extend(automaton.iter(words))
+                del automaton  # before the next one is built
+            for text, words, matches in zip(texts, joined, found):
+                n, hit, ids, passages = describe(text, words, matches)
+                yield n, hit, ids, [{"start": a, "end": b} for a, b in passages]
+
+        return find
 
     return with_text_columns(documents, _FOUND, prepare, keep)
 
