@@ -229,6 +229,17 @@ def test_toxicity_finds_held_out_and_altered_insults(spark, data_root):
     assert len(empty) == len(DOCUMENTS) and all(0 <= r.toxicity <= 1 for r in empty)
 
 
+def test_toxicity_reads_long_words_to_their_end(spark):
+    # Made-up texts: an insult stands behind many letters without a blank.
+    rows = [(i, "you idiot" if i % 2 else f"you {w}", i % 2) for i, w in enumerate("friend reader there today garden window".split() * 20)]
+    model = toxicity.train(spark.createDataFrame(rows, "doc_id long, text string, toxic int"))
+    front = "-".join(["garden", "window", "reader", "today", "friend", "there"])
+    insulted, clean = model.score([f"{front}-idiot-idiot", f"{front}-today-today"], {})
+    assert insulted > clean
+    word = "".join(chr(0x4E00 + i) for i in range(100))
+    assert all(any(word[i:i + 15] in p for p in toxicity.words_of(word)) for i in range(86))
+
+
 def test_toxicity_without_labels(spark):
     model = toxicity.train(spark.createDataFrame([], "doc_id long, text string, toxic int"))
     assert model.score(["anything", None], {}).tolist() == pytest.approx([0, 0], abs=1e-6)

@@ -37,7 +37,8 @@ SPAN, DECAY = 4, 0.5
 #: Characters fall into this many classes: 0 marks a word's beginning and 1 its end, a to z have
 #: one each, and all others share the rest.
 CLASSES = 64
-LONGEST = 30
+#: Longer words, such as lines of a script without blanks, are read in pieces of LONGEST letters, one each STEP letters.
+LONGEST, STEP = 30, 15
 PENALTY = 0.1
 REMEMBERED = 1_000_000
 
@@ -45,12 +46,21 @@ _NOT_LETTERS = re.compile(r"[\W\d_]+")
 _SPACED = re.compile(r"(?<!\S)[^\W\d_](?: [^\W\d_]){3,}(?!\S)").findall
 
 
+def pieces_of(word: str) -> list[str]:
+    """The letters of ``word``, in overlapping pieces where there are more than LONGEST."""
+    letters = _NOT_LETTERS.sub("", word)
+    last = max(len(letters) - LONGEST, 0)
+    return [letters[i:i + LONGEST] for i in (*range(0, last, STEP), last)]
+
+
 def words_of(text: str | None) -> set[str]:
-    """Distinct lower-case words without their marks and digits; letters that stand apart make a word too."""
+    """Distinct lower-case words, long ones in pieces; letters that stand apart make a word too."""
     if not text:
         return set()
     text = text.lower()
-    return {*text.split(), *(s.replace(" ", "") for s in _SPACED(text))}
+    words = {*text.split(), *(s.replace(" ", "") for s in _SPACED(text))}
+    long = {w for w in words if len(w) > LONGEST}
+    return words - long | {p for w in long for p in pieces_of(w)} if long else words
 
 
 @lru_cache(maxsize=None)
@@ -64,7 +74,7 @@ def _triples(n: int) -> tuple[np.ndarray, np.ndarray]:
 
 def _by_length(words: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """For the words of each length: their places in ``words``, their sequences' codes and the discounts."""
-    letters = [_NOT_LETTERS.sub("", w)[:LONGEST] for w in words]
+    letters = [_NOT_LETTERS.sub("", w) for w in words]
     sizes = np.array([len(w) for w in letters])
     for n in np.unique(sizes):
         rows = np.flatnonzero(sizes == n)
@@ -196,8 +206,12 @@ def train(labelled: DataFrame) -> ToxicityModel:
     sample = usable.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < 1_000_000 * TRAINING_TEXTS / max(n, 1)) \
         .select("text", F.col("toxic").cast("int").alias("toxic"))
     words = F.array_distinct(F.split(F.lower("text"), r"\s+"))
+    last = F.greatest(F.length("word") - LONGEST, F.lit(0))
+    starts = F.array_distinct(F.concat(F.sequence(F.lit(0), last, F.lit(STEP)), F.array(last)))
+    pieces = F.transform(starts, lambda i: F.substring("word", i + 1, F.lit(LONGEST)))
     counted = sample.select("toxic", F.explode(words).alias("word")) \
         .withColumn("word", F.regexp_replace("word", r"[^\p{L}]+", "")).where(F.length("word") > 1) \
+        .select("toxic", F.explode(pieces).alias("word")) \
         .groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean")) \
         .orderBy((F.col("toxic") + F.col("clean")).desc(), F.xxhash64("word"), "word").limit(TRAINING_WORDS).toPandas()
     toxic, clean = counted["toxic"].to_numpy(), counted["clean"].to_numpy()
