@@ -259,6 +259,19 @@ def test_main_text(spark):
     assert got == {i: f"Story {i}\n\nCafé & bar {i} open" for i in range(45)} | {50: "T\n\na b\n\nc", 51: "", 52: "", 53: "alone"}
 
 
+@pytest.mark.parametrize("html", [
+    "<div class='content with-sidebar'>{}</div>", "<div id=page class=no-comments>{}</div>", "<form>{}</form>",
+    "<div class=social><p>Menu</p>{}</div>", "<aside><div>{}</div></aside><p>foot</p>"])
+def test_article_inside_any_wrapper(html):
+    article = "<article><p>The whole story</p><div class=share>Share</div></article>"
+    assert main_text.read_page(html.format(article))[0] == ["The whole story"]
+
+
+def test_teasers_are_no_article():
+    page = "<div><p>A long text that no element marks</p></div><div class=related><article>Teaser</article></div>"
+    assert main_text.read_page(page) == ([], ["A long text that no element marks"])
+
+
 def test_common_lines_are_a_longest_common_subsequence():
     rng = np.random.default_rng(4)
     for _ in range(200):
