@@ -42,8 +42,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that hold no passage of the benchmark."""
-    return _aside(docs, lambda d: find_benchmark_passages(d, read_table(spark, sf_dir, "benchmark")).where("n_hit = 0"))
+    """Documents that copy no passage of the benchmark.
+
+    Ten words in a row are a copy.  A shorter item, such as "yes", is one only beside other
+    items that make up ten words with it, as any text may hold it by chance.
+    """
+    return _aside(docs, lambda d: find_benchmark_passages(d, read_table(spark, sf_dir, "benchmark")).where("NOT copied"))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

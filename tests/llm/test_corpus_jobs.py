@@ -109,6 +109,17 @@ def test_benchmark_in_parts_and_without_ids(spark, monkeypatch):
         1: (23, 22, ["a", "ab", "b"], 1), 2: (12, 11, [], 1), 3: (1, 0, [], 0), 4: (0, 0, [], 0)}
 
 
+def test_short_benchmark_items_alone_drop_no_document(spark, tmp_path):
+    import corpus_pipeline
+    item = " ".join(f"q{i}" for i in range(12))
+    items = [("a", item), ("b", "yes"), ("c", "what is the capital of France"), ("d", "the capital is Paris"), (None, item + " z")]
+    spark.createDataFrame(items, "item_id string, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = [(1, "Oh yes, " * 9), (2, "yes " * 12), (3, f"x {item}"), (4, "What is the capital of France? The capital is Paris."),
+            (5, "what is the capital of France"), (6, None)]
+    kept = corpus_pipeline.drop_benchmark_copies(spark, spark.createDataFrame(docs, "doc_id long, text string"), str(tmp_path))
+    assert {r.doc_id for r in kept.collect()} == {1, 2, 5, 6}
+
+
 def test_fingerprints_and_edited_texts(spark, monkeypatch):
     monkeypatch.setattr(fingerprints, "RANGE_ROWS", 3)
     rows = [(i, t) for i, t in dict(DOCUMENTS).items()]

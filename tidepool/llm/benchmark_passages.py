@@ -30,7 +30,7 @@ _TO_WORDS = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or 48 <= b <= 57 or
                   for b in range(256))
 
 _FOUND = ("n_words long, n_hit long, items array<string>, "
-          "passages array<struct<start: long, end: long>>")
+          "passages array<struct<start: long, end: long>>, copied boolean")
 
 
 def normalised(text: str | None) -> str:
@@ -85,38 +85,47 @@ def _word_offsets(text: str) -> tuple[np.ndarray, np.ndarray]:
     return points[edges[::2]], points[edges[1::2]]
 
 
-def describe(text: str | None, joined: str, found: list[tuple[int, tuple[int, list[str]]]]) -> tuple[int, int, list[str], list[tuple[int, int]]]:
-    """Words, words inside benchmark windows, ids of the items found, and the passages' offsets in ``text``.
+def describe(text: str | None, joined: str, found: list[tuple[int, tuple[int, list[str]]]],
+             size: int = WINDOW_WORDS) -> tuple[int, int, list[str], list[tuple[int, int]], bool]:
+    """Words, words inside benchmark windows, ids of the items found, the passages' offsets in ``text``, and if it's a copy.
 
     ``joined`` is the normalised text and ``found`` the automata's matches in it.
     """
     if not joined:
-        return 0, 0, [], []
+        return 0, 0, [], [], False
     n_words = joined.count(" ") - 1
     if not found:
-        return n_words, 0, [], []
+        return n_words, 0, [], [], False
     blanks = np.flatnonzero(np.frombuffer(joined.encode("latin-1"), np.uint8) == 32)
     ends = np.array([end for end, _ in found])
     starts = ends - np.array([length for _, (length, _) in found]) + 1
+    begin, past = np.searchsorted(blanks, starts), np.searchsorted(blanks, ends)
     change = np.zeros(n_words + 1, np.int64)
-    np.add.at(change, np.searchsorted(blanks, starts), 1)
-    np.add.at(change, np.searchsorted(blanks, ends), -1)
+    np.add.at(change, begin, 1)
+    np.add.at(change, past, -1)
     hit = np.cumsum(change)[:n_words] > 0
     edges = np.flatnonzero(np.diff(np.concatenate(([False], hit, [False])).astype(np.int8)))
     first, last = _word_offsets(text)
     passages = [(int(first[a]), int(last[b - 1])) for a, b in zip(edges[::2], edges[1::2])]
-    return n_words, int(hit.sum()), sorted({i for _, (_, ids) in found for i in ids}), passages
+    copied = bool((past - begin >= size).any())
+    for a, b in zip(edges[::2], edges[1::2]):
+        if not copied and b - a >= size:  # short items side by side; each counts once
+            inside = np.flatnonzero((begin >= a) & (begin < b))
+            copied = sum({joined[starts[i]:ends[i]]: int(past[i] - begin[i]) for i in inside}.values()) >= size
+    return n_words, int(hit.sum()), sorted({i for _, (_, ids) in found for i in ids}), passages, copied
 
 
 def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame, size: int = WINDOW_WORDS,
                             keep: list[str] | None = None) -> DataFrame:
-    """``documents`` with four more columns that tell what they share with ``benchmark`` (item_id, text).
+    """``documents`` with five more columns that tell what they share with ``benchmark`` (item_id, text).
 
     ``n_words``; ``n_hit``, the words inside any benchmark window; ``items``, the ids
     found, in text order of the ids; ``passages``, where they are in the text (code
-    points, end exclusive, touching windows joined).  A null or empty text has no
+    points, end exclusive, touching windows joined); ``copied``, whether that is more than
+    chance: a whole window of ``size`` words, or different shorter items side by side that
+    have as many words together.  A null or empty text has no
     words and no hits, a benchmark without words finds nothing, and repeated documents
-    or items count like any other.  Items without an id count for ``n_hit`` and ``passages``.  The four columns replace others of the same names;
+    or items count like any other.  Items without an id count for ``n_hit`` and ``passages``.  The five columns replace others of the same names;
     ``keep`` names the other columns to return.
     """
     items = benchmark.select(F.col("item_id").cast("string"), "text").toLocalIterator()
@@ -134,8 +143,8 @@ def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame, size: in
                         matches.extend(automaton.iter(words))
                 del automaton  # before the next one is built
             for text, words, matches in zip(texts, joined, found):
-                n, hit, ids, passages = describe(text, words, matches)
-                yield n, hit, ids, [{"start": a, "end": b} for a, b in passages]
+                n, hit, ids, passages, copied = describe(text, words, matches, size)
+                yield n, hit, ids, [{"start": a, "end": b} for a, b in passages], copied
 
         return find
 
