@@ -206,7 +206,6 @@ def test_token_files_round_trip(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(token_files, "BLOCK_IDS", 50)
     tokenizer_path = os.path.join(os.environ["TOKENIZER_DIR"], token_files.TOKENIZER_FILE)
     plain = Tokenizer.from_file(tokenizer_path)
-    plain.encode_special_tokens = True
     rows = [*dict(DOCUMENTS).items(), (30, "two  blanks \n and\n\n lines "), (31, "<|endoftext|> a\0b"), (32, " x")]
     token_files.write_token_files(spark.createDataFrame(rows, "doc_id long, text string"), str(tmp_path), tokenizer_path)
     read = token_files.read_token_files(spark, str(tmp_path), "ids array<int>", lambda ids: (ids.astype(np.int32),))

@@ -11,116 +11,53 @@ One exchange puts the documents in order; everything after it works block by blo
 from __future__ import annotations
 
 import os
-import re
 import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from tidepool.llm.rans import RangeCoder, quantise
+from tidepool.llm.word_tokenizer import in_parts, ship_tokenizer, shipped_tokenizer
 from tidepool.session import output_path, ship_package
 from tidepool.sources.tables import read_table
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
-END_ID = 0
 #: A block is closed at the end of the document that takes it past this many ids.
 BLOCK_IDS = 1 << 19
-#: Words that a Python worker remembers; it starts anew beyond them.
-REMEMBERED = 800_000
 
 _BLOCKS = "part int, block int, doc_ids array<long>, lengths array<int>, n_tokens long, "
 
 
-class WordTokenizer:
-    """A byte-level BPE tokenizer that encodes each word once.
-
-    Its pattern never joins characters across a blank that follows or precedes a
-    non-blank the way a word does, so texts are cut there; the library encodes the words.
-    """
-
-    _unusual = re.compile(r"\s\s|\0|\s$").search
-    _cut = re.compile(r"(?<=\S)(?= )|(?= \S)").split
-
-    def __init__(self, path: str):
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
-        self._known: dict[str, bytes] = {"": b""}
-        #: Bytes that each id stands for; the vocabulary writes every byte as one character.
-        self._sizes = np.zeros(self.tokenizer.get_vocab_size(), np.int64)
-        for token, i in self.tokenizer.get_vocab().items():
-            self._sizes[i] = len(token)
-
-    def encode(self, text: str | None) -> bytes:
-        """Ids of ``text`` as little-endian unsigned 32-bit integers."""
-        if not text:
-            return b""
-        if self._unusual(text):
-            words = self._cut(text)
-        else:  # a line end between two words is a word of its own
-            words = text.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0")
-        found = list(map(self._known.get, words))
-        if None in found:
-            if len(self._known) > REMEMBERED:
-                self._known = {"": b""}
-                found = [None] * len(words)
-            self._learn(list({w for w, ids in zip(words, found) if ids is None and w}))
-            found = map(self._known.get, words)
-        return b"".join(found)
-
-    def _learn(self, words: list[str]) -> None:
-        """Encode ``words``: in one text those that follow a blank, and the ids' lengths tell where each one ends."""
-        inner = [w for w in words if w[0] == " " and not w[-1].isspace()]
-        ids = np.array(self.tokenizer.encode("".join(inner), add_special_tokens=False).ids, "<u4")
-        ends = np.searchsorted(np.cumsum(self._sizes[ids]), np.cumsum([len(w.encode()) for w in inner])) + 1 if inner else []
-        packed, start = ids.tobytes(), 0
-        for word, end in zip(inner, (4 * np.asarray(ends)).tolist()):
-            self._known[word] = packed[start:end]
-            start = end
-        others = [w for w in words if w[0] != " " or w[-1].isspace()]
-        for word, found in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False)):
-            self._known[word] = np.array(found.ids, "<u4").tobytes()
-
-
-_TOKENIZERS: dict[str, WordTokenizer] = {}
-
-
-def _tokenizer(name: str) -> WordTokenizer:
-    if name not in _TOKENIZERS:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        _TOKENIZERS[name] = WordTokenizer(SparkFiles.get(name))
-    return _TOKENIZERS[name]
-
-
 def _tokenised_blocks(documents: DataFrame, tokenizer_path: str, n_parts: int) -> DataFrame:
     """Blocks of ids, not yet compressed; ``part`` and ``block`` number them in doc_id order."""
-    documents.sparkSession.sparkContext.addFile(tokenizer_path)
-    name = os.path.basename(tokenizer_path)
+    name = ship_tokenizer(documents.sparkSession, tokenizer_path)
 
     def tokenise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokenizer, end = _tokenizer(name), np.array([END_ID], "<u4").tobytes()
+        tokenizer = shipped_tokenizer(name)
         doc_ids, texts, held, block, part = [], [], 0, 0, 0
 
         def packed() -> pd.DataFrame:
-            ids = b"".join(texts)
-            small = np.frombuffer(ids, "<u4")
-            low, high = (small & 255).astype(np.uint8), (small >> 8).astype("<u2")
+            ids = np.concatenate(texts)
+            low, high = (ids & 255).astype(np.uint8), (ids >> 8).astype("<u2")
             planes = low.tobytes() + (high & 255).astype(np.uint8).tobytes() + (high >> 8).astype(np.uint8).tobytes()
             return pd.DataFrame({"part": [part], "block": [block], "doc_ids": [doc_ids],
-                                 "lengths": [[len(t) // 4 for t in texts]], "n_tokens": [len(small)], "ids": [planes]})
+                                 "lengths": [[len(t) for t in texts]], "n_tokens": [len(ids)], "ids": [planes]})
 
         for batch in batches:
-            for part, doc_id, text in zip(batch["part"], batch["doc_id"], batch["text"]):
-                doc_ids.append(None if pd.isna(doc_id) else int(doc_id))
-                texts.append(tokenizer.encode(text) + end)
-                held += len(texts[-1]) // 4
-                if held >= BLOCK_IDS:
-                    yield packed()
-                    doc_ids, texts, held, block = [], [], 0, block + 1
+            of_batch = batch["text"].tolist()
+            for some in in_parts(of_batch):
+                ids, lengths = tokenizer.encode(of_batch[some])
+                rows = batch.iloc[some]
+                for part, doc_id, of_text in zip(rows["part"], rows["doc_id"], np.split(ids, np.cumsum(lengths)[:-1])):
+                    doc_ids.append(None if pd.isna(doc_id) else int(doc_id))
+                    texts.append(of_text)
+                    held += len(of_text)
+                    if held >= BLOCK_IDS:
+                        yield packed()
+                        doc_ids, texts, held, block = [], [], 0, block + 1
         if texts:
             yield packed()
 
