@@ -11,6 +11,9 @@ from pyspark.sql.types import StructType
 
 from tidepool.session import ship_package
 
+#: Texts of about so many characters are worked on together.
+PART_CHARS = 1_000_000
+
 
 def with_text_columns(documents: DataFrame, columns: str,
                       prepare: Callable[[], Callable[[list[str | None]], Iterable[tuple]]],
@@ -35,3 +38,15 @@ def with_text_columns(documents: DataFrame, columns: str,
 
     schema = StructType([documents.schema[c] for c in keep] + new.fields)
     return documents.select(*dict.fromkeys([*keep, "text"])).mapInArrow(add, schema)
+
+
+def in_parts(texts: list[str | None], chars: int = PART_CHARS) -> Iterator[slice]:
+    """Slices of ``texts`` with about ``chars`` characters each; a longer text is a part of its own."""
+    start, held = 0, 0
+    for i, text in enumerate(texts):
+        held += len(text or "")
+        if held >= chars:
+            yield slice(start, i + 1)
+            start, held = i + 1, 0
+    if start < len(texts):
+        yield slice(start, len(texts))

@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidepool.llm.rans import RangeCoder, quantise
-from tidepool.llm.word_tokenizer import in_parts, ship_tokenizer, shipped_tokenizer
+from tidepool.llm.text_columns import in_parts
+from tidepool.llm.word_tokenizer import ship_tokenizer, shipped_tokenizer
 from tidepool.session import output_path, ship_package
 from tidepool.sources.tables import read_table
 

@@ -24,14 +24,13 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidepool.llm.text_columns import with_text_columns
+from tidepool.llm.text_columns import in_parts, with_text_columns
 from tidepool.session import ship_package
 from tidepool.sources.tables import read_table
 
-#: The training sample: at most about this many labelled texts, chosen by a hash of their ids.
-TRAINING_TEXTS = 12_000
-#: Words of the sample that the machine is trained on, those in most texts first, and its landmarks.
-TRAINING_WORDS, LANDMARKS = 40_000, 500
+#: The training sample: about this many labelled texts, chosen by a hash of their ids, with all their words.
+TRAINING_TEXTS = 3_000
+LANDMARKS = 300
 #: A sequence of three characters may span this many; every character that it spans costs a factor of DECAY.
 SPAN, DECAY = 4, 0.5
 #: Characters fall into this many classes: 0 marks a word's beginning and 1 its end, a to z have
@@ -40,7 +39,10 @@ CLASSES = 64
 #: Longer words, such as lines of a script without blanks, are read in pieces of LONGEST letters, one each STEP letters.
 LONGEST, STEP = 30, 15
 PENALTY = 0.1
-REMEMBERED = 1_000_000
+#: Words that a Python worker remembers, and characters of the texts that it scores together.
+REMEMBERED, SCORED_CHARS = 200_000, 300_000
+#: Words whose kernel values are held in full precision together.
+BLOCK_WORDS = 10_000
 
 _NOT_LETTERS = re.compile(r"[\W\d_]+")
 _SPACED = re.compile(r"(?<!\S)[^\W\d_](?: [^\W\d_]){3,}(?!\S)").findall
@@ -105,21 +107,28 @@ def kernel_rows(words: list[str], landmarks: list[str]) -> np.ndarray:
     return out
 
 
+def _blocks(n: int) -> list[slice]:
+    return [slice(i, i + BLOCK_WORDS) for i in range(0, n, BLOCK_WORDS)]
+
+
 def _squared_hinge(x: np.ndarray, toxic: np.ndarray, clean: np.ndarray, penalty: float, steps: int = 30) -> np.ndarray:
     """Weights of a linear support vector machine (the last one is the offset), by Newton steps.
 
     Row i of ``x`` stands for ``toxic[i]`` examples that should score 1 and ``clean[i]`` that should score -1.
     """
-    x = np.hstack([x, np.ones((len(x), 1), x.dtype)])
-    w = np.zeros(x.shape[1])
+    w = np.zeros(x.shape[1] + 1)
     ridge = penalty * np.eye(len(w))
     ridge[-1, -1] = 1e-6
     for _ in range(steps):
-        score = x @ w.astype(x.dtype)
-        low, high = toxic * (score < 1), clean * (score > -1)
-        used = low + high > 0
-        part = x[used] * np.sqrt(low + high)[used, None].astype(x.dtype)
-        new = np.linalg.solve((part.T @ part).astype(float) + ridge, x.T @ (low - high).astype(x.dtype))
+        square, pull = ridge.copy(), np.zeros(len(w))
+        for block in _blocks(len(x)):
+            rows = np.hstack([x[block], np.ones((len(x[block]), 1))]).astype(np.float32)
+            score = rows @ w.astype(np.float32)
+            low, high = toxic[block] * (score < 1), clean[block] * (score > -1)
+            part = rows * np.sqrt(low + high)[:, None].astype(np.float32)
+            square += part.T @ part
+            pull += rows.T @ (low - high).astype(np.float32)
+        new = np.linalg.solve(square, pull)
         if np.abs(new - w).max() < 1e-4:
             return new
         w = new
@@ -149,7 +158,8 @@ def train_words(words: list[str], toxic: np.ndarray, clean: np.ndarray) -> WordS
     values, vectors = np.linalg.eigh(kernel_rows(landmarks, landmarks).astype(float))
     used = values > 1e-4 * values[-1]
     root = vectors[:, used] / np.sqrt(values[used])
-    w = _squared_hinge(kernel_rows(words, landmarks) @ root.astype(np.float32), toxic, clean, PENALTY)
+    x = np.concatenate([(kernel_rows(words[b], landmarks) @ root.astype(np.float32)).astype(np.float16) for b in _blocks(len(words))])
+    w = _squared_hinge(x, toxic, clean, PENALTY)
     table = np.zeros(CLASSES ** 3, np.float32)
     for rows, codes, weights in _by_length(landmarks):
         for row, code in zip(rows, codes):
@@ -163,13 +173,16 @@ HIGHEST = 3
 
 def highest_scores(texts: list[str | None], scorer: WordScorer, known: dict[str, float]) -> np.ndarray:
     """The :data:`HIGHEST` best word scores of each text, in order; a missing word counts as the offset."""
-    sets = [words_of(t) for t in texts]
-    if len(known) > REMEMBERED:
-        known.clear()
-    missing = list({w for s in sets for w in s if w not in known})
-    known.update(zip(missing, scorer.scores(missing).tolist()))
     floor = [min(scorer.offset, -1.0)] * HIGHEST
-    return np.array([sorted([known[w] for w in s] + floor)[:-HIGHEST - 1:-1] for s in sets]).reshape(-1, HIGHEST)
+    out = []
+    for part in in_parts(texts, SCORED_CHARS):
+        sets = [words_of(t) for t in texts[part]]
+        if len(known) > REMEMBERED:
+            known.clear()
+        missing = list({w for s in sets for w in s if w not in known})
+        known.update(zip(missing, scorer.scores(missing).tolist()))
+        out.extend(sorted([known[w] for w in s] + floor)[:-HIGHEST - 1:-1] for s in sets)
+    return np.array(out).reshape(-1, HIGHEST)
 
 
 @dataclass
@@ -213,7 +226,7 @@ def train(labelled: DataFrame) -> ToxicityModel:
         .withColumn("word", F.regexp_replace("word", r"[^\p{L}]+", "")).where(F.length("word") > 1) \
         .select("toxic", F.explode(pieces).alias("word")) \
         .groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean")) \
-        .orderBy((F.col("toxic") + F.col("clean")).desc(), F.xxhash64("word"), "word").limit(TRAINING_WORDS).toPandas()
+        .toPandas().sort_values("word")
     toxic, clean = counted["toxic"].to_numpy(), counted["clean"].to_numpy()
     if not toxic.sum() or not clean.sum():
         share = float(toxic.sum() > 0)

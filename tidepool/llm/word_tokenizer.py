@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 import re
 from collections import defaultdict
-from collections.abc import Iterator
 from itertools import count, islice
 
 import numpy as np
@@ -17,20 +16,6 @@ from tokenizers import Tokenizer
 END_ID = 0
 #: Words that a Python worker remembers; it starts anew beyond them.
 REMEMBERED = 800_000
-#: Texts of about so many characters are encoded together.
-PART_CHARS = 1_000_000
-
-
-def in_parts(texts: list[str | None], chars: int = PART_CHARS) -> Iterator[slice]:
-    """Slices of ``texts`` with about ``chars`` characters each; a longer text is a part of its own."""
-    start, held = 0, 0
-    for i, text in enumerate(texts):
-        held += len(text or "")
-        if held >= chars:
-            yield slice(start, i + 1)
-            start, held = i + 1, 0
-    if start < len(texts):
-        yield slice(start, len(texts))
 
 
 class WordTokenizer:
