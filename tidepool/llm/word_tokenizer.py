@@ -4,8 +4,7 @@ from __future__ import annotations
 
 import os
 import re
-from collections import defaultdict
-from itertools import count, islice
+from itertools import chain
 
 import numpy as np
 from pyspark import SparkFiles
@@ -18,6 +17,28 @@ END_ID = 0
 REMEMBERED = 800_000
 
 
+class _SpacesMeet(Exception):
+    """A text has white space where two spaces may belong together."""
+
+
+class _Numbers(dict):
+    """Numbers of words, given out as words are asked for; number 0 is the end of a text."""
+
+    def __init__(self, new: list[str], size: list[int]):
+        self._new, self._size = new, size
+
+    def __missing__(self, word: str) -> int:
+        if word in ("", " ") or word[0].isspace() and word[0] not in " \n":
+            raise _SpacesMeet
+        return self.add(word)
+
+    def add(self, word: str) -> int:
+        self._new.append(word)
+        self._size[0] += 1
+        self[word] = self._size[0]
+        return self._size[0]
+
+
 class WordTokenizer:
     """A byte-level BPE tokenizer that encodes each word once.
 
@@ -25,7 +46,6 @@ class WordTokenizer:
     non-blank the way a word does, so texts are cut there; the library encodes the words.
     """
 
-    _spaces_meet = re.compile(r"[\s](?:\s|$)").search
     _cut = re.compile(r"(?<=\S)(?= )|(?= \S)").split
 
     def __init__(self, path: str):
@@ -37,31 +57,36 @@ class WordTokenizer:
         self._forget()
 
     def _forget(self) -> None:
-        """Remember no word; number 0 is the end of a text."""
-        self._numbers: dict[str, int] = defaultdict(count(1).__next__)
+        self._new: list[str] = []
+        self._n_known = [0]
+        #: Words between single blanks and line ends, and the pieces of all other texts.
+        self._words, self._pieces = _Numbers(self._new, self._n_known), _Numbers(self._new, self._n_known)
         self._ids = np.array([END_ID], "<u4")
         self._starts, self._sizes = np.zeros(1, np.int64), np.ones(1, np.int64)
 
-    def _words(self, text: str | None) -> list[str]:
-        if not text:
-            return []
-        if "\0" in text or self._spaces_meet(text):
-            return self._cut(text)
-        # A line end between two words is a word of its own.
-        return text.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0")
+    def _numbered(self, text: str) -> list[int]:
+        """The numbers of the words of ``text``."""
+        if "\0" not in text:
+            try:  # a line end between two words is a word of its own
+                return list(map(self._words.__getitem__, text.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0")))
+            except _SpacesMeet:
+                pass
+        known, add = self._pieces.get, self._pieces.add
+        return [known(piece) or add(piece) for piece in self._cut(text)]
 
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all ``texts``, each text's followed by END_ID, and how many each text has with it."""
-        if len(self._numbers) > REMEMBERED:
+        if self._n_known[0] > REMEMBERED:
             self._forget()
-        known, number = len(self._numbers), self._numbers.__getitem__
         numbers, n_words = [], np.zeros(len(texts), np.int64)
         for i, text in enumerate(texts):
-            numbers.extend(map(number, self._words(text)))
+            if text:
+                numbers += self._numbered(text)
             numbers.append(0)
             n_words[i] = len(numbers)
-        if len(self._numbers) > known:
-            self._learn(list(islice(reversed(self._numbers), len(self._numbers) - known))[::-1])
+        if self._new:
+            self._learn(self._new)
+            self._new.clear()
         numbers = np.array(numbers, np.int64)
         sizes = self._sizes[numbers]
         ends = np.cumsum(sizes)
@@ -77,13 +102,14 @@ class WordTokenizer:
         sizes = np.zeros(len(words), np.int64)
         sizes[inner] = np.diff(np.searchsorted(np.cumsum(self._n_bytes[ids]), ends) + 1, prepend=0)
         others = self.tokenizer.encode_batch_fast([w for w, i in zip(words, inner) if not i], add_special_tokens=False)
-        sizes[~inner] = [len(o.ids) for o in others]
+        others = [o.ids for o in others]
+        sizes[~inner] = list(map(len, others))
         starts = np.zeros(len(words), np.int64)
         starts[inner] = np.cumsum(sizes[inner]) - sizes[inner]
         starts[~inner] = len(ids) + np.cumsum(sizes[~inner]) - sizes[~inner]
         self._starts = np.concatenate([self._starts, starts + len(self._ids)])
         self._sizes = np.concatenate([self._sizes, sizes])
-        self._ids = np.concatenate([self._ids, ids, *(np.array(o.ids, "<u4") for o in others)])
+        self._ids = np.concatenate([self._ids, ids, np.array(list(chain.from_iterable(others)), "<u4")])
 
 
 _TOKENIZERS: dict[str, WordTokenizer] = {}
