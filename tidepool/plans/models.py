@@ -27,7 +27,7 @@ from tidepool.plans.churn import MODEL_FEATURES, churn_feature_table
 from tidepool.plans.monitoring import baseline_histogram_table
 from tidepool.session import output_path, shared_dir
 from tidepool.sources.files import write_csv, write_parquet
-from tidepool.sources.tables import read_table
+from tidepool.sources.tables import read_table, tables_version
 
 SHELL_MEASURES = ["longest_shell", "diameter", "height", "whole_weight", "shucked_weight", "viscera_weight",
                   "shell_weight"]
@@ -37,10 +37,8 @@ SHELL_COLUMNS = ["shell_id", "type"] + SHELL_MEASURES + ["rings"]
 # --- bundles and run history ---
 
 def model_path(spark: SparkSession, name: str, root: str) -> str:
-    """Where the bundle of model ``name`` trained on the tables of ``root`` lives."""
-    import hashlib
-    tag = hashlib.md5(root.rstrip("/").encode()).hexdigest()[:10]
-    return f"{shared_dir(spark).rstrip('/')}/tidepool-models/{name}-{tag}"
+    """Where the bundle of model ``name`` trained on the tables of ``root`` lives; replaced tables get a new one."""
+    return f"{shared_dir(spark).rstrip('/')}/tidepool-models/{name}-{tables_version(spark, root)}"
 
 
 def save_bundle(model: PipelineModel, features: list[str], path: str, labels: list[str] | None = None,

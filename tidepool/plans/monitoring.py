@@ -77,12 +77,15 @@ def parse_shell_requests(spark: SparkSession, root: str) -> DataFrame:
                         SHELL_REQUEST_FIELDS)
 
 
+def requested_applicant(body: str = "body") -> Column:
+    """The applicant id in a credit request's body, bare or quoted; null if it can't be read."""
+    raw = F.when(F.json_object_keys(body).isNotNull(), F.get_json_object(F.col(body), "$.sk_id"))
+    return F.when(F.regexp_like(raw, F.lit(r"^-?[0-9]+$")), raw.try_cast("bigint"))
+
+
 def credit_score_lookup(spark: SparkSession, root: str) -> DataFrame:
     """Applicant id asked for by each credit request and whether the feature store holds it."""
-    req = _requests(spark, root, ["credit"]).select("request_id", "body")
-    raw = F.when(F.json_object_keys("body").isNotNull(), F.get_json_object(F.col("body"), "$.sk_id"))
-    sk = F.when(F.regexp_like(raw, F.lit(r"^-?[0-9]+$")), raw.try_cast("bigint"))
-    ids = req.select("request_id", sk.alias("sk_id"))
+    ids = _requests(spark, root, ["credit"]).select("request_id", requested_applicant().alias("sk_id"))
     store = read_table(spark, root, "applications").select(F.col("sk_id_curr").alias("sk_id")).distinct() \
         .withColumn("found", F.lit(True))
     return ids.join(store, "sk_id", "left").select("request_id", "sk_id", F.coalesce("found", F.lit(False)).alias("found"))

@@ -6,10 +6,16 @@ executors; nothing passes through the Spark driver.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def is_written(spark: SparkSession, path: str) -> bool:
+    """Whether a job has written the whole folder ``path``."""
+    done = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    return done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(done)
+
+
 def write_parquet(df: DataFrame, path: str, codec: str = "gzip", partition_by: list[str] | None = None) -> str:
     writer = df.write.mode("overwrite").option("compression", codec)
     if partition_by:

@@ -6,6 +6,8 @@ lets Spark prune columns and push filters straight into the Parquet scan.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -134,3 +136,15 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(table_path(root, name))
+
+
+def tables_version(spark: SparkSession, root: str) -> str:
+    """A short name for the tables in folder ``root``; it changes when a table's file is replaced.
+
+    A table that is a folder of files may grow without changing it.
+    """
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(root)
+    found = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(folder)
+    entries = sorted((f.getPath().getName(), *(() if f.isDirectory() else (f.getLen(), f.getModificationTime()))) for f in found)
+    return hashlib.sha256(repr((root.rstrip("/"), entries)).encode()).hexdigest()[:12]
