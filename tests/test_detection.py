@@ -1,9 +1,12 @@
+import json
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tidepool.operators.boxes import greedy_suppress, overlap_pairs, pair_metrics
 from tidepool.plans import detection
+from tidepool.session import shared_dir
 
 
 def _iou(a, b):
@@ -210,7 +213,7 @@ def test_match_detections_equals_loop(spark, sf01):
     winners = {}
     for d in sorted(kept, key=lambda d: (-d["conf"], d["det_id"])):
         if d["det_id"] in best:
-            key = (d["image_id"], d["cls"], best[d["det_id"]][0])
+            key = (d["model"], d["image_id"], d["cls"], best[d["det_id"]][0])
             if key not in winners:
                 winners[key] = d["det_id"]
     won = {v: best[v] for v in winners.values()}
@@ -254,3 +257,23 @@ def test_exact_and_flat_boxes_have_overlap_measures(spark):
     df = spark.createDataFrame(rows, ", ".join(f"{p}{c} double" for p in ("a_", "b_") for c in ("x1", "y1", "x2", "y2")))
     exact, flat = df.select(*[v.alias(k) for k, v in pair_metrics().items()]).collect()
     assert set(exact) == {1.0} and set(flat) == {0.0}
+
+
+def test_summary_is_recorded_and_results_are_exported(spark, sf001):
+    summary = detection.detection_summary(spark, sf001).collect()
+    runs = spark.read.parquet(f"{shared_dir(spark)}/tidepool-runs").where("run_id like 'detection_summary-%' and text is null")
+    recorded = dict(runs.select("metric", "value").collect())
+    assert recorded == {f"{r['model']}.{m}": r[m] for r in summary for m in ("mp", "mr", "map50", "map")}
+    kept = {r["det_id"]: r for r in detection.suppress_overlaps(spark, sf001).join(spark.read.parquet(sf001 + "/detections.parquet"), "det_id", "left_semi").collect()}
+    exported = detection.export_coco_results(spark, sf001).collect()
+    assert len(exported) == len(kept)
+    nested = detection.nest_detections(spark, sf001).collect()
+    readable = spark.read.parquet(sf001 + "/images.parquet").where("width > 0 and height > 0").count()
+    models = spark.read.parquet(sf001 + "/detections.parquet").select("model").distinct().count()
+    assert len(nested) == readable * models and all(len(json.loads(r["doc"])) == r["n"] for r in nested)
+
+
+def test_confirmed_detections_are_some_of_all(spark, sf001):
+    confirmed = detection.confirm_detections(spark, sf001)
+    everything = spark.read.parquet(sf001 + "/detections.parquet").select(*confirmed.columns)
+    assert 0 < confirmed.count() < everything.count() and confirmed.exceptAll(everything).isEmpty()

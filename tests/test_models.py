@@ -1,7 +1,10 @@
+import numpy as np
 import pytest
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from tidepool.plans import models
+from tidepool.plans.monitoring import parse_shell_requests, value_histograms
 from tidepool.streaming import request_log
 
 
@@ -28,6 +31,54 @@ def test_churn_model_scores_batch_and_stream_alike(spark, sf001):
     assert all(abs(streamed[k] - want[k]) < 1e-12 for k in want)
 
 
+def test_churn_baseline_covers_every_feature_and_the_score(spark, sf001):
+    models.churn_model(spark, sf001)
+    baseline = spark.read.parquet(f"{models.model_path(spark, 'churn', sf001)}/baseline")
+    counts = {r["feature"]: r["n"] for r in baseline.groupBy("feature").agg(F.sum("n").alias("n")).collect()}
+    assert set(counts) == {*models.MODEL_FEATURES, "prob"} and len(set(counts.values())) == 1
+    assert baseline.where("bin between 1 and 10 and lo <= hi").count() == baseline.count()
+
+
+def test_histograms_equal_numpy(spark):
+    rng = np.random.default_rng(3)
+    rows = [("a", float(x)) for x in rng.normal(size=400)] + [("flat", 2.0)] * 5 + [("a", None)] * 3
+    found = value_histograms(spark.createDataFrame(rows, "feature string, value double")).collect()
+    counts, edges = np.histogram([v for f, v in rows if f == "a" and v is not None], 10)
+    of_a = {r["bin"]: r for r in found if r["feature"] == "a"}
+    assert {b: r["n"] for b, r in of_a.items()} == {b: n for b, n in enumerate(counts, 1) if n} | {-1: 3}
+    assert all(r["lo"] == pytest.approx(edges[b - 1]) and r["hi"] == pytest.approx(edges[b]) for b, r in of_a.items() if b > 0)
+    assert [(r["bin"], r["n"]) for r in found if r["feature"] == "flat"] == [(1, 5)]
+
+
+def test_shell_type_model_and_its_answers(spark, sf01):
+    report = {r["metric"]: r["value"] for r in models.shell_type_model(spark, sf01).collect()}
+    clean = models.clean_shells(spark.read.parquet(sf01 + "/shells.parquet"))
+    assert report["accuracy"] > clean.groupBy("type").count().agg(F.max("count") / F.sum("count")).first()[0]
+    baseline = spark.read.parquet(f"{models.model_path(spark, 'shell_type', sf01)}/baseline").collect()
+    assert {r["feature"] for r in baseline} == {f"z_{m}" for m in models.SHELL_MEASURES} | {"predicted_class"}
+
+    answers = models.score_shell_requests(spark, sf01).collect()
+    asked = {r["request_id"]: r for r in parse_shell_requests(spark, sf01).collect()}
+    assert len(answers) == len(asked) and {r["request_id"] for r in answers} == set(asked)
+    for r in answers:
+        of_type, request = r["endpoint"] == "shell_type", asked[r["request_id"]]
+        complete = all(request[m] is not None for m in models.SHELL_MEASURES if of_type or m != "shell_weight")
+        assert (r["class_probs"] is not None) == (of_type and complete) and (r["weight"] is not None) == (not of_type and complete)
+        assert not r["class_probs"] or (set(r["class_probs"]) == {"F", "I", "M"} and sum(r["class_probs"].values()) == pytest.approx(1))
+    # The same answers from the fitted model and freshly standardised measurements.
+    model, _, train, _, _ = models._shell_type_fit(spark, sf01)
+    fields = spark.createDataFrame([tuple(asked[r["request_id"]]) for r in answers if r["class_probs"]], parse_shell_requests(spark, sf01).schema)
+    plain = model.transform(models.standardize(fields.withColumn("type", F.lit("F")), train, models.SHELL_MEASURES))
+    expected = dict(plain.select("request_id", vector_to_array("probability")).collect())
+    assert all(list(r["class_probs"].values()) == pytest.approx(expected[r["request_id"]], abs=1e-3) for r in answers if r["class_probs"])
+
+
+def test_shell_type_indicators(spark, sf01):
+    shells = {r["shell_id"]: r["type"] for r in spark.read.parquet(sf01 + "/shells.parquet").collect()}
+    for r in models.shell_type_one_hot(spark, sf01).collect():
+        assert [r["type_F"], r["type_I"], r["type_M"]] == [int(shells[r["shell_id"]] == t) for t in "FIM"]
+
+
 def test_shell_jobs(spark, sf01):
     clean = models.shell_clean_dataset(spark, sf01)
     total = spark.read.parquet(sf01 + "/shells.parquet").count()

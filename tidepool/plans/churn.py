@@ -15,9 +15,9 @@ from tidepool.functions.columns import clean_double, seeded_hash, yes_flag
 from tidepool.operators.encode import indicator
 from tidepool.operators.ordering import global_position
 from tidepool.operators.reshape import to_long
-from tidepool.session import output_path
+from tidepool.session import shared_dir
 from tidepool.sources.files import write_parquet
-from tidepool.sources.tables import read_table
+from tidepool.sources.tables import read_table, tables_version
 
 # Call types pivoted into usage features, as spelled in the call records.
 CALL_TYPES = ["Day", "Eve", "Night", "Intl"]
@@ -89,10 +89,10 @@ def churn_feature_table(subscribers: DataFrame, calls: DataFrame) -> DataFrame:
 
 
 def churn_features(spark: SparkSession, root: str) -> DataFrame:
-    """Churn label and 66 features per subscriber, long layout, written as Parquet."""
+    """Churn label and 66 features per subscriber, long layout, written as Parquet in place of the last output for these tables."""
     wide = churn_feature_table(read_table(spark, root, "subscribers"), read_table(spark, root, "calls"))
     long = to_long(wide, "user_id", FEATURES_WITH_LABEL)
-    path = write_parquet(long, output_path(spark, "churn_features"))
+    path = write_parquet(long, f"{shared_dir(spark).rstrip('/')}/tidepool-output/churn_features/{tables_version(spark, root)}")
     return spark.read.parquet(path)
 
 

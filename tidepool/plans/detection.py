@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tidepool.functions.labels import CLASS_NAMES, truth_boxes_px
 from tidepool.operators.boxes import greedy_suppress, overlap_pairs, pair_metrics
 from tidepool.operators.ordering import running_sums, top_k_per_group
+from tidepool.plans.models import record_run
 from tidepool.session import cut_lineage, output_path
 from tidepool.sources.files import write_json
 from tidepool.sources.tables import read_table
@@ -136,15 +137,15 @@ def valid_truth(spark: SparkSession, root: str) -> DataFrame:
 
 
 def match(dets_kept: DataFrame, truth: DataFrame) -> DataFrame:
-    """Each kept detection's claimed truth box, IoU and correctness at the ten thresholds."""
+    """Each kept detection's claimed truth box, IoU and correctness at the ten thresholds; every model is matched alone."""
     pairs = overlap_pairs(dets_kept, truth, ["image_id", "cls"], "det_id", "line_no")
     pairs = pairs.select(F.col("a_det_id").alias("det_id"), "image_id", "cls",
                          F.col("b_line_no").alias("line_no"), pair_metrics()["iou"].alias("iou"))
     best = pairs.groupBy("det_id").agg(
         F.max_by(F.struct("line_no", "iou", "image_id", "cls"), F.struct("iou", -F.col("line_no"))).alias("b"))
     best = best.select("det_id", "b.*").where(F.col("iou") > 0.5)
-    conf = dets_kept.select("det_id", "conf")
-    claim = best.join(conf, "det_id").groupBy("image_id", "cls", "line_no").agg(
+    conf = dets_kept.select("det_id", "model", "conf")
+    claim = best.join(conf, "det_id").groupBy("model", "image_id", "cls", "line_no").agg(
         F.max_by(F.struct("det_id", "iou"), F.struct("conf", -F.col("det_id"))).alias("w"))
     winners = claim.select("w.det_id", "line_no", "w.iou")
     thr = F.array(*[F.lit(t) for t in IOU_THRESHOLDS])
@@ -261,15 +262,6 @@ def summary_table(matched: DataFrame, truth: DataFrame, ap: DataFrame, images: D
                       F.lit(n_targets).cast("bigint").alias("targets"), "mp", "mr", "map50", "map")
 
 
-def append_run_metrics(metrics: DataFrame, run_id: str, path: str, id_cols: list[str]) -> str:
-    """Append metrics as (run_id, step key columns, metric, value) rows to a run-history table."""
-    value_cols = [c for c in metrics.columns if c not in id_cols]
-    long = metrics.select(*id_cols, *[F.col(c).cast("double").alias(c) for c in value_cols]) \
-                  .unpivot(id_cols, value_cols, "metric", "value").withColumn("run_id", F.lit(run_id))
-    long.write.mode("append").partitionBy("run_id").parquet(path)
-    return path
-
-
 def detection_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per detector model: images, targets, mean P and R at conf 0.1, mAP@0.5 and mAP@0.5:0.95."""
     matched = matched_detections(spark, root)
@@ -277,8 +269,8 @@ def detection_summary(spark: SparkSession, root: str) -> DataFrame:
     ap = average_precision_table(matched, truth)
     images = _readable_images(spark, root).where(F.col("split") == "valid")
     out = summary_table(matched, truth, ap, images).persist()
-    import uuid
-    append_run_metrics(out, f"detection-{uuid.uuid4().hex[:12]}", output_path(spark, "run_history"), ["model"])
+    values = out.unpivot("model", ["mp", "mr", "map50", "map"], "metric", "value")
+    record_run(spark, "detection_summary", {"split": "valid"}, values.select(F.concat_ws(".", "model", "metric").alias("metric"), "value"))
     return out
 
 

@@ -22,15 +22,17 @@ from pyspark.sql import functions as F
 
 from tidepool.functions.columns import is_yes
 from tidepool.operators import metrics as M
+from tidepool.operators.reshape import to_long
 from tidepool.operators.sampling import holdout_split
 from tidepool.plans.churn import MODEL_FEATURES, churn_feature_table
-from tidepool.plans.monitoring import baseline_histogram_table
+from tidepool.plans.monitoring import SHELL_REQUEST_FIELDS, parse_bodies, shell_requests, value_histograms
 from tidepool.session import output_path, shared_dir
 from tidepool.sources.files import write_csv, write_parquet
 from tidepool.sources.tables import read_table, tables_version
 
 SHELL_MEASURES = ["longest_shell", "diameter", "height", "whole_weight", "shucked_weight", "viscera_weight",
                   "shell_weight"]
+SHELL_TYPES = ["F", "I", "M"]
 SHELL_COLUMNS = ["shell_id", "type"] + SHELL_MEASURES + ["rings"]
 
 
@@ -124,14 +126,9 @@ def churn_model_training(spark: SparkSession, root: str) -> DataFrame:
     n_train, n_test = train.count(), test.count()
     path = save_bundle(model, MODEL_FEATURES, model_path(spark, "churn", root), ["no", "yes"], CHURN_PARAMS)
     record_run(spark, "churn_model_training", {**CHURN_PARAMS, "bundle": path}, report)
-    # training-time distributions of features and of the score
-    values = train.select(*[F.col(c).cast("double").alias(c) for c in ("day_mins", "eve_mins", "night_mins",
-                                                                         "intl_mins", "custserv_calls")]) \
-        .unpivot([], ["day_mins", "eve_mins", "night_mins", "intl_mins", "custserv_calls"], "feature", "value")
-    train_scored = positive_probability(model.transform(train)).select(F.lit("prob").alias("feature"),
-                                                                       F.col("prob").alias("value"))
-    write_parquet(baseline_histogram_table(values.unionByName(train_scored)),
-                  output_path(spark, "churn_baseline_histograms"))
+    # training-time distributions of every feature and of the score
+    values = to_long(positive_probability(model.transform(train)), "user_id", [*MODEL_FEATURES, "prob"])
+    write_parquet(value_histograms(values), f"{path}/baseline")
     return report.select("metric", "value", F.lit(n_train).cast("bigint").alias("n_train"),
                          F.lit(n_test).cast("bigint").alias("n_test"))
 
@@ -191,18 +188,21 @@ def shell_type_index(spark: SparkSession, root: str) -> DataFrame:
     return labels.join(counts, "type").select("type", "idx", "n")
 
 
+def fitted_scale(train: DataFrame, cols: list[str]) -> dict[str, list[float]]:
+    """Mean and population standard deviation of each column over the training rows."""
+    found = train.agg(*[F.array(F.avg(c), F.stddev_pop(c)).alias(c) for c in cols]).first()
+    return {c: [float(x or 0.0) for x in found[c]] for c in cols}
+
+
+def scaled(df: DataFrame, scale: dict[str, list[float]], prefix: str = "z_") -> DataFrame:
+    """Standardised columns by a fitted scale; a column that was constant gives 0 for every value."""
+    z = [((F.col(c) - mean) / deviation if deviation else F.col(c) * 0.0).alias(f"{prefix}{c}") for c, (mean, deviation) in scale.items()]
+    return df.select(*df.columns, *z)
+
+
 def standardize(df: DataFrame, train: DataFrame, cols: list[str], prefix: str = "z_") -> DataFrame:
     """(x - mean) / population std of the training rows; a constant column gives 0."""
-    st = train.agg(*[F.avg(c).alias(f"m_{c}") for c in cols], *[F.stddev_pop(c).alias(f"s_{c}") for c in cols]).first()
-    # the fitted scaler is 2 x len(cols) numbers: they enter the plan as literals
-    z = []
-    for c in cols:
-        m, sd = st[f"m_{c}"], st[f"s_{c}"]
-        if m is None or not sd:
-            z.append(F.lit(0.0).alias(f"{prefix}{c}"))
-        else:
-            z.append(((F.col(c) - F.lit(float(m))) / F.lit(float(sd))).alias(f"{prefix}{c}"))
-    return df.select(*df.columns, *z)
+    return scaled(df, fitted_scale(train, cols), prefix)
 
 
 def shell_standardize(spark: SparkSession, root: str) -> DataFrame:
@@ -263,12 +263,11 @@ def shell_type_model(spark: SparkSession, root: str, c: float = 1.0) -> DataFram
             ("macro_recall", sum(rec) / k), ("macro_f1", sum(f1) / k),
             ("macro_roc_auc", sum(aucs) / len(aucs) if aucs else None)]
     report = spark.createDataFrame(rows, "metric string, value double")
-    save_bundle(model, zcols, model_path(spark, "shell_type", root), labels, {"C": c})
+    scale = fitted_scale(train, SHELL_MEASURES)
+    path = save_bundle(model, zcols, model_path(spark, "shell_type", root), labels, {"C": c, "scale": scale})
     record_run(spark, "shell_type_model", {"C": c}, report)
-    train_pred = model.transform(train).select(F.col("prediction").alias("value"), F.lit("predicted_class").alias("feature"))
-    values = train.select(*[F.col(z).alias(z) for z in zcols]).unpivot([], zcols, "feature", "value")
-    write_parquet(values.unionByName(train_pred).groupBy("feature").agg(F.count(F.lit(1)).alias("n")),
-                  output_path(spark, "shell_type_baseline"))
+    values = to_long(model.transform(train).withColumnRenamed("prediction", "predicted_class"), "shell_id", [*zcols, "predicted_class"])
+    write_parquet(value_histograms(values), f"{path}/baseline")
     return report
 
 
@@ -295,12 +294,14 @@ def linear_attributions(spark: SparkSession, root: str, c: float = 1.0) -> DataF
 SHELL_WEIGHT_PARAMS = {"maxIter": 100, "stepSize": 0.1, "maxDepth": 5, "seed": 42}
 
 
+def with_type_flags(shells: DataFrame) -> DataFrame:
+    """An indicator for each shell type; a null or unknown one sets none."""
+    return shells.select("*", *[F.coalesce(F.col("type") == t, F.lit(False)).cast("int").alias(f"type_{t}") for t in SHELL_TYPES])
+
+
 def _shell_weight_frame(spark: SparkSession, root: str):
-    data = shell_split(spark, root)
-    types = ["F", "I", "M"]
-    data = data.select("*", *[(F.col("type") == t).cast("int").alias(f"type_{t}") for t in types]).persist()
-    feats = [m for m in SHELL_MEASURES if m != "shell_weight"] + [f"type_{t}" for t in types]
-    return data, feats
+    feats = [m for m in SHELL_MEASURES if m != "shell_weight"] + [f"type_{t}" for t in SHELL_TYPES]
+    return with_type_flags(shell_split(spark, root)).persist(), feats
 
 
 def fit_shell_weight(train: DataFrame, feats: list[str], params: dict) -> PipelineModel:
@@ -326,6 +327,34 @@ def shell_weight_model(spark: SparkSession, root: str) -> DataFrame:
     return report
 
 
+def saved_model(spark: SparkSession, root: str, name: str, train) -> tuple[PipelineModel, dict]:
+    """The saved model ``name`` and its description; ``train`` makes it first where there is none."""
+    path = model_path(spark, name, root)
+    if not bundle_exists(spark, path):
+        train(spark, root)
+    return load_bundle(spark, path)
+
+
+def score_shell_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Type probabilities by name, or the predicted shell weight, for every logged shell request.
+
+    What a request asks for is no input of its answer, which is null when a measurement is missing.
+    """
+    type_model, about = saved_model(spark, root, "shell_type", shell_type_model)
+    weight_model, _ = saved_model(spark, root, "shell_weight", shell_weight_model)
+    asked = parse_bodies(shell_requests(spark, root), SHELL_REQUEST_FIELDS, keep=("request_id", "endpoint"))
+    scale = about["params"]["scale"]
+    names = F.array(*[F.lit(name) for name in about["labels"]])
+    of_type = scaled(asked.where("endpoint = 'shell_type'").dropna(subset=list(scale)), scale)
+    types = PipelineModel(type_model.stages[1:]).transform(of_type).select(  # the first stage only numbers the known types
+        "request_id", F.map_from_arrays(names, vector_to_array("probability")).alias("class_probs"), F.lit(None).cast("double").alias("weight"))
+    of_weight = with_type_flags(asked.where("endpoint = 'shell_weight'").dropna(subset=[m for m in SHELL_MEASURES if m != "shell_weight"]))
+    weights = weight_model.transform(of_weight).select(
+        "request_id", F.lit(None).cast("map<string,double>").alias("class_probs"), F.col("prediction").alias("weight"))
+    answers = asked.select("request_id", "endpoint").join(types.unionByName(weights), "request_id", "left")
+    return spark.read.parquet(write_parquet(answers, output_path(spark, "shell_answers")))
+
+
 def search_parameters(spark: SparkSession, root: str, trials: int = 4, seed: int = 42) -> DataFrame:
     """Fit bounded variations of the best shell-weight settings so far; one row per trial with its metrics."""
     import random

@@ -71,10 +71,13 @@ def parse_churn_requests(spark: SparkSession, root: str) -> DataFrame:
     return parse_bodies(_requests(spark, root, ["churn"]).select("request_id", "body"), CHURN_REQUEST_FIELDS)
 
 
+def shell_requests(spark: SparkSession, root: str) -> DataFrame:
+    return _requests(spark, root, ["shell_type", "shell_weight"]).select("request_id", "endpoint", "body")
+
+
 def parse_shell_requests(spark: SparkSession, root: str) -> DataFrame:
     """Shell request bodies (numbers bare or quoted) as typed measurement columns."""
-    return parse_bodies(_requests(spark, root, ["shell_type", "shell_weight"]).select("request_id", "body"),
-                        SHELL_REQUEST_FIELDS)
+    return parse_bodies(shell_requests(spark, root), SHELL_REQUEST_FIELDS)
 
 
 def requested_applicant(body: str = "body") -> Column:
@@ -135,6 +138,20 @@ def baseline_histogram_table(values: DataFrame, bins: int = N_BINS) -> DataFrame
     return cont.unionByName(disc)
 
 
+def value_histograms(values: DataFrame, bins: int = N_BINS) -> DataFrame:
+    """Counts of each feature's values (feature, value) in equal bins between its least and greatest one.
+
+    Missing values are counted in bin -1, whose edges are those of the whole range.
+    """
+    ranges = values.groupBy("feature").agg(F.min("value").alias("low"), F.max("value").alias("high"))
+    found = F.when(F.col("value").isNull(), -1).otherwise(equal_width_bin(F.col("value"), F.col("low"), F.col("high"), bins))
+    width = (F.col("high") - F.col("low")) / bins
+    inside = F.col("bin") > 0
+    return values.join(ranges, "feature").withColumn("bin", found.cast("int")).groupBy("feature", "bin", "low", "high").agg(F.count("*").alias("n")) \
+        .select("feature", "bin", F.when(inside, F.col("low") + (F.col("bin") - 1) * width).otherwise(F.col("low")).alias("lo"),
+                F.when(inside, F.col("low") + F.col("bin") * width).otherwise(F.col("high")).alias("hi"), "n")
+
+
 def baseline_histograms(spark: SparkSession, root: str) -> DataFrame:
     """Training distribution of churn features: per value for discrete ones, per equal-width bin otherwise."""
     return baseline_histogram_table(baseline_values(spark, root))

@@ -19,7 +19,8 @@ from tidepool.plans.images import DEFAULT_ANCHORS
 from tidepool.sources.tables import read_table
 
 STRIDES = [8, 16, 32]
-ANCHOR_T = 4.0
+#: An anchor's sides may be less than so many times longer or shorter than a box's.
+MOST_TIMES = 4.0
 
 
 def uniform(seed: int, key: Column, draw: str) -> Column:
@@ -30,42 +31,31 @@ def uniform(seed: int, key: Column, draw: str) -> Column:
 
 # --- anchors and grid cells ---
 
-def assign_anchor_targets(boxes: DataFrame, img_size: int = 640, anchors=DEFAULT_ANCHORS,
-                          strides=STRIDES, anchor_t: float = ANCHOR_T) -> DataFrame:
-    """Each normalised box to every anchor it fits (side ratios < anchor_t) at each output
-    stride, in its own grid cell and in the neighbouring cells its centre is close to."""
-    per_level = len(anchors) // len(strides)
-    levels = F.array(*[F.struct(F.lit(i).alias("anchor"), F.lit(float(s)).alias("stride"),
-                                F.lit(float(a[0]) / s).alias("aw"), F.lit(float(a[1]) / s).alias("ah"),
-                                F.lit(float(img_size) / s).alias("n"))
-                       for i, (a, s) in enumerate((a, strides[i // per_level]) for i, a in enumerate(anchors))])
-    b = boxes.select("image_id", "line_no", "cls", "cx", "cy", "w", "h", F.inline(levels))
-    gx, gy = F.col("cx") * F.col("n"), F.col("cy") * F.col("n")
-    gw, gh = F.col("w") * F.col("n"), F.col("h") * F.col("n")
-    rw, rh = gw / F.col("aw"), gh / F.col("ah")
-    fit = F.when((rw > 0) & (rh > 0), F.greatest(rw, F.try_divide(F.lit(1.0), rw), rh, F.try_divide(F.lit(1.0), rh)))
-    m = b.select("*", gx.alias("gx"), gy.alias("gy"), gw.alias("gw"), gh.alias("gh")).where(fit < anchor_t)
-    gxi, gyi = F.col("n") - F.col("gx"), F.col("n") - F.col("gy")
-
-    def near(g):
-        return (F.col(g) - F.floor(F.col(g)) < 0.5) & (F.col(g) > 1)
-
-    def near_inv(g):
-        return ((g - F.floor(g)) < 0.5) & (g > 1)
-
-    offsets = F.array(
-        F.struct(F.lit("own").alias("cell"), F.lit(0.0).alias("ox"), F.lit(0.0).alias("oy"), F.lit(True).alias("use")),
-        F.struct(F.lit("left").alias("cell"), F.lit(0.5).alias("ox"), F.lit(0.0).alias("oy"), near("gx").alias("use")),
-        F.struct(F.lit("up").alias("cell"), F.lit(0.0).alias("ox"), F.lit(0.5).alias("oy"), near("gy").alias("use")),
-        F.struct(F.lit("right").alias("cell"), F.lit(-0.5).alias("ox"), F.lit(0.0).alias("oy"), near_inv(gxi).alias("use")),
-        F.struct(F.lit("down").alias("cell"), F.lit(0.0).alias("ox"), F.lit(-0.5).alias("oy"), near_inv(gyi).alias("use")),
-    )
-    t = m.select("*", F.inline(offsets)).where("use")
-    gi = F.floor(F.col("gx") - F.col("ox")).cast("int")
-    gj = F.floor(F.col("gy") - F.col("oy")).cast("int")
-    return t.select("image_id", "line_no", "cls", F.col("stride").cast("int").alias("stride"), "anchor", "cell",
-                    gi.alias("gi"), gj.alias("gj"), (F.col("gx") - gi).alias("tx"), (F.col("gy") - gj).alias("ty"),
-                    "gw", "gh")
+def assign_anchor_targets(boxes: DataFrame, img_size: int = 640, anchors=DEFAULT_ANCHORS, strides=STRIDES,
+                          most_times: float = MOST_TIMES) -> DataFrame:
+    """The grid cells and anchors that should predict each normalised box.
+
+    A box belongs to every anchor whose sides are less than ``most_times`` longer or shorter
+    than its own, at the stride of that anchor.  There it is predicted by the cell that holds
+    its centre and by the nearest cell beside it and the nearest above or below, unless the
+    grid ends there.  ``tx`` and ``ty`` lead from a cell's corner to the centre, in cells.
+    """
+    per_stride = len(anchors) // len(strides)
+    shapes = F.array(*[F.struct(F.lit(i).alias("anchor"), F.lit(strides[i // per_stride]).alias("stride"),
+                                F.lit(float(w)).alias("anchor_w"), F.lit(float(h)).alias("anchor_h"))
+                       for i, (w, h) in enumerate(anchors)])
+    wide, high = (F.abs(F.log(F.col(side) * img_size / F.col(f"anchor_{side}"))) < math.log(most_times) for side in "wh")
+    fitting = boxes.select("image_id", "line_no", "cls", "cx", "cy", "w", "h", F.inline(shapes)).where(wide & high)
+
+    cells = F.lit(float(img_size)) / F.col("stride")
+    placed = fitting.withColumns({"x": F.col("cx") * cells, "y": F.col("cy") * cells})
+    nearest = {axis: F.when(F.col(axis) % 1 < 0.5, -1).otherwise(1) for axis in "xy"}
+    step = lambda dx, dy: F.struct(dx.alias("dx"), dy.alias("dy"))
+    steps = F.array(step(F.lit(0), F.lit(0)), step(nearest["x"], F.lit(0)), step(F.lit(0), nearest["y"]))
+    gi, gj = (F.floor(axis).cast("int") + F.col(f"d{axis}") for axis in "xy")
+    return placed.select("*", F.inline(steps)).where(gi.between(0, cells - 1) & gj.between(0, cells - 1)).select(
+        "image_id", "line_no", "cls", "stride", "anchor", gi.alias("gi"), gj.alias("gj"), (F.col("x") - gi).alias("tx"),
+        (F.col("y") - gj).alias("ty"), (F.col("w") * cells).alias("gw"), (F.col("h") * cells).alias("gh"))
 
 
 def assign_anchors(spark: SparkSession, root: str) -> DataFrame:
@@ -74,71 +64,76 @@ def assign_anchors(spark: SparkSession, root: str) -> DataFrame:
     return assign_anchor_targets(valid_boxes(imgs))
 
 
-# --- random perspective ---
+# --- random views ---
+
+#: A box stays if its sides are longer than so many pixels, so much of its area is in view, and no side is so many times the other.
+LEAST_PIXELS, LEAST_IN_VIEW, MOST_SLENDER = 2, 0.1, 20
+
+
+def _product(a: list[list], b: list[list]) -> list[list]:
+    """Product of two 3 x 3 matrices of columns or numbers."""
+    return [[sum((a[i][k] * b[k][j] for k in range(1, 3)), a[i][0] * b[0][j]) for j in range(3)] for i in range(3)]
 
-def augment_boxes(boxes: DataFrame, seed: int = 42, degrees: float = 10.0, translate: float = 0.1,
-                  scale: float = 0.5, shear: float = 2.0, perspective: float = 0.0, flip_lr: float = 0.5) -> DataFrame:
-    """Random perspective / rotation / scale / shear / translation per image applied to box corners.
 
-    Boxes carry image_id, line_no, cls, width, height and normalised cx, cy, w, h.
-    Transformed corners are re-boxed, clipped to the image and kept when sides
-    exceed 2 px, area exceeds 0.1 of the scaled original and aspect is below 20;
-    then a left-right flip with probability ``flip_lr``.
+def random_views(images: DataFrame, seed: int = 42, degrees: float = 10.0, shift: float = 0.1, zoom: float = 0.5,
+                 shear: float = 2.0, tilt: float = 0.0, mirrored: float = 0.5) -> DataFrame:
+    """``images`` (image_id, width, height) with ``zoom`` and ``view``, a 3 x 3 matrix from old to new pixels.
+
+    Each image is seen turned by up to ``degrees``, enlarged or reduced by up to the share
+    ``zoom``, slanted by up to ``shear`` degrees, tilted backwards by up to ``tilt``, moved by
+    up to the share ``shift`` of its sides, and as its mirror image with the chance ``mirrored``.
+    """
+    def draw(name: str, reach: float) -> Column:
+        return (2 * uniform(seed, F.col("image_id"), name) - 1) * reach
+
+    drawn = images.select(
+        "*", F.radians(draw("turn", degrees)).alias("turn"), (1 + draw("zoom", zoom)).alias("zoom"),
+        *[F.tan(F.radians(draw(f"slant {i}", shear))).alias(f"slant{i}") for i in (0, 1)],
+        *[draw(f"tilt {i}", tilt).alias(f"tilt{i}") for i in (0, 1)], *[draw(f"shift {i}", shift).alias(f"shift{i}") for i in (0, 1)],
+        F.when(uniform(seed, F.col("image_id"), "mirror") < mirrored, -1.0).otherwise(1.0).alias("side"))
+    width, height, one, none = F.col("width").cast("double"), F.col("height").cast("double"), F.lit(1.0), F.lit(0.0)
+    cos, sin = F.cos("turn") * F.col("zoom"), F.sin("turn") * F.col("zoom")
+    middle_to_origin = [[one, none, -width / 2], [none, one, -height / 2], [none, none, one]]
+    tilted = [[one, none, none], [none, one, none], [F.col("tilt0"), F.col("tilt1"), one]]
+    turned = [[cos, sin, none], [-sin, cos, none], [none, none, one]]
+    slanted = [[one, F.col("slant0"), none], [F.col("slant1"), one, none], [none, none, one]]
+    moved = [[one, none, F.col("shift0") * width], [none, one, F.col("shift1") * height], [none, none, one]]
+    mirrored_to_middle = [[F.col("side"), none, width / 2], [none, one, height / 2], [none, none, one]]
+    view = middle_to_origin
+    for part in (tilted, turned, slanted, moved, mirrored_to_middle):
+        view = _product(part, view)
+    return drawn.select(*images.columns, "zoom", F.array(*[F.array(*row) for row in view]).alias("view"))
+
+
+def augment_boxes(boxes: DataFrame, seed: int = 42, **reach: float) -> DataFrame:
+    """Labelled boxes (normalised cx, cy, w, h) as a random view of their image shows them, in pixels.
+
+    The new box surrounds the four corners of the old one and ends at the image's edge.  It
+    is left out when hardly any of it can be seen: a side of up to LEAST_PIXELS, up to the
+    share LEAST_IN_VIEW of its enlarged area, or one side MOST_SLENDER times the other.
+    ``reach`` is that of :func:`random_views`; its ``view`` tells how to move the pixels.
     """
-    k = F.col("image_id")
-    W, H = F.col("width").cast("double"), F.col("height").cast("double")
-    a = (uniform(seed, k, "deg") * 2 - 1) * degrees * math.pi / 180
-    s = 1 + (uniform(seed, k, "scale") * 2 - 1) * scale
-    shx = F.tan((uniform(seed, k, "shx") * 2 - 1) * shear * math.pi / 180)
-    shy = F.tan((uniform(seed, k, "shy") * 2 - 1) * shear * math.pi / 180)
-    px = (uniform(seed, k, "px") * 2 - 1) * perspective
-    py = (uniform(seed, k, "py") * 2 - 1) * perspective
-    tx = (0.5 + (uniform(seed, k, "tx") * 2 - 1) * translate) * W
-    ty = (0.5 + (uniform(seed, k, "ty") * 2 - 1) * translate) * H
-    flip = uniform(seed, k, "flip") < flip_lr
-    # M = T @ S @ R @ P @ C, written out; C moves the centre to the origin.
-    cos_, sin_ = F.cos(a) * s, F.sin(a) * s
-    r00, r01, r10, r11 = cos_, sin_, -sin_, cos_
-    s00, s01, s10, s11 = r00 + shx * r10, r01 + shx * r11, shy * r00 + r10, shy * r01 + r11
-    m = boxes.select("*", s00.alias("m00"), s01.alias("m01"), s10.alias("m10"), s11.alias("m11"),
-                     px.alias("m20"), py.alias("m21"), tx.alias("tx"), ty.alias("ty"), s.alias("s"), flip.alias("flip"))
-
-    def warp(x, y):
-        xc, yc = x - W / 2, y - H / 2
-        z = F.col("m20") * xc + F.col("m21") * yc + 1
-        return ((F.col("m00") * xc + F.col("m01") * yc) / z + F.col("tx"),
-                (F.col("m10") * xc + F.col("m11") * yc) / z + F.col("ty"))
-
-    x1 = (F.col("cx") - F.col("w") / 2) * W
-    x2 = (F.col("cx") + F.col("w") / 2) * W
-    y1 = (F.col("cy") - F.col("h") / 2) * H
-    y2 = (F.col("cy") + F.col("h") / 2) * H
-    corners = [warp(x1, y1), warp(x2, y1), warp(x1, y2), warp(x2, y2)]
-    nx1 = F.least(*[c[0] for c in corners])
-    nx2 = F.greatest(*[c[0] for c in corners])
-    ny1 = F.least(*[c[1] for c in corners])
-    ny2 = F.greatest(*[c[1] for c in corners])
-
-    def clip(v, hi):
-        return F.least(F.greatest(v, F.lit(0.0)), hi)
-
-    out = m.select("image_id", "line_no", "cls", "width", "height", "s", "flip",
-                   "m00", "m01", "m10", "m11", "m20", "m21", "tx", "ty",
-                   ((x2 - x1) * F.col("s")).alias("w1"), ((y2 - y1) * F.col("s")).alias("h1"),
-                   clip(nx1, W).alias("x1"), clip(nx2, W).alias("x2"), clip(ny1, H).alias("y1"), clip(ny2, H).alias("y2"))
-    w2, h2 = F.col("x2") - F.col("x1"), F.col("y2") - F.col("y1")
-    eps = 1e-16
-    ar = F.greatest(w2 / (h2 + eps), h2 / (w2 + eps))
-    keep = (w2 > 2) & (h2 > 2) & (w2 * h2 / (F.col("w1") * F.col("h1") + eps) > 0.1) & (ar < 20)
-    kept = out.where(keep)
-    fx1 = F.when(F.col("flip"), W - F.col("x2")).otherwise(F.col("x1"))
-    fx2 = F.when(F.col("flip"), W - F.col("x1")).otherwise(F.col("x2"))
-    return kept.select("image_id", "line_no", "cls", fx1.alias("x1"), "y1", fx2.alias("x2"), "y2", "flip",
-                       "m00", "m01", "m10", "m11", "m20", "m21", "tx", "ty")
+    views = random_views(boxes.select("image_id", "width", "height").distinct(), seed, **reach)
+    seen = boxes.drop("width", "height").join(views, "image_id")
+    corners = F.array(*[F.struct(((F.col("cx") + i * F.col("w") / 2) * F.col("width")).alias("x"),
+                                 ((F.col("cy") + j * F.col("h") / 2) * F.col("height")).alias("y")) for i in (-1, 1) for j in (-1, 1)])
+
+    def along(axis: int) -> Column:
+        row = lambda i, p: F.col("view")[i][0] * p.x + F.col("view")[i][1] * p.y + F.col("view")[i][2]
+        return F.transform("corners", lambda p: row(axis, p) / row(2, p))
+
+    inside = lambda x, side: F.greatest(F.lit(0.0), F.least(x, F.col(side)))
+    seen = seen.withColumn("corners", corners).withColumns({"xs": along(0), "ys": along(1)}).withColumns({
+        "x1": inside(F.array_min("xs"), "width"), "x2": inside(F.array_max("xs"), "width"),
+        "y1": inside(F.array_min("ys"), "height"), "y2": inside(F.array_max("ys"), "height")})
+    sides = F.col("x2") - F.col("x1"), F.col("y2") - F.col("y1")
+    whole = F.col("w") * F.col("width") * F.col("h") * F.col("height") * F.col("zoom") ** 2
+    visible = (F.least(*sides) > LEAST_PIXELS) & (sides[0] * sides[1] > LEAST_IN_VIEW * whole) & (F.greatest(*sides) < MOST_SLENDER * F.least(*sides))
+    return seen.where(visible).select("image_id", "line_no", "cls", "x1", "y1", "x2", "y2", "view")
 
 
 def augment_labels(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
-    """Randomly perspective-warped, re-boxed, clipped and filtered labels (pixels)."""
+    """The labels that remain visible in a random view of each image, in pixels."""
     imgs = read_table(spark, root, "images")
     return augment_boxes(valid_boxes(imgs), seed)
 
