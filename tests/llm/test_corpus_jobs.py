@@ -72,19 +72,41 @@ def test_connected_components(spark):
     assert found == {i: 1 for i in range(1, 41)} | {i: 50 for i in (50, 55, 60)}
 
 
+def without_repeats(rows):
+    """Words, removed words and a digest of the rest for each row, by comparing all windows."""
+    split = [(i, WORD.findall(text or "")) for i, text in rows]
+    starts = defaultdict(set)
+    for i, words in split:
+        for k in range(len(words) - 49):
+            starts[tuple(words[k:k + 50])].add(i)
+    out = []
+    for i, words in split:
+        gone = {p for k in range(len(words) - 49) if min(starts[tuple(words[k:k + 50])]) < i for p in range(k, k + 50)}
+        out.append((i, len(words), len(gone), sha(" ".join(w for k, w in enumerate(words) if k not in gone))))
+    return sorted(out)
+
+
+def passages_removed(df):
+    found = repeated_passages.remove_repeated_passages(df).collect()
+    return sorted((r.doc_id, r.n_words, r.n_removed, r.all_sha256 if r.kept is None else sha(r.kept)) for r in found)
+
+
 def test_repeated_passages(spark, texts):
-    for df, rows in ((documents(spark), DOCUMENTS), (spark.createDataFrame(list(texts.items()), "doc_id long, text string"), texts.items())):
-        first, expected = {}, {}
-        for i, text in rows:
-            words = WORD.findall(text or "")
-            windows = [tuple(words[k:k + 50]) for k in range(len(words) - 49)]
-            gone = {p for k, w in enumerate(windows) if first.get(w, i) < i for p in range(k, k + 50)}
-            for w in windows:
-                first.setdefault(w, i)
-            expected[i] = (len(words), len(gone), sha(" ".join(w for k, w in enumerate(words) if k not in gone)))
-        found = repeated_passages.remove_repeated_passages(df).collect()
-        assert len(found) == len(rows)
-        assert {r.doc_id: (r.n_words, r.n_removed, r.all_sha256 if r.kept is None else sha(r.kept)) for r in found} == expected
+    assert passages_removed(documents(spark)) == without_repeats(DOCUMENTS)
+    assert passages_removed(spark.createDataFrame(list(texts.items()), "doc_id long, text string")) == without_repeats(texts.items())
+
+
+def test_repeated_passages_of_rows_that_share_an_id(spark):
+    a, b, c = (" ".join(f"{x}{i}" for i in range(90)) for x in "abc")
+    rows = [(5, a), (5, f"x {b}"), (5, f"x {b}"), (7, c), (7, f"{b} {a}"), (7, f"y {a} y"), (8, f"{a[:300]} z {c}")]
+    assert passages_removed(spark.createDataFrame(rows, "doc_id long, text string")) == without_repeats(rows)
+
+
+def test_automata_find_the_passages(spark, monkeypatch):
+    shared = " ".join(f"s{i}" for i in range(60))
+    df = spark.createDataFrame([(1, f"a {shared} b"), (2, f"c d {shared}")], "doc_id long, text string")
+    assert [r[2] for r in passages_removed(df)] == [0, 60]
+    assert [p.tolist() for p in repeated_passages.locate([f"a {shared} b".encode().split(), b"s1 s2".split()], {shared[:len(" ".join(shared.split()[:10]))]})] == [[1], []]
 
 
 def test_benchmark_passages(spark):

@@ -5,10 +5,11 @@ all windows, each window names one phrase of ten words, the one with the smalles
 equal windows name equal phrases, and neighbouring windows mostly share theirs.  Only
 windows whose phrase occurs in several documents can recur.
 
-Those phrases are compiled to Aho-Corasick automata, one for each shard of the documents
-that hold them, and the shard's documents are read through it.  The windows around the
-phrases found are then confirmed by the hashes of all their words, and each one that
-starts in an earlier document too takes its words out of the later one.
+The words of those phrases are compiled to Aho-Corasick automata, one for each shard of the
+documents that name them, and the shard's documents are streamed through it, which tells
+where every phrase occurs.  The windows around these places are then confirmed by 128-bit
+hashes of all their words, and each one that starts in an earlier document too takes its
+words out of the later one.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidepool.llm.hot_keys import join_counted
 from tidepool.llm.text_columns import with_text_columns
 from tidepool.llm.word_windows import WordHashes
 from tidepool.session import cut_lineage
@@ -32,7 +34,7 @@ PHRASE_WORDS = 10
 #: Phrases in one automaton, which takes about 4 kB for each.
 SHARD_PHRASES = 20_000
 
-_SUMMARY = "n_words long, all_sha256 string, phrases array<long>, places array<int>"
+_ROW = ["doc_id", "text_hash"]
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -54,20 +56,30 @@ def phrase_places(hashes: WordHashes) -> tuple[np.ndarray, np.ndarray]:
     return phrases, views.argmin(axis=1) + np.arange(len(views))
 
 
-def _summary(text: str | None) -> tuple[int, str, list[int], list[int]]:
-    """Number and digest of the words, and hashes and places of the phrases that the windows name."""
+def _summary(text: str | None) -> tuple[int, str, list[int]]:
+    """Number and digest of the words, and hashes of the phrases that the windows name."""
     words = words_of(text)
     phrases, named = phrase_places(WordHashes(words))
-    places = np.unique(named)
-    return len(words), _digest(words), phrases[places].view(np.int64), places.astype(np.int32)
+    return len(words), _digest(words), np.unique(phrases[named]).view(np.int64)
 
 
-def locate(texts: list[list[bytes]], places: list[np.ndarray]) -> list[np.ndarray]:
-    """Where the phrases at ``places`` of any of the texts occur in each of them."""
+def _wording(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The words of each document's ``wanted`` phrases."""
+    for batch in batches:
+        out = []
+        for text, wanted in zip(batch["text"], batch["wanted"]):
+            words = words_of(text)
+            phrases = WordHashes(words).windows(PHRASE_WORDS).view(np.int64)
+            found, places = np.unique(phrases, return_index=True)
+            out += [(int(phrases[p]), b" ".join(words[p:p + PHRASE_WORDS]).decode()) for p in places[np.isin(found, wanted)]]
+        yield pd.DataFrame(out, columns=["phrase", "words"]).astype({"phrase": "int64"})
+
+
+def locate(texts: list[list[bytes]], phrases: set[str]) -> list[np.ndarray]:
+    """Where any of the ``phrases`` occurs in each of the texts, by one automaton over all of them."""
     automaton = ahocorasick.Automaton()
-    for words, starts in zip(texts, places):
-        for p in starts:
-            automaton.add_word((b" " + b" ".join(words[p:p + PHRASE_WORDS]) + b" ").decode("latin-1"), True)
+    for phrase in phrases:
+        automaton.add_word(f" {phrase} ".encode().decode("latin-1"), True)
     automaton.make_automaton()
     found = []
     for words in texts:
@@ -79,31 +91,27 @@ def locate(texts: list[list[bytes]], places: list[np.ndarray]) -> list[np.ndarra
 
 
 def _recurring_windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The windows of each document whose phrase recurs: ``hash``, ``doc_id`` and ``place``."""
-    def windows(ids: list[int], texts: list[list[bytes]], places: list[np.ndarray]) -> pd.DataFrame:
+    """The windows of each document whose phrase recurs: two hashes, the document and the window's place."""
+    def windows(rows: list[tuple], phrases: set[str]) -> pd.DataFrame:
         out = []
-        for doc_id, words, found in zip(ids, texts, locate(texts, places)):
+        for (doc_id, text_hash, words), found in zip(rows, locate([r[2] for r in rows], phrases)):
             hashes = WordHashes(words)
-            phrases, named = phrase_places(hashes)
-            recurs = np.zeros(len(phrases), bool)
-            recurs[found] = True
-            starts = np.flatnonzero(recurs[named])
-            out.append(pd.DataFrame({"hash": hashes.windows(WINDOW_WORDS)[starts].view(np.int64), "doc_id": doc_id,
-                                     "place": starts.astype(np.int32)}))
+            named = phrase_places(hashes)[1]
+            starts = np.flatnonzero(np.isin(named, found))
+            both = [h.windows(WINDOW_WORDS)[starts].view(np.int64) for h in (hashes, WordHashes(words, digits=1))]
+            out.append(pd.DataFrame({"hash": both[0], "check": both[1], "doc_id": doc_id, "text_hash": text_hash, "place": starts.astype(np.int32)}))
         return pd.concat(out)
 
-    ids, texts, places, held = [], [], [], 0
+    rows, phrases = [], set()
     for batch in batches:
-        for doc_id, text, starts in zip(batch["doc_id"], batch["text"], batch["places"]):
-            ids.append(doc_id)
-            texts.append(words_of(text))
-            places.append(starts)
-            held += len(starts)
-            if held >= SHARD_PHRASES:
-                yield windows(ids, texts, places)
-                ids, texts, places, held = [], [], [], 0
-    if ids:
-        yield windows(ids, texts, places)
+        for doc_id, text_hash, text, wanted in zip(batch["doc_id"], batch["text_hash"], batch["text"], batch["wanted"]):
+            rows.append((doc_id, text_hash, words_of(text)))
+            phrases.update(wanted)
+            if len(phrases) >= SHARD_PHRASES:
+                yield windows(rows, phrases)
+                rows, phrases = [], set()
+    if rows:
+        yield windows(rows, phrases)
 
 
 def without_windows(words: list[bytes], places: np.ndarray) -> list[bytes]:
@@ -130,28 +138,35 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
 
     ``kept`` has the words left in a changed document, joined by blanks; it is null where
     nothing was removed, and ``all_sha256`` is the digest of all words.  Texts of fewer
-    words than a window, empty and null ones stay whole.  Rows that repeat a doc_id do not
-    take words from each other, and rows without one neither lose words nor take any.
+    words than a window, empty and null ones stay whole.  Rows that repeat a doc_id, with
+    one text or several, do not take words from each other, and rows without one neither
+    lose words nor take any.
     """
-    summary = cut_lineage(with_text_columns(documents, _SUMMARY, lambda: lambda texts: map(_summary, texts), keep=["doc_id"]))
+    rows = documents.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
+    summary = cut_lineage(with_text_columns(rows, "n_words long, all_sha256 string, phrases array<long>",
+                                            lambda: lambda texts: map(_summary, texts), keep=_ROW))
     long_enough = summary.where((F.col("n_words") >= WINDOW_WORDS) & F.col("doc_id").isNotNull())
 
     # A whole copy of an earlier document loses all its words and names no window that the earlier one lacks.
     firsts = long_enough.groupBy("all_sha256").agg(F.min("doc_id").alias("first"))
     distinct = long_enough.join(firsts.select("all_sha256", F.col("first").alias("doc_id")), ["all_sha256", "doc_id"], "left_semi")
 
-    phrases = distinct.select("doc_id", F.explode(F.arrays_zip("phrases", "places")).alias("p")) \
-        .select("doc_id", F.col("p.phrases").alias("phrase"), F.col("p.places").alias("place"))
-    recurring = phrases.groupBy("phrase").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")) \
-        .where("low < high").select("phrase")
-    held = phrases.join(recurring, "phrase").groupBy("doc_id").agg(F.collect_set("place").alias("places"))
-    holding = cut_lineage(documents.select("doc_id", "text").join(held, "doc_id"))
-
-    windows = cut_lineage(holding.mapInPandas(_recurring_windows, "hash long, doc_id long, place int"))
-    earliest = windows.groupBy("hash").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
-    later = windows.join(earliest, "hash").where(F.col("doc_id") > F.col("first")) \
-        .groupBy("doc_id").agg(F.collect_set("place").alias("places"))
-    changed = holding.select("doc_id", "text").join(later, "doc_id") \
+    phrases = distinct.select(*_ROW, F.explode("phrases").alias("phrase"))
+    recurring = phrases.groupBy("phrase").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.count("*").alias("n")) \
+        .where("low < high").drop("high")
+    named = cut_lineage(join_counted(phrases, cut_lineage(recurring), ["phrase"]))
+    sources = named.where("doc_id = low").groupBy(*_ROW).agg(F.collect_set("phrase").alias("wanted"))
+    wording = rows.join(sources, _ROW).mapInPandas(_wording, "phrase long, words string").distinct()
+    counted = named.groupBy("phrase").agg(F.count("*").alias("n")).join(wording, "phrase")
+    held = join_counted(named.drop("low"), cut_lineage(counted), ["phrase"]).groupBy(*_ROW).agg(F.collect_set("words").alias("wanted"))
+    holding = cut_lineage(rows.join(held, _ROW))
+
+    windows = cut_lineage(holding.mapInPandas(_recurring_windows, "hash long, check long, doc_id long, text_hash long, place int"))
+    earliest = windows.groupBy("hash", "check").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.count("*").alias("n")) \
+        .where("first < last").drop("last")
+    later = join_counted(windows, cut_lineage(earliest), ["hash", "check"]).where(F.col("doc_id") > F.col("first")) \
+        .groupBy(*_ROW).agg(F.collect_set("place").alias("places"))
+    changed = holding.select(*_ROW, "text").join(later, _ROW) \
         .mapInPandas(_cut, "doc_id long, all_sha256 string, n_removed long, kept string") \
         .dropDuplicates(["doc_id", "all_sha256"])
 

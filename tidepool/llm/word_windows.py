@@ -10,7 +10,8 @@ from __future__ import annotations
 import numpy as np
 
 _random = np.random.Generator(np.random.PCG64(20240607))
-_DIGITS = _random.integers(1, 1 << 63, 256, dtype=np.uint64)
+#: Two sets of digits give two independent hashes.
+_DIGITS = _random.integers(1, 1 << 63, (2, 256), dtype=np.uint64)
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 
@@ -41,7 +42,7 @@ def mixed(x: np.ndarray) -> np.ndarray:
 class WordHashes:
     """The words of a text (bytes without blanks), and the hashes of its windows."""
 
-    def __init__(self, words: list[bytes]):
+    def __init__(self, words: list[bytes], digits: int = 0):
         self.n_words = len(words)
         if not words:
             return
@@ -50,7 +51,7 @@ class WordHashes:
         self._ends = np.cumsum(sizes + 1) - 1
         self._starts = self._ends - sizes
         self._sums = np.zeros(len(joined) + 1, np.uint64)
-        np.cumsum(_DIGITS[joined] * _UP.upto(len(joined)), out=self._sums[1:])
+        np.cumsum(_DIGITS[digits][joined] * _UP.upto(len(joined)), out=self._sums[1:])
         self._shift = _DOWN.upto(len(joined))
 
     def windows(self, size: int) -> np.ndarray:
