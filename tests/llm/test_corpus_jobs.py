@@ -142,9 +142,11 @@ def test_short_benchmark_items_alone_drop_no_document(spark, tmp_path):
     assert {r.doc_id for r in kept.collect()} == {1, 2, 5, 6}
 
 
-def test_fingerprints_and_edited_texts(spark, monkeypatch):
-    monkeypatch.setattr(fingerprints, "RANGE_ROWS", 3)
-    rows = [(i, t) for i, t in dict(DOCUMENTS).items()]
+@pytest.mark.parametrize("parts, range_rows, far", [(1, 3, 20), (4, 1, 10 ** 15), (128, 2000, -10 ** 15)])
+def test_fingerprints_and_edited_texts(spark, monkeypatch, parts, range_rows, far):
+    monkeypatch.setattr(fingerprints, "PARTS", parts)
+    monkeypatch.setattr(fingerprints, "RANGE_ROWS", range_rows)
+    rows = [*dict(DOCUMENTS).items(), (far, "far away from all others")]
     found = {r.doc_id: r for r in fingerprints.fingerprint_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     rows.sort()
     for (i, text), (j, following) in zip(rows, rows[1:] + rows[:1]):
@@ -157,6 +159,16 @@ def test_fingerprints_and_edited_texts(spark, monkeypatch):
     assert found[4].fingerprint == found[5].fingerprint
 
 
+def test_near_documents_are_counted_among_all(spark):
+    base = np.random.default_rng(8).integers(0, 2 ** 62, 30).tolist()
+    rows = [(i, base[i % 30] ^ (i % 7)) for i in range(300)] + [(None, base[0])]
+    found = fingerprints.count_near(spark.createDataFrame(rows, "doc_id long, fingerprint long")).collect()
+    assert len(found) == len(rows)
+    for r in found:
+        near = sum((r.fingerprint ^ other).bit_count() <= 3 for _, other in rows) - 1
+        assert r.n_near == (near if r.doc_id is not None and r.doc_id % 50 == 0 else None)
+
+
 def test_near_fingerprints_match_all_pairs(spark):
     base = np.random.default_rng(5).integers(-2 ** 62, 2 ** 62, 40).tolist()
     values = base + [b ^ (1 << k) ^ (1 << (k * 7 % 64 or 1)) for k, b in enumerate(base[:20])] + [base[0] ^ 0b1111]

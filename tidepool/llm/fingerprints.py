@@ -15,13 +15,14 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidepool.session import cut_lineage
 from tidepool.sources.tables import read_table
 
 RADIUS = 3
 #: Search for what is near every 50th document.
 QUERY_STEP = 50
-#: Documents that are put in order together; there are at most MOST_RANGES ranges of them.
-RANGE_ROWS, MOST_RANGES = 2000, 65_536
+#: Documents that are put in order together, about, and the parts with equally many documents that are cut into such ranges.
+RANGE_ROWS, PARTS = 2000, 128
 
 #: The lowest bit of each half of a long.
 _HALVES = 0x0000000100000001
@@ -84,11 +85,15 @@ def with_next_text(documents: DataFrame) -> DataFrame:
     first document of the range behind it as one more row, where ``borrowed`` is true.
     Null ids come first; documents with one id are ordered by their texts' hashes.
     """
-    low, high, n = documents.agg(F.min("doc_id"), F.max("doc_id"), F.count("*")).first()
-    ranges = min(MOST_RANGES, 1 + n // RANGE_ROWS)
-    width = 1 if low is None else (high - low) // ranges + 1
+    shares = [i / PARTS for i in range(PARTS + 1)]
+    edges, n = documents.agg(F.percentile_approx("doc_id", shares, 10_000), F.count("*")).first()
+    edges = sorted(set(edges or [0]))
+    per_part = 1 + n // (PARTS * RANGE_ROWS)
+    part = F.size(F.filter(F.array(*map(F.lit, edges)), lambda e: e <= F.col("doc_id")))  # 0 and the last are open to one side
+    start, end = (F.element_at(F.array(*map(F.lit, side)), part + 1) for side in ([edges[0]] + edges, edges + [edges[-1] + 1]))
+    step = F.least(F.floor((F.col("doc_id") - start) * per_part / (end - start + 1)), F.lit(per_part - 1))
     ordered = documents.select(
-        F.coalesce(F.floor((F.col("doc_id") - F.lit(low or 0)) / width), F.lit(-1)).alias("range"),
+        F.when(F.col("doc_id").isNull(), -1).otherwise(part * per_part + F.greatest(step, F.lit(0))).cast("long").alias("range"),
         "doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("_tie", F.xxhash64("text"))
     everything = Window.partitionBy(F.lit(0)).orderBy("range")
     firsts = ordered.groupBy("range").agg(F.min(F.struct("doc_id", "_tie")).alias("_first")) \
@@ -131,12 +136,27 @@ def fingerprint_documents(documents: DataFrame) -> DataFrame:
         .select("doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "next_fingerprint")
 
 
+def count_near(prints: DataFrame, step: int = QUERY_STEP, radius: int = RADIUS) -> DataFrame:
+    """``prints`` (doc_id, fingerprint and other columns) with ``n_near`` for each doc_id that ``step`` divides.
+
+    It is the number of other rows, of all, whose fingerprint differs in up to ``radius``
+    bits; null for all other rows.
+    """
+    counts = prints.groupBy("fingerprint").agg(F.count("*").alias("n_equal"))
+    asked = prints.where(F.col("doc_id") % step == 0).select("fingerprint").distinct()
+    near = near_fingerprints(asked, counts, radius).join(counts, "fingerprint").groupBy("query").agg(F.sum("n_equal").alias("n_other"))
+    found = asked.join(counts, "fingerprint").join(near.withColumnRenamed("query", "fingerprint"), "fingerprint", "left") \
+        .select("fingerprint", (F.col("n_equal") - 1 + F.coalesce("n_other", F.lit(0))).alias("n_near"))
+    chosen = F.coalesce(F.col("doc_id") % step == 0, F.lit(False))
+    return prints.where(chosen).join(found, "fingerprint").unionByName(prints.where(~chosen), allowMissingColumns=True)
+
+
 def document_fingerprints(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Fingerprint of each document, its likeness to an edited copy and to the next document."""
-    prints = fingerprint_documents(read_table(spark, sf_dir, "documents").select("doc_id", "text"))
+    """Fingerprint of each document, its likeness to an edited copy and to the next document, and how many are near every 50th."""
+    prints = count_near(cut_lineage(fingerprint_documents(read_table(spark, sf_dir, "documents").select("doc_id", "text"))))
     as_text = lambda c: F.lower(F.lpad(F.hex(c), 16, "0"))
     return prints.select(
         "doc_id", "n_chars", "edited_sha256", as_text("fingerprint").alias("fingerprint"),
         as_text("edited_fingerprint").alias("edited_fingerprint"),
         likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
-        likeness(F.col("fingerprint"), F.col("next_fingerprint")).alias("near_next"))
+        likeness(F.col("fingerprint"), F.col("next_fingerprint")).alias("near_next"), "n_near")
