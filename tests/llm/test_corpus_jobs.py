@@ -316,6 +316,22 @@ def test_teasers_are_no_article():
     assert main_text.read_page(page) == ([], ["A long text that no element marks"])
 
 
+def test_forms_are_no_text_unless_they_wrap_the_page():
+    assert main_text.read_page("<form>Search this site</form><p>alone</p>") == ([], ["alone"])
+    assert main_text.read_page("<form><h1>Title</h1><p>The whole page</p></form>") == ([], ["Title", "The whole page"])
+    assert main_text.read_page("<p>a</p><form><p>b</p><form>c</form></form><div>d</div>") == ([], ["a", "d"])
+
+
+def test_unmarked_pages_lose_the_lines_of_their_site(spark):
+    """Pages of one site whose marks tell nothing: only the comparison with their neighbours can clean them."""
+    def page(i):
+        return (f"<div>Our site</div><div>Home | News</div><form><input>Your name</form><h1>Day {i}</h1><p>It rained {i} times.</p>"
+                f"<div>Read more</div><p>Then the sun came out {i} times.</p><div>All rights reserved</div>")
+    rows = [(i, f"https://news.example/day/{i:03}", page(i)) for i in range(60)]
+    found = main_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in found} == {i: f"Day {i}\n\nIt rained {i} times.\n\nThen the sun came out {i} times." for i in range(60)}
+
+
 def test_common_lines_are_a_longest_common_subsequence():
     rng = np.random.default_rng(4)
     for _ in range(200):
