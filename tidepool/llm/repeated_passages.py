@@ -155,11 +155,13 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
     recurring = phrases.groupBy("phrase").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.count("*").alias("n")) \
         .where("low < high").drop("high")
     named = cut_lineage(join_counted(phrases, cut_lineage(recurring), ["phrase"]))
-    sources = named.where("doc_id = low").groupBy(*_ROW).agg(F.collect_set("phrase").alias("wanted"))
-    wording = rows.join(sources, _ROW).mapInPandas(_wording, "phrase long, words string").distinct()
+    # The texts that name a recurring phrase are exchanged once; each phrase is worded by the first document that has it.
+    own = named.groupBy(*_ROW).agg(F.collect_set(F.when(F.col("doc_id") == F.col("low"), F.col("phrase"))).alias("wanted"))
+    naming = cut_lineage(rows.join(own, _ROW))
+    wording = naming.where(F.size("wanted") > 0).mapInPandas(_wording, "phrase long, words string").distinct()
     counted = named.groupBy("phrase").agg(F.count("*").alias("n")).join(wording, "phrase")
     held = join_counted(named.drop("low"), cut_lineage(counted), ["phrase"]).groupBy(*_ROW).agg(F.collect_set("words").alias("wanted"))
-    holding = cut_lineage(rows.join(held, _ROW))
+    holding = cut_lineage(naming.drop("wanted").join(held, _ROW))
 
     windows = cut_lineage(holding.mapInPandas(_recurring_windows, "hash long, check long, doc_id long, text_hash long, place int"))
     earliest = windows.groupBy("hash", "check").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.count("*").alias("n")) \
