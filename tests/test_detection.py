@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tidepool.operators import boxes
 from tidepool.operators.boxes import greedy_suppress, overlap_pairs, pair_metrics
 from tidepool.plans import detection
 from tidepool.session import shared_dir
@@ -35,6 +36,21 @@ def test_worked_case_suppression(spark):
     assert kept == [1, 3]
 
 
+def test_crowds_of_near_copies(spark, monkeypatch):
+    """A hundred thousand near copies of one box, and the same few boxes swept in a task or decided in rounds."""
+    crowd = spark.range(100_000).select(F.col("id").alias("det_id"), (F.col("id") % 977 / 1000).alias("conf"), (F.col("id") % 31 / 100).alias("x1"),
+                                        F.lit(0.0).alias("y1"), (100 + F.col("id") % 29 / 100).alias("x2"), F.lit(80.0).alias("y2"), F.lit(1).alias("g"))
+    assert [r["det_id"] for r in greedy_suppress(crowd, ["g"], 0.5).collect()] == [976]
+    rng = np.random.default_rng(2)
+    corners = rng.integers(0, 60, (400, 2)).astype(float)
+    rows = [(i, float(rng.integers(0, 9)), *c.tolist(), *(c + rng.integers(0, 30, 2)).tolist(), i % 2) for i, c in enumerate(corners)]
+    few = spark.createDataFrame(rows, "det_id long, conf double, x1 double, y1 double, x2 double, y2 double, g int")
+    whole = {r["det_id"] for r in greedy_suppress(few, ["g"], 0.3).collect()}
+    monkeypatch.setattr(boxes, "SWEPT_BOXES", 50)
+    assert whole == {r["det_id"] for r in greedy_suppress(few, ["g"], 0.3).collect()}
+    assert whole == {r["det_id"] for g in (0, 1) for r in _greedy([r.asDict() for r in few.where(f"g = {g}").collect()], 0.3)}
+
+
 def test_suppression_equals_plain_greedy_loop(spark, sf01):
     dets = spark.read.parquet(sf01 + "/detections.parquet")
     got = {r["det_id"] for r in detection.suppress_overlaps(spark, sf01).collect()}

@@ -6,10 +6,12 @@ covers, pairs meet on (group, cell), and a pair is kept only in the cell that
 holds the top-left corner of its intersection, so it is emitted once.  A
 crowded image is spread over its cells instead of landing in one task.
 
-``greedy_suppress`` is exact greedy non-maximum suppression as rounds of
-joins: a box whose stronger overlapping boxes are all decided is kept when
-none of them was kept, and suppressed as soon as one was.  Only pairs above
-the IoU threshold are ever materialised.
+``greedy_suppress`` is exact greedy non-maximum suppression.  A group's boxes
+are swept from the strongest to the weakest and compared with kept ones only,
+so a crowd of near copies costs one comparison each.  A group too large for
+one task is decided in rounds of joins instead: a box whose stronger
+overlapping boxes are all decided is kept when none of them was kept, and
+suppressed as soon as one was.
 """
 
 from __future__ import annotations
@@ -17,10 +19,15 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidepool.session import cut_lineage
+from tidepool.session import cut_lineage, ship_package
+
+#: The most boxes of a group that one task sweeps.
+SWEPT_BOXES = 200_000
 
 
 def area(x1: Column, y1: Column, x2: Column, y2: Column) -> Column:
@@ -79,8 +86,22 @@ def overlap_pairs(a: DataFrame, b: DataFrame, group: Sequence[str], a_id: str, b
     return j.where(own & pos).drop("_gx", "_gy")
 
 
-def greedy_suppress(dets: DataFrame, group: Sequence[str], iou_threshold: float, id_col: str = "det_id",
-                    score: str = "conf", cell: float = 128.0, checkpoint_every: int = 4) -> DataFrame:
+def swept(boxes: np.ndarray, iou_threshold: float) -> list[int]:
+    """Places of the boxes (x1, y1, x2, y2; strongest first) that no stronger kept one overlaps by more than the threshold."""
+    kept, left = [], np.arange(len(boxes))
+    while len(left):
+        best, left = left[0], left[1:]
+        kept.append(int(best))
+        x1, y1, x2, y2 = boxes[best]
+        others = boxes[left].T
+        shared = np.clip(np.minimum(x2, others[2]) - np.maximum(x1, others[0]), 0, None) \
+            * np.clip(np.minimum(y2, others[3]) - np.maximum(y1, others[1]), 0, None)
+        union = (x2 - x1) * (y2 - y1) + (others[2] - others[0]) * (others[3] - others[1]) - shared
+        left = left[~((shared > 0) & (shared / np.where(union > 0, union, np.inf) > iou_threshold))]
+    return kept
+
+
+def greedy_suppress(dets: DataFrame, group: Sequence[str], iou_threshold: float, id_col: str = "det_id", score: str = "conf") -> DataFrame:
     """Ids of the boxes greedy suppression keeps, per ``group``.
 
     Order is ``score`` descending, then ``id_col`` ascending.  A box is dropped
@@ -88,7 +109,25 @@ def greedy_suppress(dets: DataFrame, group: Sequence[str], iou_threshold: float,
     a dropped box suppresses nothing.  Result: (id_col) of kept boxes.
     """
     group = list(group)
+    ship_package(dets.sparkSession)
     boxes = dets.select(*group, id_col, score, "x1", "y1", "x2", "y2")
+    crowded = boxes.groupBy(*group).count().where(F.col("count") > SWEPT_BOXES).drop("count")
+
+    def sweep(of_group: pd.DataFrame) -> pd.DataFrame:
+        ordered = of_group.sort_values([score, id_col], ascending=[False, True])
+        return ordered[[id_col]].iloc[swept(ordered[["x1", "y1", "x2", "y2"]].to_numpy(float), iou_threshold)]
+
+    id_type = boxes.schema[id_col].dataType.simpleString()
+    if crowded.isEmpty():
+        return boxes.groupBy(*group).applyInPandas(sweep, f"`{id_col}` {id_type}")
+    crowded = cut_lineage(crowded)
+    kept = boxes.join(crowded, group, "left_anti").groupBy(*group).applyInPandas(sweep, f"`{id_col}` {id_type}")
+    return kept.unionByName(_suppress_in_rounds(boxes.join(crowded, group, "left_semi"), group, iou_threshold, id_col, score))
+
+
+def _suppress_in_rounds(boxes: DataFrame, group: list[str], iou_threshold: float, id_col: str, score: str,
+                        cell: float = 128.0, checkpoint_every: int = 4) -> DataFrame:
+    """What :func:`greedy_suppress` keeps, found by joining overlapping boxes."""
     pairs = overlap_pairs(boxes, boxes, group, id_col, id_col, cell)
     scores = boxes.select(F.col(id_col).alias("_id"), F.col(score).alias("_s"))
     pairs = (pairs.join(scores.withColumnRenamed("_id", f"a_{id_col}").withColumnRenamed("_s", "a_s"), f"a_{id_col}")

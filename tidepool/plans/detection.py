@@ -9,6 +9,8 @@ aggregations, which combine partially before the shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -165,56 +167,51 @@ def match_detections(spark: SparkSession, root: str) -> DataFrame:
     return matched_detections(spark, root)
 
 
-def _curves(matched: DataFrame) -> DataFrame:
-    """Cumulative TP and position per model, class and threshold, in (conf desc, det_id) order."""
-    rows = matched.select("model", "cls", "det_id", "conf", F.posexplode("correct").alias("k", "tp"))
-    rows = rows.withColumn("tp", F.col("tp").cast("long")).withColumn("one", F.lit(1))
-    return running_sums(rows, ["model", "cls", "k"], ["conf", "det_id"], ["tp", "one"], descending=[True, False])
+def _curves(matched: DataFrame, thresholds: Sequence[int]) -> DataFrame:
+    """Position (``cum_one``) and true positives so far (``cum_tp<k>``) of each detection, per model and class.
+
+    Detections are in order of falling confidence, then det_id; one pass counts for all ``thresholds``.
+    """
+    hits = matched.select("model", "cls", "det_id", "conf", F.lit(1).alias("one"),
+                          *[F.col("correct")[k].cast("long").alias(f"tp{k}") for k in thresholds])
+    return running_sums(hits, ["model", "cls"], ["conf", "det_id"], ["one", *[f"tp{k}" for k in thresholds]], descending=[True, False])
 
 
 def average_precision_table(matched: DataFrame, truth: DataFrame) -> DataFrame:
-    """AP per model, truth class and IoU threshold: envelope, 101-point interpolation, trapezoid."""
-    spark = matched.sparkSession
-    n_gt = truth.groupBy("cls").agg(F.count(F.lit(1)).alias("n_gt"))
-    models = matched.select("model").distinct()
-    curve = cut_lineage(_curves(matched)).join(F.broadcast(n_gt), "cls")
-    pts = curve.select("model", "cls", "k", F.col("cum_one").alias("pos"),
-                       (F.col("cum_tp") / F.col("n_gt")).alias("recall"),
-                       (F.col("cum_tp") / F.col("cum_one")).alias("precision"))
-    last = pts.groupBy("model", "cls", "k").agg(F.max("pos").alias("n"), F.max("recall").alias("r_last"))
-    start = last.select("model", "cls", "k", F.lit(0).cast("long").alias("pos"), F.lit(0.0).alias("recall"),
-                        F.lit(1.0).alias("precision"))
-    end = last.select("model", "cls", "k", (F.col("n") + 1).alias("pos"),
-                      F.least(F.col("r_last") + 0.001, F.lit(1.0)).alias("recall"), F.lit(0.0).alias("precision"))
-    allp = pts.unionByName(start).unionByName(end)
-    env = running_sums(allp, ["model", "cls", "k"], ["pos"], ["precision"], descending=True, prefix="env_",
-                       func="max")
-    env = cut_lineage(env.select("model", "cls", "k", "pos", "recall", F.col("env_precision").alias("p")))
-    nxt = env.select("model", "cls", "k", (F.col("pos") - 1).alias("pos"), F.col("recall").alias("r_next"),
-                     F.col("p").alias("p_next"))
-    seg = env.join(nxt, ["model", "cls", "k", "pos"], "left")
-    # grid points x_j = j / 100 with recall <= x_j < next recall belong to this segment
-    lo = F.greatest(F.floor(F.col("recall") * 100) - 1, F.lit(0))
-    hi = F.when(F.col("r_next").isNull(), F.lit(100)).otherwise(F.least(F.ceil(F.col("r_next") * 100) + 1, F.lit(100)))
-    grid = seg.withColumn("j", F.explode(F.sequence(lo.cast("int"), hi.cast("int"))))
-    x = F.when(F.col("j") == 100, F.lit(1.0)).otherwise(F.col("j") * F.lit(0.01))
-    inside = (F.col("recall") <= x) & (F.col("r_next").isNull() | (x < F.col("r_next")))
-    y = F.when(F.col("r_next").isNull() | (F.col("r_next") == F.col("recall")), F.col("p")) \
-         .otherwise(F.col("p") + (F.col("p_next") - F.col("p")) * (x - F.col("recall")) / (F.col("r_next") - F.col("recall")))
-    interp = grid.where(inside).select("model", "cls", "k", "j", x.alias("x"), y.alias("y"))
-    nxt2 = interp.select("model", "cls", "k", (F.col("j") - 1).alias("j"), F.col("x").alias("x2"), F.col("y").alias("y2"))
-    trap = interp.join(nxt2, ["model", "cls", "k", "j"]).groupBy("model", "cls", "k").agg(
-        F.sum((F.col("x2") - F.col("x")) * (F.col("y") + F.col("y2")) / 2).alias("ap"))
-    thr = spark.createDataFrame([(i, t) for i, t in enumerate(IOU_THRESHOLDS)], "k int, iou_threshold double")
-    # every model x class with truth x threshold; the classes (a bounded vocabulary) are listed
-    # once and exploded per model, so no pairing of two tables is needed
-    classes = _bounded_list(n_gt.select("cls", "n_gt"), 10_000)
-    cls_arr = F.array(*[F.struct(F.lit(int(c)).alias("cls"), F.lit(int(n)).alias("n_gt")) for c, n in classes])
-    keys = models.select("model", F.inline(cls_arr)) \
-                 .select("*", F.explode(F.array(*[F.lit(i) for i in range(len(IOU_THRESHOLDS))])).alias("k"))
-    out = keys.join(trap, ["model", "cls", "k"], "left").join(F.broadcast(thr), "k")
-    return out.select("model", "cls", "iou_threshold", F.col("n_gt").cast("bigint").alias("n_gt"),
-                      F.coalesce("ap", F.lit(0.0)).alias("ap"))
+    """AP per model, truth class and IoU threshold: envelope, 101-point interpolation, trapezoid.
+
+    A point of the curve is one row with the recall and precision at all thresholds.  Only
+    where the curve passes one of the 101 recalls does a threshold get a row of its own.
+    """
+    ks = range(len(IOU_THRESHOLDS))
+    key = ["model", "cls"]
+    n_gt = cut_lineage(truth.groupBy("cls").agg(F.count(F.lit(1)).alias("n_gt")))
+    curve = _curves(matched, ks).join(F.broadcast(n_gt), "cls")
+    points = cut_lineage(curve.select(*key, F.col("cum_one").alias("pos"), *[(F.col(f"cum_tp{k}") / F.col("n_gt")).alias(f"r{k}") for k in ks],
+                                      *[(F.col(f"cum_tp{k}") / F.col("cum_one")).alias(f"p{k}") for k in ks]))
+    last = points.groupBy(*key).agg(F.max("pos").alias("pos"), *[F.max(f"r{k}").alias(f"r{k}") for k in ks])
+    start = last.select(*key, F.lit(0).cast("long").alias("pos"), *[F.lit(0.0).alias(f"r{k}") for k in ks], *[F.lit(1.0).alias(f"p{k}") for k in ks])
+    end = last.select(*key, F.col("pos") + 1, *[F.least(F.col(f"r{k}") + 0.001, F.lit(1.0)) for k in ks], *[F.lit(0.0) for k in ks]).toDF(*start.columns)
+    env = cut_lineage(running_sums(points.unionByName(start).unionByName(end), key, ["pos"], [f"p{k}" for k in ks], descending=True, func="max"))
+    following = env.select(*key, (F.col("pos") - 1).alias("pos"), *[F.col(f"r{k}").alias(f"next_r{k}") for k in ks],
+                           *[F.col(f"cum_p{k}").alias(f"next_p{k}") for k in ks])
+    steps = F.array(*[F.struct(F.lit(k).alias("k"), F.col(f"r{k}").alias("r"), F.col(f"cum_p{k}").alias("p"), F.col(f"next_r{k}").alias("r2"),
+                               F.col(f"next_p{k}").alias("p2")) for k in ks])
+    # The recalls x = j / 100 with r <= x < r2 lie on this step; after the last point the curve stays level.
+    first, beyond = F.ceil(F.col("r") * 100 - 1e-6), F.coalesce(F.floor(F.col("r2") * 100 + 1e-6), F.lit(100))
+    passed = env.join(following, [*key, "pos"], "left").select(*key, F.inline(F.filter(steps, lambda s: s.r2.isNull() | (s.r2 > s.r)))) \
+        .where(first <= beyond).withColumn("j", F.explode(F.sequence(first, beyond)))
+    x = F.col("j") / 100
+    slope = F.coalesce((F.col("p2") - F.col("p")) / (F.col("r2") - F.col("r")), F.lit(0.0))
+    height = F.col("p") + slope * (x - F.col("r"))
+    # All trapezoids are equally wide, so inner heights count twice as much as the two outer ones.
+    area = passed.where((x >= F.col("r")) & (F.col("r2").isNull() | (x < F.col("r2")))).groupBy(*key, "k").agg(
+        (F.sum(height * F.when(F.col("j").isin(0, 100), 0.5).otherwise(1.0)) / 100).alias("ap"))
+    # Classes without detections have their rows too; each model meets the few classes on its own row.
+    classes = n_gt.agg(F.collect_list(F.struct("cls", "n_gt"))).first()[0]
+    every = matched.select("model").distinct().select("model", F.inline(F.array(*[F.struct(F.lit(c.cls).alias("cls"), F.lit(c.n_gt).alias("n_gt")) for c in classes]))) \
+        .select("*", F.posexplode(F.array(*map(F.lit, IOU_THRESHOLDS))).alias("k", "iou_threshold"))
+    return every.join(area, [*key, "k"], "left").select("model", "cls", "iou_threshold", "n_gt", F.coalesce("ap", F.lit(0.0)).alias("ap"))
 
 
 def detection_ap(spark: SparkSession, root: str) -> DataFrame:
@@ -225,9 +222,9 @@ def detection_ap(spark: SparkSession, root: str) -> DataFrame:
 def precision_recall_at(matched: DataFrame, truth: DataFrame, score: float = PR_SCORE) -> DataFrame:
     """Precision and recall at confidence ``score`` on each class's curve at IoU 0.5 (linear interpolation)."""
     n_gt = truth.groupBy("cls").agg(F.count(F.lit(1)).alias("n_gt"))
-    c = _curves(matched).where(F.col("k") == 0).join(F.broadcast(n_gt), "cls").select(
-        "model", "cls", F.col("cum_one").alias("pos"), "conf", (F.col("cum_tp") / F.col("n_gt")).alias("r"),
-        (F.col("cum_tp") / F.col("cum_one")).alias("p"))
+    c = _curves(matched, [0]).join(F.broadcast(n_gt), "cls").select(
+        "model", "cls", F.col("cum_one").alias("pos"), "conf", (F.col("cum_tp0") / F.col("n_gt")).alias("r"),
+        (F.col("cum_tp0") / F.col("cum_one")).alias("p"))
     j = c.groupBy("model", "cls").agg(F.max(F.when(F.col("conf") >= score, F.col("pos"))).alias("j"),
                                        F.max("pos").alias("n"))
     a = c.select("model", "cls", "pos", F.col("conf").alias("c1"), F.col("r").alias("r1"), F.col("p").alias("p1"))
