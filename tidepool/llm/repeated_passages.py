@@ -7,7 +7,7 @@ windows whose phrase occurs in several documents can recur.
 
 The words of those phrases are compiled to Aho-Corasick automata, one for each shard of the
 documents that name them, and the shard's documents are streamed through it, which tells
-where every phrase occurs.  The windows around these places are then confirmed by 128-bit
+where every phrase occurs.  The windows around these places are then confirmed by 96-bit
 hashes of all their words, and each one that starts in an earlier document too takes its
 words out of the later one.
 """
@@ -94,18 +94,19 @@ def _recurring_windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame
     """The windows of each document whose phrase recurs: two hashes, the document and the window's place."""
     def windows(rows: list[tuple], phrases: set[str]) -> pd.DataFrame:
         out = []
-        for (doc_id, text_hash, words), found in zip(rows, locate([r[2] for r in rows], phrases)):
+        for (doc_id, twin, words), found in zip(rows, locate([r[2] for r in rows], phrases)):
             hashes = WordHashes(words)
             named = phrase_places(hashes)[1]
             starts = np.flatnonzero(np.isin(named, found))
-            both = [h.windows(WINDOW_WORDS)[starts].view(np.int64) for h in (hashes, WordHashes(words, digits=1))]
-            out.append(pd.DataFrame({"hash": both[0], "check": both[1], "doc_id": doc_id, "text_hash": text_hash, "place": starts.astype(np.int32)}))
+            check = (WordHashes(words, digits=1).windows(WINDOW_WORDS)[starts] >> np.uint64(32)).astype(np.uint32).view(np.int32)
+            out.append(pd.DataFrame({"hash": hashes.windows(WINDOW_WORDS)[starts].view(np.int64), "check": check, "doc_id": doc_id,
+                                     "twin": twin, "place": starts.astype(np.int32)}))
         return pd.concat(out)
 
     rows, phrases = [], set()
     for batch in batches:
-        for doc_id, text_hash, text, wanted in zip(batch["doc_id"], batch["text_hash"], batch["text"], batch["wanted"]):
-            rows.append((doc_id, text_hash, words_of(text)))
+        for doc_id, twin, text, wanted in zip(batch["doc_id"], batch["twin"], batch["text"], batch["wanted"]):
+            rows.append((doc_id, twin, words_of(text)))
             phrases.update(wanted)
             if len(phrases) >= SHARD_PHRASES:
                 yield windows(rows, phrases)
@@ -156,19 +157,21 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
         .where("low < high").drop("high")
     named = cut_lineage(join_counted(phrases, cut_lineage(recurring), ["phrase"]))
     # The texts that name a recurring phrase are exchanged once; each phrase is worded by the first document that has it.
+    # `twin` tells apart the texts of one doc_id and is 0 where there is only one, as windows are many.
     own = named.groupBy(*_ROW).agg(F.collect_set(F.when(F.col("doc_id") == F.col("low"), F.col("phrase"))).alias("wanted"))
+    several = own.groupBy("doc_id").agg((F.min("text_hash") != F.max("text_hash")).alias("several"))
+    own = own.join(several, "doc_id").withColumn("twin", F.when(F.col("several"), F.col("text_hash")).otherwise(0)).drop("several")
     naming = cut_lineage(rows.join(own, _ROW))
     wording = naming.where(F.size("wanted") > 0).mapInPandas(_wording, "phrase long, words string").distinct()
     counted = named.groupBy("phrase").agg(F.count("*").alias("n")).join(wording, "phrase")
     held = join_counted(named.drop("low"), cut_lineage(counted), ["phrase"]).groupBy(*_ROW).agg(F.collect_set("words").alias("wanted"))
-    holding = cut_lineage(naming.drop("wanted").join(held, _ROW))
-
-    windows = cut_lineage(holding.mapInPandas(_recurring_windows, "hash long, check long, doc_id long, text_hash long, place int"))
+    windows = cut_lineage(naming.drop("wanted").join(held, _ROW)
+                          .mapInPandas(_recurring_windows, "hash long, check int, doc_id long, twin long, place int"))
     earliest = windows.groupBy("hash", "check").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.count("*").alias("n")) \
         .where("first < last").drop("last")
     later = join_counted(windows, cut_lineage(earliest), ["hash", "check"]).where(F.col("doc_id") > F.col("first")) \
-        .groupBy(*_ROW).agg(F.collect_set("place").alias("places"))
-    changed = holding.select(*_ROW, "text").join(later, _ROW) \
+        .groupBy("doc_id", "twin").agg(F.collect_set("place").alias("places"))
+    changed = naming.select("doc_id", "twin", "text").join(later, ["doc_id", "twin"]) \
         .mapInPandas(_cut, "doc_id long, all_sha256 string, n_removed long, kept string") \
         .dropDuplicates(["doc_id", "all_sha256"])
 
