@@ -70,7 +70,24 @@ def test_shell_type_model_and_its_answers(spark, sf01):
     fields = spark.createDataFrame([tuple(asked[r["request_id"]]) for r in answers if r["class_probs"]], parse_shell_requests(spark, sf01).schema)
     plain = model.transform(models.standardize(fields.withColumn("type", F.lit("F")), train, models.SHELL_MEASURES))
     expected = dict(plain.select("request_id", vector_to_array("probability")).collect())
-    assert all(list(r["class_probs"].values()) == pytest.approx(expected[r["request_id"]], abs=1e-3) for r in answers if r["class_probs"])
+    assert all([r["class_probs"][name] for name in "FIM"] == pytest.approx(expected[r["request_id"]], abs=1e-3) for r in answers if r["class_probs"])
+
+
+def test_search_finds_the_best_of_a_grid_and_ends_weak_trials():
+    """Errors made up for the test: they fall with the number of trees, at a speed of each trial's own."""
+    grid = [{"stepSize": s, "maxDepth": d} for s in (0.05, 0.1, 0.2, 0.4) for d in (3, 5)]
+    error = lambda p, trees: {"mse": abs(p["stepSize"] - 0.2) + abs(p["maxDepth"] - 5) / 10 + 1 / trees}
+    done = models.halving_search(grid, error, (5, 10, 20))
+    full = min(range(len(grid)), key=lambda i: error(grid[i], 20)["mse"])
+    assert [i for i, trees, _ in done if trees == 20][0] == full and [sum(t == trees for _, t, _ in done) for trees in (5, 10, 20)] == [8, 4, 2]
+    varied = models.vary({"stepSize": 0.2, "maxDepth": 8}, 50, 1)
+    assert all(0.01 <= v["stepSize"] <= 0.5 and 2 <= v["maxDepth"] <= 8 for v in varied) and len({v["stepSize"] for v in varied}) > 20
+
+
+def test_parameter_search(spark, sf01):
+    rows = models.search_parameters(spark, sf01, trials=2).collect()
+    best = [r for r in rows if r["best"]]
+    assert len(best) == 1 and best[0]["max_iter"] == 20 and best[0]["r2"] > 0.5
 
 
 def test_shell_type_indicators(spark, sf01):

@@ -9,9 +9,12 @@ operators, not from sampling.
 from __future__ import annotations
 
 import json
-import math
+import random
 import uuid
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression
 from pyspark.ml.feature import StringIndexer, VectorAssembler
@@ -26,7 +29,7 @@ from tidepool.operators.reshape import to_long
 from tidepool.operators.sampling import holdout_split
 from tidepool.plans.churn import MODEL_FEATURES, churn_feature_table
 from tidepool.plans.monitoring import SHELL_REQUEST_FIELDS, parse_bodies, shell_requests, value_histograms
-from tidepool.session import output_path, shared_dir
+from tidepool.session import cut_lineage, output_path, shared_dir
 from tidepool.sources.files import write_csv, write_parquet
 from tidepool.sources.tables import read_table, tables_version
 
@@ -355,6 +358,81 @@ def score_shell_requests(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(write_parquet(answers, output_path(spark, "shell_answers")))
 
 
+#: How far a trial may stray from the best settings so far, and the range that it stays in.
+STEP_SIZES, DEPTHS = (0.01, 0.5), (2, 8)
+#: Trees of a trial in each round of the search; half of the trials go on to the next one.
+ROUND_TREES = (5, 10, 20)
+
+
+def vary(best: dict, trials: int, seed: int) -> list[dict]:
+    """The best settings so far, and random variations of them within bounds."""
+    chance = random.Random(seed)
+    within = lambda x, low, high: max(low, min(high, x))
+    return [best] + [{"stepSize": within(best["stepSize"] * chance.uniform(0.5, 2), *STEP_SIZES),
+                      "maxDepth": within(best["maxDepth"] + chance.choice([-1, 0, 1]), *DEPTHS)} for _ in range(trials - 1)]
+
+
+def halving_search(trials: list[dict], evaluate: Callable[[dict, int], dict], rounds: Sequence[int], parallel: int = 4) -> list[tuple[int, int, dict]]:
+    """Trial number, trees and metrics of every fit; trials run side by side, and the worse half (by ``mse``) ends after each round."""
+    running, done = list(range(len(trials))), []
+    for trees in rounds:
+        with ThreadPoolExecutor(parallel) as pool:
+            found = list(pool.map(inheritable_thread_target(lambda i: evaluate(trials[i], trees)), running))
+        done += zip(running, [trees] * len(running), found)
+        ranked = sorted(zip(running, found), key=lambda r: (r[1]["mse"] is None, r[1]["mse"], r[0]))
+        running = [i for i, _ in ranked[:max(1, (len(ranked) + 1) // 2)]]
+    return done
+
+
+def search_parameters(spark: SparkSession, root: str, trials: int = 6, seed: int = 42, best: dict | None = None) -> DataFrame:
+    """Held-out errors of bounded variations of the best shell-weight settings so far, each fit a row; ``best`` marks the winner."""
+    data, feats = _shell_weight_frame(spark, root)
+    train, test = (cut_lineage(data.where(F.col("split") == part)) for part in ("train", "test"))
+    settings = vary(best or {"stepSize": 0.1, "maxDepth": 5}, trials, seed)
+
+    def evaluate(params: dict, trees: int) -> dict:
+        model = fit_shell_weight(train, feats, {**params, "maxIter": trees, "seed": seed})
+        scored = model.transform(test).select("prediction", F.col("shell_weight").alias("y"), F.lit(1).alias("all"))
+        return M.regression_metrics(scored, ["all"]).first().asDict()
+
+    done = halving_search(settings, evaluate, ROUND_TREES)
+    winner = min((m["mse"], i) for i, trees, m in done if trees == ROUND_TREES[-1] and m["mse"] is not None)[1]
+    rows = [(i, trees, float(settings[i]["stepSize"]), settings[i]["maxDepth"], m["mae"], m["mse"], m["r2"], (i, trees) == (winner, ROUND_TREES[-1]))
+            for i, trees, m in done]
+    out = spark.createDataFrame(rows, "trial int, max_iter int, step_size double, max_depth int, mae double, mse double, r2 double, best boolean")
+    record_run(spark, "search_parameters", {"trials": trials, "seed": seed, **settings[winner]},
+               out.select(F.concat_ws(".", F.lit("trial"), "trial", "max_iter", F.lit("mse")).alias("metric"), F.col("mse").alias("value")))
+    return out
+
+
+def saved_model(spark: SparkSession, root: str, name: str, train) -> tuple[PipelineModel, dict]:
+    """The saved model ``name`` and its description; ``train`` makes it first where there is none."""
+    path = model_path(spark, name, root)
+    if not bundle_exists(spark, path):
+        train(spark, root)
+    return load_bundle(spark, path)
+
+
+def score_shell_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Type probabilities by name, or the predicted shell weight, for every logged shell request.
+
+    What a request asks for is no input of its answer, which is null when a measurement is missing.
+    """
+    type_model, about = saved_model(spark, root, "shell_type", shell_type_model)
+    weight_model, _ = saved_model(spark, root, "shell_weight", shell_weight_model)
+    asked = parse_bodies(shell_requests(spark, root), SHELL_REQUEST_FIELDS, keep=("request_id", "endpoint"))
+    scale = about["params"]["scale"]
+    names = F.array(*[F.lit(name) for name in about["labels"]])
+    of_type = scaled(asked.where("endpoint = 'shell_type'").dropna(subset=list(scale)), scale)
+    types = PipelineModel(type_model.stages[1:]).transform(of_type).select(  # the first stage only numbers the known types
+        "request_id", F.map_from_arrays(names, vector_to_array("probability")).alias("class_probs"), F.lit(None).cast("double").alias("weight"))
+    of_weight = with_type_flags(asked.where("endpoint = 'shell_weight'").dropna(subset=[m for m in SHELL_MEASURES if m != "shell_weight"]))
+    weights = weight_model.transform(of_weight).select(
+        "request_id", F.lit(None).cast("map<string,double>").alias("class_probs"), F.col("prediction").alias("weight"))
+    answers = asked.select("request_id", "endpoint").join(types.unionByName(weights), "request_id", "left")
+    return spark.read.parquet(write_parquet(answers, output_path(spark, "shell_answers")))
+
+
 def search_parameters(spark: SparkSession, root: str, trials: int = 4, seed: int = 42) -> DataFrame:
     """Fit bounded variations of the best shell-weight settings so far; one row per trial with its metrics."""
     import random

@@ -160,12 +160,11 @@ def multiclass_metrics(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _class_pairs(s: DataFrame) -> DataFrame:
+    """Each scored row once per class: the class's probability, and whether the class is the true one."""
     names = F.array(*[F.lit(c) for c in SHELL_CLASSES])
-    pairs = s.select("request_id", "model_version", "label", F.posexplode("probs").alias("pos", "prob"))
-    return pairs.select("request_id", "model_version", F.element_at(names, F.col("pos") + 1).alias("class"),
-                        "prob").join(s.select("request_id", "label"), "request_id") \
-        .select("model_version", "class", "prob", (F.col("label") == F.col("class")).cast("int").alias("label")) \
-        .where(F.col("class").isNotNull())
+    pairs = s.select("model_version", F.col("label").alias("truth"), F.posexplode("probs").alias("pos", "prob")) \
+        .where(F.col("pos") < len(SHELL_CLASSES)).withColumn("class", F.element_at(names, F.col("pos") + 1))
+    return pairs.select("model_version", "class", "prob", (F.col("truth") == F.col("class")).cast("int").alias("label"))
 
 
 def one_vs_rest_metrics(spark: SparkSession, root: str) -> DataFrame:
