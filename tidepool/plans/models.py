@@ -403,60 +403,3 @@ def search_parameters(spark: SparkSession, root: str, trials: int = 6, seed: int
     record_run(spark, "search_parameters", {"trials": trials, "seed": seed, **settings[winner]},
                out.select(F.concat_ws(".", F.lit("trial"), "trial", "max_iter", F.lit("mse")).alias("metric"), F.col("mse").alias("value")))
     return out
-
-
-def saved_model(spark: SparkSession, root: str, name: str, train) -> tuple[PipelineModel, dict]:
-    """The saved model ``name`` and its description; ``train`` makes it first where there is none."""
-    path = model_path(spark, name, root)
-    if not bundle_exists(spark, path):
-        train(spark, root)
-    return load_bundle(spark, path)
-
-
-def score_shell_requests(spark: SparkSession, root: str) -> DataFrame:
-    """Type probabilities by name, or the predicted shell weight, for every logged shell request.
-
-    What a request asks for is no input of its answer, which is null when a measurement is missing.
-    """
-    type_model, about = saved_model(spark, root, "shell_type", shell_type_model)
-    weight_model, _ = saved_model(spark, root, "shell_weight", shell_weight_model)
-    asked = parse_bodies(shell_requests(spark, root), SHELL_REQUEST_FIELDS, keep=("request_id", "endpoint"))
-    scale = about["params"]["scale"]
-    names = F.array(*[F.lit(name) for name in about["labels"]])
-    of_type = scaled(asked.where("endpoint = 'shell_type'").dropna(subset=list(scale)), scale)
-    types = PipelineModel(type_model.stages[1:]).transform(of_type).select(  # the first stage only numbers the known types
-        "request_id", F.map_from_arrays(names, vector_to_array("probability")).alias("class_probs"), F.lit(None).cast("double").alias("weight"))
-    of_weight = with_type_flags(asked.where("endpoint = 'shell_weight'").dropna(subset=[m for m in SHELL_MEASURES if m != "shell_weight"]))
-    weights = weight_model.transform(of_weight).select(
-        "request_id", F.lit(None).cast("map<string,double>").alias("class_probs"), F.col("prediction").alias("weight"))
-    answers = asked.select("request_id", "endpoint").join(types.unionByName(weights), "request_id", "left")
-    return spark.read.parquet(write_parquet(answers, output_path(spark, "shell_answers")))
-
-
-def search_parameters(spark: SparkSession, root: str, trials: int = 4, seed: int = 42) -> DataFrame:
-    """Fit bounded variations of the best shell-weight settings so far; one row per trial with its metrics."""
-    import random
-    rnd = random.Random(seed)
-    data, feats = _shell_weight_frame(spark, root)
-    train, test = data.where(F.col("split") == "train"), data.where(F.col("split") == "test")
-    best = {"maxIter": 20, "stepSize": 0.1, "maxDepth": 5}
-    best_mse = math.inf
-    rows = []
-    for t in range(trials):
-        params = dict(best) if t == 0 else {
-            "maxIter": best["maxIter"],
-            "stepSize": float(min(0.5, max(0.01, best["stepSize"] * rnd.uniform(0.7, 1.4)))),
-            "maxDepth": int(min(8, max(2, best["maxDepth"] + rnd.choice([-1, 0, 1])))),
-        }
-        model = fit_shell_weight(train, feats, {**params, "seed": seed})
-        pred = model.transform(test).select("prediction", F.col("shell_weight").alias("y")).withColumn("_g", F.lit(1))
-        m = M.regression_metrics(pred, ["_g"]).first()
-        rows.append((t, params["maxIter"], params["stepSize"], params["maxDepth"], m["mae"], m["mse"], m["r2"]))
-        if m["mse"] is not None and m["mse"] < best_mse:
-            best, best_mse = params, m["mse"]
-    out = spark.createDataFrame(rows, "trial int, max_iter int, step_size double, max_depth int, mae double, "
-                                      "mse double, r2 double")
-    record_run(spark, "search_parameters", {"trials": trials, "seed": seed},
-               out.select(F.concat(F.lit("trial"), F.col("trial").cast("string"), F.lit(".mse")).alias("metric"),
-                          F.col("mse").alias("value")))
-    return out
