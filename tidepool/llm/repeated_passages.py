@@ -20,7 +20,7 @@ from collections.abc import Iterator
 import ahocorasick
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidepool.llm.hot_keys import join_counted
@@ -165,11 +165,11 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
     wording = naming.where(F.size("wanted") > 0).mapInPandas(_wording, "phrase long, words string").distinct()
     counted = named.groupBy("phrase").agg(F.count("*").alias("n")).join(wording, "phrase")
     held = join_counted(named.drop("low"), cut_lineage(counted), ["phrase"]).groupBy(*_ROW).agg(F.collect_set("words").alias("wanted"))
-    windows = cut_lineage(naming.drop("wanted").join(held, _ROW)
-                          .mapInPandas(_recurring_windows, "hash long, check int, doc_id long, twin long, place int"))
-    earliest = windows.groupBy("hash", "check").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.count("*").alias("n")) \
-        .where("first < last").drop("last")
-    later = join_counted(windows, cut_lineage(earliest), ["hash", "check"]).where(F.col("doc_id") > F.col("first")) \
+    # Equal windows meet in one exchange; a window with a row in an earlier document takes its words out of the later one.
+    windows = naming.drop("wanted").join(held, _ROW) \
+        .mapInPandas(_recurring_windows, "hash long, check int, doc_id long, twin long, place int")
+    first = F.min("doc_id").over(Window.partitionBy("hash", "check"))
+    later = windows.withColumn("first", first).where(F.col("doc_id") > F.col("first")) \
         .groupBy("doc_id", "twin").agg(F.collect_set("place").alias("places"))
     changed = naming.select("doc_id", "twin", "text").join(later, ["doc_id", "twin"]) \
         .mapInPandas(_cut, "doc_id long, all_sha256 string, n_removed long, kept string") \
