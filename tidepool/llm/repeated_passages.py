@@ -165,7 +165,7 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
     wording = naming.where(F.size("wanted") > 0).mapInPandas(_wording, "phrase long, words string").distinct()
     counted = named.groupBy("phrase").agg(F.count("*").alias("n")).join(wording, "phrase")
     held = join_counted(named.drop("low"), cut_lineage(counted), ["phrase"]).groupBy(*_ROW).agg(F.collect_set("words").alias("wanted"))
-    # Equal windows meet in one exchange; a window with a row in an earlier document takes its words out of the later one.
+    # Equal windows meet in one exchange; one that an earlier document has too takes its words out of all later ones.
     windows = naming.drop("wanted").join(held, _ROW) \
         .mapInPandas(_recurring_windows, "hash long, check int, doc_id long, twin long, place int")
     first = F.min("doc_id").over(Window.partitionBy("hash", "check"))
