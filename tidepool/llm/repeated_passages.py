@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from tidepool.llm.hot_keys import join_counted
 from tidepool.llm.text_columns import with_text_columns
 from tidepool.llm.word_windows import WordHashes
-from tidepool.session import cut_lineage
+from tidepool.session import cut_lineage, output_path
 from tidepool.sources.tables import read_table
 
 WINDOW_WORDS = 50
@@ -115,6 +115,13 @@ def _recurring_windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame
         yield windows(rows, phrases)
 
 
+def _stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to the shared folder as a compressed table, and read from there."""
+    path = output_path(df.sparkSession, name)
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def without_windows(words: list[bytes], places: np.ndarray) -> list[bytes]:
     """``words`` that no window starting at one of ``places`` covers."""
     change = np.zeros(len(words) + 1, np.int64)
@@ -144,8 +151,8 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
     lose words nor take any.
     """
     rows = documents.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
-    summary = cut_lineage(with_text_columns(rows, "n_words long, all_sha256 string, phrases array<long>",
-                                            lambda: lambda texts: map(_summary, texts), keep=_ROW))
+    summary = _stored(with_text_columns(rows, "n_words long, all_sha256 string, phrases array<long>",
+                                        lambda: lambda texts: map(_summary, texts), keep=_ROW), "phrases-of-texts")
     long_enough = summary.where((F.col("n_words") >= WINDOW_WORDS) & F.col("doc_id").isNotNull())
 
     # A whole copy of an earlier document loses all its words and names no window that the earlier one lacks.
@@ -161,7 +168,7 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
     own = named.groupBy(*_ROW).agg(F.collect_set(F.when(F.col("doc_id") == F.col("low"), F.col("phrase"))).alias("wanted"))
     several = own.groupBy("doc_id").agg((F.min("text_hash") != F.max("text_hash")).alias("several"))
     own = own.join(several, "doc_id").withColumn("twin", F.when(F.col("several"), F.col("text_hash")).otherwise(0)).drop("several")
-    naming = cut_lineage(rows.join(own, _ROW))
+    naming = _stored(rows.join(own, _ROW), "texts-with-recurring-phrases")
     wording = naming.where(F.size("wanted") > 0).mapInPandas(_wording, "phrase long, words string").distinct()
     counted = named.groupBy("phrase").agg(F.count("*").alias("n")).join(wording, "phrase")
     held = join_counted(named.drop("low"), cut_lineage(counted), ["phrase"]).groupBy(*_ROW).agg(F.collect_set("words").alias("wanted"))
