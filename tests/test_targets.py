@@ -60,3 +60,22 @@ def test_an_unmoved_view_changes_nothing(spark):
         assert np.allclose([r.x1, r.x2], np.clip([(cx - w / 2) * width, (cx + w / 2) * width], 0, width))
     mirrored = {(r.image_id, r.line_no): r for r in targets.augment_boxes(df, degrees=0.0, shift=0.0, zoom=0.0, shear=0.0, mirrored=1.0).collect()}
     assert all(np.isclose(mirrored[r.image_id, r.line_no].x1, 640 - r.x2) for r in still) and len(still) == len(mirrored) > 10
+
+
+def test_occluded_boxes_without_sending_masks_to_every_task(spark):
+    rng = np.random.default_rng(4)
+    corners = lambda n, longest: [[*map(float, c), *map(float, c + rng.integers(0, longest, 2))] for c in rng.integers(0, 500, (n, 2))]
+    rows = [(i % 9, i, *c) for i, c in enumerate(corners(300, 60))]
+    hiding = [(i % 8, i, *c) for i, c in enumerate(corners(60, 400))]
+    boxes = spark.createDataFrame(rows, "image_id long, line_no int, x1 double, y1 double, x2 double, y2 double")
+    masks = spark.createDataFrame(hiding, "image_id long, mask int, x1 double, y1 double, x2 double, y2 double")
+    left = targets.drop_occluded_boxes(boxes, masks)
+    assert "Broadcast" not in left._jdf.queryExecution().executedPlan().toString()
+
+    def hidden(box, mask) -> bool:
+        (image, _, *b), (masked, _, *m) = box, mask
+        sides = [min(b[k + 2], m[k + 2]) - max(b[k], m[k]) for k in (0, 1)]
+        return image == masked and min(sides) > 0 and sides[0] * sides[1] / ((b[2] - b[0]) * (b[3] - b[1])) >= 0.6
+
+    want = {box[1] for box in rows if not any(hidden(box, mask) for mask in hiding)}
+    assert {r.line_no for r in left.collect()} == want and 0 < len(want) < 300

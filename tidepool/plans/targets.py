@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.functions.labels import valid_boxes
-from tidepool.operators.boxes import overlap_pairs
 from tidepool.operators.ordering import global_position
 from tidepool.plans.images import DEFAULT_ANCHORS
 from tidepool.sources.tables import read_table
@@ -209,13 +208,21 @@ def cutout_masks(images: DataFrame, seed: int = 42) -> DataFrame:
 
 
 def drop_occluded_boxes(boxes_px: DataFrame, masks: DataFrame, threshold: float = 0.6) -> DataFrame:
-    """Boxes that no single mask covers by ``threshold`` of their area or more."""
-    pairs = overlap_pairs(boxes_px, masks, ["image_id"], "line_no", "mask")
-    iw = F.least("a_x2", "b_x2") - F.greatest("a_x1", "b_x1")
-    ih = F.least("a_y2", "b_y2") - F.greatest("a_y1", "b_y1")
-    area = (F.col("a_x2") - F.col("a_x1")) * (F.col("a_y2") - F.col("a_y1"))
-    covered = pairs.where(iw * ih / area >= threshold).select("image_id", F.col("a_line_no").alias("line_no")).distinct()
-    return boxes_px.join(covered, ["image_id", "line_no"], "left_anti")
+    """Boxes that no single mask covers by ``threshold`` of their area or more.
+
+    An image's few masks meet its boxes in one row.
+    """
+    of_image = masks.groupBy("image_id").agg(F.collect_list(F.struct("x1", "y1", "x2", "y2")).alias("masks"))
+    area = (F.col("x2") - F.col("x1")) * (F.col("y2") - F.col("y1"))
+
+    def covers(mask: Column) -> Column:
+        iw = F.least("x2", mask.x2) - F.greatest("x1", mask.x1)
+        ih = F.least("y2", mask.y2) - F.greatest("y1", mask.y1)
+        return (iw > 0) & (ih > 0) & (F.try_divide(iw * ih, area) >= threshold)
+
+    # Each image has many masks, so they are more than the optimiser expects from the size of its table: both sides are shuffled.
+    return boxes_px.join(of_image.hint("merge"), "image_id", "left") \
+        .where(~F.coalesce(F.exists("masks", covers), F.lit(False))).drop("masks")
 
 
 def drop_occluded(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
