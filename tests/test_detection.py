@@ -51,6 +51,15 @@ def test_crowds_of_near_copies(spark, monkeypatch):
     assert whole == {r["det_id"] for g in (0, 1) for r in _greedy([r.asDict() for r in few.where(f"g = {g}").collect()], 0.3)}
 
 
+def test_many_groups_are_swept_side_by_side():
+    rng = np.random.default_rng(3)
+    rows = [{"g": g, "det_id": 100 * g + i, "conf": float(-i), "x1": x, "y1": y, "x2": x + w, "y2": y + h}
+            for g in range(50) for i, (x, y, w, h) in enumerate(rng.integers(0, 40, (g % 7 + 1, 4)).tolist())]
+    kept = boxes.swept(np.array([[r[c] for c in ("x1", "y1", "x2", "y2")] for r in rows], float), np.array([r["g"] for r in rows]), 0.2)
+    want = [r["det_id"] for g in range(50) for r in _greedy([r for r in rows if r["g"] == g], 0.2)]
+    assert sorted(rows[i]["det_id"] for i in kept) == want and len(want) < len(rows)
+
+
 def test_suppression_equals_plain_greedy_loop(spark, sf01):
     dets = spark.read.parquet(sf01 + "/detections.parquet")
     got = {r["det_id"] for r in detection.suppress_overlaps(spark, sf01).collect()}

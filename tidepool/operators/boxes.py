@@ -8,7 +8,8 @@ crowded image is spread over its cells instead of landing in one task.
 
 ``greedy_suppress`` is exact greedy non-maximum suppression.  A group's boxes
 are swept from the strongest to the weakest and compared with kept ones only,
-so a crowd of near copies costs one comparison each.  A group too large for
+so a crowd of near copies costs one comparison each.  A task sweeps many
+groups side by side, because most images hold a few boxes only.  A group too large for
 one task is decided in rounds of joins instead: a box whose stronger
 overlapping boxes are all decided is kept when none of them was kept, and
 suppressed as soon as one was.
@@ -28,6 +29,8 @@ from tidepool.session import cut_lineage, ship_package
 
 #: The most boxes of a group that one task sweeps.
 SWEPT_BOXES = 200_000
+#: About how many boxes, of whole groups, are swept side by side.
+BOXES_AT_ONCE = 50_000
 
 
 def area(x1: Column, y1: Column, x2: Column, y2: Column) -> Column:
@@ -78,7 +81,8 @@ def overlap_pairs(a: DataFrame, b: DataFrame, group: Sequence[str], a_id: str, b
     cb = _cells(b.select(*group, b_id, "x1", "y1", "x2", "y2"), cell)
     ca = ca.select(*group, "_gx", "_gy", *[F.col(c).alias(f"a_{c}") for c in (a_id, "x1", "y1", "x2", "y2")])
     cb = cb.select(*group, "_gx", "_gy", *[F.col(c).alias(f"b_{c}") for c in (b_id, "x1", "y1", "x2", "y2")])
-    j = ca.join(cb, group + ["_gx", "_gy"])
+    # Boxes cover many cells, so neither side is as small as its table lets the optimiser expect: both are shuffled.
+    j = ca.join(cb.hint("merge"), group + ["_gx", "_gy"])
     ix1 = F.greatest("a_x1", "b_x1")
     iy1 = F.greatest("a_y1", "b_y1")
     own = (F.floor(ix1 / cell) == F.col("_gx")) & (F.floor(iy1 / cell) == F.col("_gy"))
@@ -86,19 +90,25 @@ def overlap_pairs(a: DataFrame, b: DataFrame, group: Sequence[str], a_id: str, b
     return j.where(own & pos).drop("_gx", "_gy")
 
 
-def swept(boxes: np.ndarray, iou_threshold: float) -> list[int]:
-    """Places of the boxes (x1, y1, x2, y2; strongest first) that no stronger kept one overlaps by more than the threshold."""
+def swept(boxes: np.ndarray, groups: np.ndarray, iou_threshold: float) -> np.ndarray:
+    """Places of the boxes that no stronger kept one of their group overlaps by more than the threshold.
+
+    ``boxes`` (x1, y1, x2, y2) are ordered by group, and from the strongest to the weakest.
+    Each pass keeps the strongest box left in every group and drops what it suppresses.
+    """
     kept, left = [], np.arange(len(boxes))
     while len(left):
-        best, left = left[0], left[1:]
-        kept.append(int(best))
-        x1, y1, x2, y2 = boxes[best]
-        others = boxes[left].T
+        of = groups[left]
+        strongest = np.append(True, of[1:] != of[:-1])
+        kept.append(left[strongest])
+        best = left[strongest][np.cumsum(strongest) - 1][~strongest]
+        left = left[~strongest]
+        (x1, y1, x2, y2), others = boxes[best].T, boxes[left].T
         shared = np.clip(np.minimum(x2, others[2]) - np.maximum(x1, others[0]), 0, None) \
             * np.clip(np.minimum(y2, others[3]) - np.maximum(y1, others[1]), 0, None)
         union = (x2 - x1) * (y2 - y1) + (others[2] - others[0]) * (others[3] - others[1]) - shared
         left = left[~((shared > 0) & (shared / np.where(union > 0, union, np.inf) > iou_threshold))]
-    return kept
+    return np.concatenate(kept) if kept else left
 
 
 def greedy_suppress(dets: DataFrame, group: Sequence[str], iou_threshold: float, id_col: str = "det_id", score: str = "conf") -> DataFrame:
@@ -111,17 +121,23 @@ def greedy_suppress(dets: DataFrame, group: Sequence[str], iou_threshold: float,
     group = list(group)
     ship_package(dets.sparkSession)
     boxes = dets.select(*group, id_col, score, "x1", "y1", "x2", "y2")
-    crowded = boxes.groupBy(*group).count().where(F.col("count") > SWEPT_BOXES).drop("count")
-
-    def sweep(of_group: pd.DataFrame) -> pd.DataFrame:
-        ordered = of_group.sort_values([score, id_col], ascending=[False, True])
-        return ordered[[id_col]].iloc[swept(ordered[["x1", "y1", "x2", "y2"]].to_numpy(float), iou_threshold)]
-
-    id_type = boxes.schema[id_col].dataType.simpleString()
-    if crowded.isEmpty():
-        return boxes.groupBy(*group).applyInPandas(sweep, f"`{id_col}` {id_type}")
-    crowded = cut_lineage(crowded)
-    kept = boxes.join(crowded, group, "left_anti").groupBy(*group).applyInPandas(sweep, f"`{id_col}` {id_type}")
+    sizes = boxes.groupBy(*group).count()
+    total, largest = sizes.agg(F.coalesce(F.sum("count"), F.lit(0)), F.coalesce(F.max("count"), F.lit(0))).first()
+    shares = max(total // BOXES_AT_ONCE, int(dets.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+    def sweep(share: pd.DataFrame) -> pd.DataFrame:
+        share["_group"] = share.groupby(group, sort=False, dropna=False).ngroup()
+        ordered = share.sort_values(["_group", score, id_col], ascending=[True, False, True])
+        return ordered[[id_col]].iloc[swept(ordered[["x1", "y1", "x2", "y2"]].to_numpy(float), ordered["_group"].to_numpy(), iou_threshold)]
+
+    def sweep_all(some: DataFrame) -> DataFrame:
+        id_type = boxes.schema[id_col].dataType.simpleString()
+        return some.groupBy(F.pmod(F.xxhash64(*group), F.lit(shares)).alias("_share")).applyInPandas(sweep, f"`{id_col}` {id_type}")
+
+    if largest <= SWEPT_BOXES:
+        return sweep_all(boxes)
+    crowded = cut_lineage(sizes.where(F.col("count") > SWEPT_BOXES).drop("count"))
+    kept = sweep_all(boxes.join(crowded, group, "left_anti"))
     return kept.unionByName(_suppress_in_rounds(boxes.join(crowded, group, "left_semi"), group, iou_threshold, id_col, score))
 
 
