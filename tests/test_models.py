@@ -3,6 +3,7 @@ import pytest
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
+from tidepool.operators.sampling import train_and_test
 from tidepool.plans import models
 from tidepool.plans.monitoring import parse_shell_requests, value_histograms
 from tidepool.streaming import request_log
@@ -126,3 +127,10 @@ def test_batch_inference_equals_the_model(spark, sf01):
     rows = serving.batch_predict_shell_requests(spark, sf01).collect()
     assert rows and all(abs(sum(r["class_probs"].values()) - 1) < 1e-9 for r in rows)
     assert all(r["predicted"] == max(r["class_probs"], key=r["class_probs"].get) for r in rows)
+
+
+def test_fits_read_few_partitions(spark):
+    data = spark.range(1000).repartition(50).withColumn("split", F.when(F.col("id") % 5 == 0, "test").otherwise("train"))
+    train, test = train_and_test(data)
+    assert (train.count(), test.count()) == (800, 200) and test.where("id % 5 <> 0").isEmpty()
+    assert max(part.rdd.getNumPartitions() for part in (train, test)) <= spark.sparkContext.defaultParallelism
