@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidepool.sources.delimited import import_tables, read_delimited
+from tidepool.sources.files import write_text_records
 from tidepool.sources.label_files import scan_label_files
 from tidepool.sources.voc import scan_voc_annotations
 
@@ -55,3 +56,12 @@ def test_annotations_to_boxes(spark, tmp_path):
     got = [tuple(r) for r in scan_voc_annotations(spark, str(tmp_path)).select(
         "image_id", "cls", *[F.round(c, 9) for c in ("cx", "cy", "w", "h")]).collect()]
     assert got == [(1, 0, 0.2, 0.2, 0.2, 0.2)]
+
+
+def test_each_text_record_is_one_plain_file(spark, tmp_path):
+    rows = spark.createDataFrame([("a/b", "1 0.5\n2 0.5\n"), ("c", "é"), ("d", "")], "name string, text string")
+    write_text_records(rows, "name", "text", str(tmp_path / "out"))
+    write_text_records(rows.where("name <> 'd'"), "name", "text", str(tmp_path / "out"))
+    found = {r["name"]: r["value"] for r in spark.read.text(str(tmp_path / "out"), wholetext=True).collect()}
+    assert found == {"a/b": "1 0.5\n2 0.5\n", "c": "é\n"}
+    assert [p.name for p in (tmp_path / "out" / "name=c").iterdir()] == ["records.txt"]
