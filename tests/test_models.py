@@ -138,6 +138,6 @@ def test_fits_read_few_partitions(spark):
 
 def test_boosting_reads_stored_rows(spark, sf001):
     """A plan with shuffles would be sent to the tasks of every boosting job."""
-    for data in (models.churn_split(spark, sf001),):
+    for data in (models.churn_split(spark, sf001), models._shell_weight_frame(spark, sf001)[0]):
         assert "Exchange" not in data._jdf.queryExecution().executedPlan().toString()
         assert {r["split"] for r in data.select("split").distinct().collect()} == {"train", "test"}
